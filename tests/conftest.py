@@ -24,6 +24,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="edrates-test-")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in [repo, os.environ.get("PYTHONPATH", "")] if p)
     builder = (SparkSession.builder.master("local[4]").appName("edrates-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
