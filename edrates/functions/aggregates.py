@@ -10,9 +10,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def total(c: Column | str) -> Column:
     """Sum that skips nulls and gives 0 when nothing is summed."""
-    return F.coalesce(F.sum(_col(c)), F.lit(0))
+    if isinstance(c, str):
+        return F.expr(f"coalesce(sum({_q(c)}), 0)")
+    return F.coalesce(F.sum(c), F.lit(0))
 
 
 def sum_or_null(c: Column | str) -> Column:
@@ -27,6 +33,12 @@ def weighted_mean(x: Column | str, w: Column | str) -> Column:
     when no row remains, when the kept weights sum to zero, or when a kept row
     has a null weight.
     """
+    if isinstance(x, str) and isinstance(w, str):
+        xs, ws = _q(x), _q(w)
+        return F.expr(
+            f"CASE WHEN max(CASE WHEN {xs} IS NOT NULL AND {ws} IS NULL THEN 1 ELSE 0 END) = 1 "
+            f"THEN CAST(NULL AS DOUBLE) ELSE try_divide(sum(CASE WHEN {xs} IS NOT NULL THEN {xs} * {ws} END), "
+            f"sum(CASE WHEN {xs} IS NOT NULL THEN {ws} END)) END")
     xc, wc = _col(x), _col(w)
     kept = xc.isNotNull()
     num = F.sum(F.when(kept, xc * wc))
@@ -50,4 +62,6 @@ def n_distinct_with_null(c: Column | str) -> Column:
 
 def pct(numerator: Column | str, denominator: Column | str) -> Column:
     """100 * numerator / denominator as a double; null when the denominator is 0 or null."""
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        return F.expr(f"try_divide(CAST({_q(numerator)} AS DOUBLE) * 100.0, {_q(denominator)})")
     return F.try_divide(_col(numerator).cast("double") * 100.0, _col(denominator))

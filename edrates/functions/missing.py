@@ -27,11 +27,16 @@ def trim_space(c: Column | str) -> Column:
 
 def is_missing(c: Column | str) -> Column:
     """True when the value is null or is text that trims to ``""`` or ``":"``."""
+    if isinstance(c, str):
+        return F.expr(f"`{c}` IS NULL OR regexp_replace(CAST(`{c}` AS STRING), "
+                      f"'^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '') IN ('', ':')")
     col = _col(c)
     return col.isNull() | trim_space(col.cast("string")).isin(MISSING_TOKENS)
 
 
 def recode_unknown(c: Column | str, label: str = "Not Known") -> Column:
     """Replace a missing value by ``label``; other values stay exactly as given."""
+    if isinstance(c, str):
+        return F.when(is_missing(c), F.lit(label)).otherwise(F.col(c))
     col = _col(c)
     return F.when(is_missing(col), F.lit(label)).otherwise(col)

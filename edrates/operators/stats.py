@@ -65,15 +65,16 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str], digits: int | None
     have both values or a variance is zero; it is rounded half to even.
     """
     cols = list(columns)
-    aggs = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            r = F.try_divide(F.regr_sxy(F.col(y), F.col(x)),
-                             F.sqrt(F.regr_sxx(F.col(y), F.col(x)) * F.regr_syy(F.col(y), F.col(x))))
-            aggs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                                 (F.bround(r, digits) if digits is not None else r).alias("r"),
-                                 F.regr_count(F.col(y), F.col(x)).alias("n_pairs")))
-    return df.agg(F.array(*aggs).alias("_p")).select(F.inline("_p"))
+    items = []
+    for x in cols:
+        for y in cols:
+            r = (f"try_divide(regr_sxy(`{y}`, `{x}`), "
+                 f"sqrt(regr_sxx(`{y}`, `{x}`) * regr_syy(`{y}`, `{x}`)))")
+            if digits is not None:
+                r = f"bround({r}, {digits})"
+            items.append(f"named_struct('x', '{x}', 'y', '{y}', 'r', {r}, "
+                         f"'n_pairs', regr_count(`{y}`, `{x}`))")
+    return df.agg(F.expr(f"array({', '.join(items)})").alias("_p")).select(F.inline("_p"))
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],

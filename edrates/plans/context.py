@@ -31,21 +31,20 @@ def referral_mix(referral_rows: DataFrame, grain: list[str],
     """
     sources = sources or REFERRAL_SOURCES
     n = F.col("NumberOfAttendances")
-    sums = [F.coalesce(F.sum(F.when(F.col("Referral") == label, n)), F.lit(0)).alias(f"_s{i}")
-            for i, (label, _) in enumerate(sources)]
+    sums = [F.expr(f"coalesce(sum(CASE WHEN Referral = '{label}' THEN NumberOfAttendances END), 0)")
+            .alias(f"_s{i}") for i, (label, _) in enumerate(sources)]
     cells = (referral_rows.where(F.col("Age").isNotNull()).groupBy(*grain)
              .agg(F.sum(n).alias("_total"), *sums))
-    return cells.select(*grain, *[pct(f"_s{i}", "_total").alias(f"pct_ref_{suffix}")
-                                  for i, (_, suffix) in enumerate(sources)])
+    return cells.selectExpr(*grain, *[f"try_divide(CAST(_s{i} AS DOUBLE) * 100.0, _total) AS pct_ref_{suffix}"
+                                      for i, (_, suffix) in enumerate(sources)])
 
 
 def timing_mix(timing_rows: DataFrame, grain: list[str]) -> DataFrame:
     """Total, out-of-hours and weekend percentages per cell; null shares when the total is 0."""
-    n = F.col("NumberOfAttendances")
     cells = timing_rows.groupBy(*grain).agg(
-        F.sum(n).alias("total"),
-        F.coalesce(F.sum(F.when(F.col("InOut") == "Out of Hours", n)), F.lit(0)).alias("_ooh"),
-        F.coalesce(F.sum(F.when(F.col("Week") == "Weekend", n)), F.lit(0)).alias("_wkd"))
+        F.expr("sum(NumberOfAttendances)").alias("total"),
+        F.expr("coalesce(sum(CASE WHEN InOut = 'Out of Hours' THEN NumberOfAttendances END), 0)").alias("_ooh"),
+        F.expr("coalesce(sum(CASE WHEN Week = 'Weekend' THEN NumberOfAttendances END), 0)").alias("_wkd"))
     return cells.select(*grain, "total", pct("_ooh", "total").alias("oohours_pct"),
                         pct("_wkd", "total").alias("weekend_pct"))
 

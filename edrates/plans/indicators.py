@@ -27,7 +27,7 @@ def area_indicators(zone_indicators: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     zones = lookup.select(F.col("DataZone").alias("Data_Zone"), "HB",
                           F.col("SIMD2020V2CountryQuintile").alias("Quintile"))
-    w = F.col("Total_population")
+    w = "Total_population"
     return (zone_indicators.join(zones, "Data_Zone", "left")
             .groupBy("HB", "Quintile")
             .agg(total("Total_population").cast("double").alias("quintile_population"),
@@ -41,7 +41,7 @@ def area_indicators(zone_indicators: DataFrame, lookup: DataFrame) -> DataFrame:
 def board_indicators(area: DataFrame, indicators: list[str] | None = None) -> DataFrame:
     """Per board: quintile indicators weighted by quintile population, and board population."""
     cols = indicators or BOARD_INDICATORS
-    w = F.col("quintile_population")
+    w = "quintile_population"
     return area.groupBy("HB").agg(
         *[weighted_mean(c, w).alias(c) for c in cols],
         total("quintile_population").cast("double").alias("total_population"))

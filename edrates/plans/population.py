@@ -23,7 +23,7 @@ def band_sums() -> list[Column]:
     bounds = AGE_BAND_LOWER + [len(SINGLE_YEAR_AGE_COLUMNS)]
     for i, label in enumerate(AGE_BANDS):
         cols = SINGLE_YEAR_AGE_COLUMNS[bounds[i]:bounds[i + 1]]
-        out.append(sum(F.coalesce(F.col(c), F.lit(0)) for c in cols).alias(f"band{i}"))
+        out.append(F.expr(" + ".join(f"coalesce({c}, 0)" for c in cols)).alias(f"band{i}"))
     return out
 
 
