@@ -293,76 +293,76 @@ def attendance_quantiles_approx(timing_rows: DataFrame, accuracy: int = 10000) -
 # ---------------------------------------------------------------- jobs
 
 def activity_coverage_job(spark: SparkSession, root: str) -> DataFrame:
-    return activity_coverage(Extracts(spark, root).raw("ae_weekly"))
+    return activity_coverage(Extracts.of(spark, root).raw("ae_weekly"))
 
 
 def site_weeks_reported_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     return site_weeks_reported(x.weekly_all_rows(), x.raw("ae_sites"))
 
 
 def site_weekly_average_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     return site_weekly_average(x.weekly_all_rows(), x.raw("ae_sites"))
 
 
 def top_sites_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     return top_sites_trend(x.weekly_all_rows(), x.raw("ae_sites"))
 
 
 def referral_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return referral_totals(Extracts(spark, root).referral_rows())
+    return referral_totals(Extracts.of(spark, root).referral_rows())
 
 
 def top_sites_referral_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     return top_sites_referral_mix(x.referral_rows(), x.weekly_all_rows(), x.raw("ae_sites"))
 
 
 def discharge_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return discharge_totals(Extracts(spark, root).discharge_rows())
+    return discharge_totals(Extracts.of(spark, root).discharge_rows())
 
 
 def admission_rate_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    return admission_rate_trend(Extracts(spark, root).discharge_rows())
+    return admission_rate_trend(Extracts.of(spark, root).discharge_rows())
 
 
 def admission_rate_by_department_job(spark: SparkSession, root: str) -> DataFrame:
-    return admission_rate_by_department(Extracts(spark, root).discharge_rows())
+    return admission_rate_by_department(Extracts.of(spark, root).discharge_rows())
 
 
 def admission_rate_by_age_job(spark: SparkSession, root: str) -> DataFrame:
-    return admission_rate_by_age(Extracts(spark, root).discharge_rows())
+    return admission_rate_by_age(Extracts.of(spark, root).discharge_rows())
 
 
 def admission_rate_overall_job(spark: SparkSession, root: str) -> DataFrame:
-    return admission_rate_overall(Extracts(spark, root).discharge_rows())
+    return admission_rate_overall(Extracts.of(spark, root).discharge_rows())
 
 
 def series_loess_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    return series_loess_trend(Extracts(spark, root).discharge_rows())
+    return series_loess_trend(Extracts.of(spark, root).discharge_rows())
 
 
 def day_hour_matrix_job(spark: SparkSession, root: str) -> DataFrame:
-    return day_hour_matrix(Extracts(spark, root).timing_rows())
+    return day_hour_matrix(Extracts.of(spark, root).timing_rows())
 
 
 def out_of_hours_share_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     return out_of_hours_share(x.timing_rows(), x.board_names())
 
 
 def weekday_weekend_average_job(spark: SparkSession, root: str) -> DataFrame:
-    return weekday_weekend_average(Extracts(spark, root).timing_rows())
+    return weekday_weekend_average(Extracts.of(spark, root).timing_rows())
 
 
 def weekend_share_job(spark: SparkSession, root: str) -> DataFrame:
-    return weekend_share(Extracts(spark, root).timing_rows())
+    return weekend_share(Extracts.of(spark, root).timing_rows())
 
 
 def attendance_quantiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
-    return attendance_quantiles_approx(Extracts(spark, root).timing_rows())
+    return attendance_quantiles_approx(Extracts.of(spark, root).timing_rows())
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -71,24 +71,24 @@ def _area(x: Extracts) -> DataFrame:
 
 
 def indicator_means_job(spark: SparkSession, root: str) -> DataFrame:
-    return indicator_means(_area(Extracts(spark, root)))
+    return indicator_means(_area(Extracts.of(spark, root)))
 
 
 def indicator_correlations_job(spark: SparkSession, root: str) -> DataFrame:
-    return indicator_correlations(_area(Extracts(spark, root)))
+    return indicator_correlations(_area(Extracts.of(spark, root)))
 
 
 def indicator_spread_job(spark: SparkSession, root: str) -> DataFrame:
-    return indicator_spread(_area(Extracts(spark, root)))
+    return indicator_spread(_area(Extracts.of(spark, root)))
 
 
 def board_indicator_ranking_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     return board_indicator_ranking(board_indicators(_area(x)), x.board_names())
 
 
 def quintile_gaps_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     return quintile_gaps(x.raw("zone_lookup"), x.board_names())
 
 

@@ -141,41 +141,41 @@ def board_rates(rows: DataFrame, bands: DataFrame, lookup: DataFrame, boards: Da
 # ---------------------------------------------------------------- jobs
 
 def seasonal_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return seasonal_totals(Extracts(spark, root).demographic_rows())
+    return seasonal_totals(Extracts.of(spark, root).demographic_rows())
 
 
 def monthly_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_trend(Extracts(spark, root).demographic_rows())
+    return monthly_trend(Extracts.of(spark, root).demographic_rows())
 
 
 def totals_by_sex_job(spark: SparkSession, root: str) -> DataFrame:
-    return totals_by_sex(Extracts(spark, root).demographic_rows())
+    return totals_by_sex(Extracts.of(spark, root).demographic_rows())
 
 
 def totals_by_deprivation_job(spark: SparkSession, root: str) -> DataFrame:
-    return totals_by_deprivation(Extracts(spark, root).demographic_rows())
+    return totals_by_deprivation(Extracts.of(spark, root).demographic_rows())
 
 
 def totals_by_age_job(spark: SparkSession, root: str) -> DataFrame:
-    return totals_by_age(Extracts(spark, root).demographic_rows())
+    return totals_by_age(Extracts.of(spark, root).demographic_rows())
 
 
 def deprivation_mix_by_age_job(spark: SparkSession, root: str) -> DataFrame:
-    return deprivation_mix_by_age(Extracts(spark, root).demographic_rows())
+    return deprivation_mix_by_age(Extracts.of(spark, root).demographic_rows())
 
 
 def cell_count_distribution_job(spark: SparkSession, root: str) -> DataFrame:
-    return cell_count_distribution(Extracts(spark, root).demographic_rows())
+    return cell_count_distribution(Extracts.of(spark, root).demographic_rows())
 
 
 def age_sex_rates_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     raw = x.raw("zone_population")
     return age_sex_rates(x.demographic_rows(), zone_population_bands(raw), latest_year(raw))
 
 
 def board_rates_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     raw = x.raw("zone_population")
     return board_rates(x.demographic_rows(), zone_population_bands(raw), x.raw("zone_lookup"),
                        x.board_names(), latest_year(raw))

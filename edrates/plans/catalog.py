@@ -23,6 +23,11 @@ class Extracts:
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | Extracts") -> "Extracts":
+        """Accept a folder of tables or an already prepared ``Extracts``."""
+        return source if isinstance(source, Extracts) else cls(spark, source)
+
     def raw(self, name: str) -> DataFrame:
         return read_extract(self.spark, self.root, name)
 
@@ -65,3 +70,43 @@ class Extracts:
         """Board code, name and density from the board rows of the area table."""
         from edrates.plans.population import board_density
         return board_density(self.raw("area_density"))
+
+
+class PreparedExtracts(Extracts):
+    """Extracts whose de-duplicated, cleaned rows were written once to ``folder``.
+
+    Every query of a report then reads the prepared rows instead of scanning
+    and de-duplicating the raw extract again: one shuffle per extract for the
+    whole report rather than one per query.
+    """
+
+    PREPARED = ("demographic_rows", "referral_rows", "discharge_rows", "timing_rows",
+                "weekly_all_rows", "frequency")
+
+    def __init__(self, spark: SparkSession, root: str, folder: str):
+        super().__init__(spark, root)
+        self.folder = folder
+        base = Extracts(spark, root)
+        for name in self.PREPARED:
+            getattr(base, name)().write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def demographic_rows(self) -> DataFrame:
+        return self._read("demographic_rows")
+
+    def referral_rows(self) -> DataFrame:
+        return self._read("referral_rows")
+
+    def discharge_rows(self) -> DataFrame:
+        return self._read("discharge_rows")
+
+    def timing_rows(self) -> DataFrame:
+        return self._read("timing_rows")
+
+    def weekly_all_rows(self) -> DataFrame:
+        return self._read("weekly_all_rows")
+
+    def frequency(self) -> DataFrame:
+        return self._read("frequency")

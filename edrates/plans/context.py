@@ -50,19 +50,19 @@ def timing_mix(timing_rows: DataFrame, grain: list[str]) -> DataFrame:
 
 
 def referral_mix_board_job(spark: SparkSession, root: str) -> DataFrame:
-    return referral_mix(Extracts(spark, root).referral_rows(), BOARD_GRAIN)
+    return referral_mix(Extracts.of(spark, root).referral_rows(), BOARD_GRAIN)
 
 
 def referral_mix_site_job(spark: SparkSession, root: str) -> DataFrame:
-    return referral_mix(Extracts(spark, root).referral_rows(), SITE_GRAIN)
+    return referral_mix(Extracts.of(spark, root).referral_rows(), SITE_GRAIN)
 
 
 def timing_mix_board_job(spark: SparkSession, root: str) -> DataFrame:
-    return timing_mix(Extracts(spark, root).timing_rows(), TIMING_BOARD_GRAIN)
+    return timing_mix(Extracts.of(spark, root).timing_rows(), TIMING_BOARD_GRAIN)
 
 
 def timing_mix_site_job(spark: SparkSession, root: str) -> DataFrame:
-    return timing_mix(Extracts(spark, root).timing_rows(), TIMING_SITE_GRAIN)
+    return timing_mix(Extracts.of(spark, root).timing_rows(), TIMING_SITE_GRAIN)
 
 
 # ---------------------------------------------------------------- reference SQL

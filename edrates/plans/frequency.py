@@ -74,23 +74,23 @@ def frequent_rate_overall(table: DataFrame) -> DataFrame:
 
 
 def frequency_long_job(spark: SparkSession, root: str) -> DataFrame:
-    return frequency_long(Extracts(spark, root).frequency())
+    return frequency_long(Extracts.of(spark, root).frequency())
 
 
 def frequency_distribution_job(spark: SparkSession, root: str) -> DataFrame:
-    return frequency_distribution(frequency_long(Extracts(spark, root).frequency()))
+    return frequency_distribution(frequency_long(Extracts.of(spark, root).frequency()))
 
 
 def frequency_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    return frequency_mix(frequency_long(Extracts(spark, root).frequency()))
+    return frequency_mix(frequency_long(Extracts.of(spark, root).frequency()))
 
 
 def frequent_rate_by_group_job(spark: SparkSession, root: str) -> DataFrame:
-    return frequent_rate_by_group(Extracts(spark, root).frequency())
+    return frequent_rate_by_group(Extracts.of(spark, root).frequency())
 
 
 def frequent_rate_overall_job(spark: SparkSession, root: str) -> DataFrame:
-    return frequent_rate_overall(frequent_table(Extracts(spark, root).frequency()))
+    return frequent_rate_overall(frequent_table(Extracts.of(spark, root).frequency()))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -163,36 +163,36 @@ def admission_glm_closed_form(spark: SparkSession, discharge_rows: DataFrame) ->
 
 def frequent_attender_glm_job(spark: SparkSession, root: str) -> DataFrame:
     """Fit the final frequent-attender model and write its coefficient table."""
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     report_dropped_cells(x)
     coefs = frequent_attender_glm(spark, frequent_frame(x))
     return _write_and_read(spark, coefs, "frequent_attender_glm")
 
 
 def frequent_glm_baseline_job(spark: SparkSession, root: str) -> DataFrame:
-    return frequent_glm_baseline(spark, frequent_frame(Extracts(spark, root)))
+    return frequent_glm_baseline(spark, frequent_frame(Extracts.of(spark, root)))
 
 
 def frequent_dispersion_job(spark: SparkSession, root: str) -> DataFrame:
-    return frequent_dispersion(spark, frequent_frame(Extracts(spark, root)))
+    return frequent_dispersion(spark, frequent_frame(Extracts.of(spark, root)))
 
 
 def frequent_nested_f_test_job(spark: SparkSession, root: str) -> DataFrame:
-    return frequent_nested_f_test(spark, frequent_frame(Extracts(spark, root)))
+    return frequent_nested_f_test(spark, frequent_frame(Extracts.of(spark, root)))
 
 
 def frequent_influence_job(spark: SparkSession, root: str) -> DataFrame:
-    return frequent_influence(frequent_frame(Extracts(spark, root)))
+    return frequent_influence(frequent_frame(Extracts.of(spark, root)))
 
 
 def board_effect_ranking_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     return board_effect_ranking(spark, frequent_frame(x), x.board_names())
 
 
 def frequent_outcome_sensitivity_job(spark: SparkSession, root: str) -> DataFrame:
-    return frequent_outcome_sensitivity(spark, frequent_frame(Extracts(spark, root)))
+    return frequent_outcome_sensitivity(spark, frequent_frame(Extracts.of(spark, root)))
 
 
 def admission_glm_closed_form_job(spark: SparkSession, root: str) -> DataFrame:
-    return admission_glm_closed_form(spark, Extracts(spark, root).discharge_rows())
+    return admission_glm_closed_form(spark, Extracts.of(spark, root).discharge_rows())

@@ -48,7 +48,7 @@ def board_indicators(area: DataFrame, indicators: list[str] | None = None) -> Da
 
 
 def area_indicators_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     return area_indicators(x.raw("zone_indicators"), x.raw("zone_lookup"))
 
 

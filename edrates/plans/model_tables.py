@@ -237,19 +237,19 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def risk_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Build, write and check the attendance-rate model table."""
-    table = _written(spark, risk_table(Extracts(spark, root)), "risk_table")
+    table = _written(spark, risk_table(Extracts.of(spark, root)), "risk_table")
     report_table(table, RISK_KEY, ["population", "Income_rate", "oohours_pct",
                                    "pct_ref_self_referral", "HBName"], "risk")
     return table
 
 
 def admission_outcome_job(spark: SparkSession, root: str) -> DataFrame:
-    return admission_outcome(Extracts(spark, root).discharge_rows())
+    return admission_outcome(Extracts.of(spark, root).discharge_rows())
 
 
 def admission_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Build, check and write the narrow and broad admission tables; return the narrow one."""
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     narrow = _written(spark, admission_table(x, "narrow"), "admission_narrow")
     broad = _written(spark, admission_table(x, "broad"), "admission_broad")
     for name, t in (("admission_narrow", narrow), ("admission_broad", broad)):
@@ -262,22 +262,22 @@ def admission_table_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admission_cohort_job(spark: SparkSession, root: str) -> DataFrame:
-    return admission_cohort(admission_outcome(Extracts(spark, root).discharge_rows()))
+    return admission_cohort(admission_outcome(Extracts.of(spark, root).discharge_rows()))
 
 
 def site_admission_centred_job(spark: SparkSession, root: str) -> DataFrame:
-    return site_admission_centred(Extracts(spark, root))
+    return site_admission_centred(Extracts.of(spark, root))
 
 
 def frequent_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Build, assert and write the frequent-attender model table."""
-    table = frequent_table(Extracts(spark, root).frequency())
+    table = frequent_table(Extracts.of(spark, root).frequency())
     assert_frequent_table(table)
     return _written(spark, table, "frequent_table")
 
 
 def frequent_indicator_table_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     return frequent_indicator_table(frequent_table(x.frequency()),
                                     area_indicators(x.raw("zone_indicators"), x.raw("zone_lookup")))
 

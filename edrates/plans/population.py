@@ -92,29 +92,29 @@ def board_density(area_density: DataFrame) -> DataFrame:
 def zone_population_bands_job(spark: SparkSession, root: str) -> DataFrame:
     """Band the zone population and write the population table."""
     from edrates.plans.clean import _write_and_read
-    bands = zone_population_bands(Extracts(spark, root).raw("zone_population"))
+    bands = zone_population_bands(Extracts.of(spark, root).raw("zone_population"))
     return _write_and_read(spark, bands, "zone_population_bands")
 
 
 def joint_population_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     return joint_population(zone_population_bands(x.raw("zone_population")),
                             x.raw("zone_lookup"))
 
 
 def board_population_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts(spark, root)
+    x = Extracts.of(spark, root)
     raw = x.raw("zone_population")
     return board_population(zone_population_bands(raw), x.raw("zone_lookup"), latest_year(raw))
 
 
 def population_structure_job(spark: SparkSession, root: str) -> DataFrame:
-    raw = Extracts(spark, root).raw("zone_population")
+    raw = Extracts.of(spark, root).raw("zone_population")
     return population_structure(zone_population_bands(raw), latest_year(raw))
 
 
 def board_density_job(spark: SparkSession, root: str) -> DataFrame:
-    return board_density(Extracts(spark, root).raw("area_density"))
+    return board_density(Extracts.of(spark, root).raw("area_density"))
 
 
 # ---------------------------------------------------------------- reference SQL
