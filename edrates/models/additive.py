@@ -54,6 +54,19 @@ class Smooth:
     upper: float | None = None
 
 
+@dataclass(frozen=True)
+class RandomWalk:
+    """Random walk of order 1 or 2 over the ordered distinct values of an index column.
+
+    One coefficient per value, penalised by squared differences of the given
+    order (joined end to start when ``cyclic``), with a sum-to-zero constraint.
+    The penalty's smoothing parameter is the walk's precision.
+    """
+    name: str
+    order: int = 1
+    cyclic: bool = False
+
+
 @dataclass(frozen=True)
 class Random:
     """Random intercept for each level of a categorical column."""
@@ -90,14 +103,16 @@ def cyclic_bspline(x: np.ndarray, lo: float, hi: float, k: int) -> np.ndarray:
     return out
 
 
-def difference_penalty(k: int, cyclic: bool) -> np.ndarray:
-    """Second-order difference penalty ``D'D`` (circulant when cyclic)."""
+def difference_penalty(k: int, cyclic: bool, order: int = 2) -> np.ndarray:
+    """Difference penalty ``D'D`` of the given order (circulant when cyclic)."""
     if cyclic:
+        step = np.array([1.0, -1.0]) if order == 1 else np.array([1.0, -2.0, 1.0])
         d = np.zeros((k, k))
         for i in range(k):
-            d[i, i], d[i, (i + 1) % k], d[i, (i + 2) % k] = 1.0, -2.0, 1.0
+            for j, v in enumerate(step):
+                d[i, (i + j) % k] += v
     else:
-        d = np.diff(np.eye(k), 2, axis=0)
+        d = np.diff(np.eye(k), order, axis=0)
     return d.T @ d
 
 
@@ -115,6 +130,7 @@ class AdditiveDesign:
     """Parametric design plus smooth and random blocks with their penalties."""
     param: Design
     smooths: list = field(default_factory=list)   # (Smooth, lo, hi, Z)
+    walks: list = field(default_factory=list)     # (RandomWalk, levels, Z)
     randoms: list = field(default_factory=list)   # (Random, levels)
     blocks: list[Block] = field(default_factory=list)
     columns: list[str] = field(default_factory=list)
@@ -122,7 +138,8 @@ class AdditiveDesign:
     @property
     def inputs(self) -> list[str]:
         names = list(self.param.inputs)
-        names += [s.name for s, *_ in self.smooths] + [r.name for r, _ in self.randoms]
+        names += [s.name for s, *_ in self.smooths] + [w.name for w, *_ in self.walks]
+        names += [r.name for r, _ in self.randoms]
         return list(dict.fromkeys(names))
 
     def basis(self, spec: Smooth, lo: float, hi: float, x: np.ndarray) -> np.ndarray:
@@ -132,6 +149,8 @@ class AdditiveDesign:
         parts = [self.param.matrix(pdf)]
         for spec, lo, hi, z in self.smooths:
             parts.append(self.basis(spec, lo, hi, pdf[spec.name].to_numpy(dtype=float)) @ z)
+        for spec, levels, z in self.walks:
+            parts.append(_one_hot(pdf[spec.name], levels) @ z)
         for spec, levels in self.randoms:
             codes = pd.Categorical(pdf[spec.name], categories=levels).codes
             m = np.zeros((len(pdf), len(levels)))
@@ -141,12 +160,22 @@ class AdditiveDesign:
         return np.hstack(parts)
 
 
-def resolve_additive(df: DataFrame, terms: Sequence, smooths: Sequence[Smooth],
+def _one_hot(values: pd.Series, levels: list) -> np.ndarray:
+    codes = pd.Categorical(values, categories=levels).codes
+    m = np.zeros((len(values), len(levels)))
+    ok = codes >= 0
+    m[np.nonzero(ok)[0], codes[ok]] = 1.0
+    return m
+
+
+def resolve_additive(df: DataFrame, terms: Sequence, smooths: Sequence,
                      randoms: Sequence[Random]) -> AdditiveDesign:
     """Levels, ranges and centring constraints (one small aggregation per smooth)."""
     param = resolve(df, terms)
     design = AdditiveDesign(param=param, columns=list(param.columns))
     pos = len(param.columns)
+    walks = [s for s in smooths if isinstance(s, RandomWalk)]
+    smooths = [s for s in smooths if not isinstance(s, RandomWalk)]
     for spec in smooths:
         counts = df.groupBy(F.col(spec.name).cast("double").alias("v")).count().collect()
         vals = np.array([r["v"] for r in counts if r["v"] is not None], dtype=float)
@@ -163,6 +192,17 @@ def resolve_additive(df: DataFrame, terms: Sequence, smooths: Sequence[Smooth],
         design.blocks.append(Block(f"s({spec.name})", pos, pos + z.shape[1], s, rank))
         design.columns += [f"s({spec.name}).{i + 1}" for i in range(z.shape[1])]
         pos += z.shape[1]
+    for spec in walks:
+        levels = sorted(v for v in df.agg(F.collect_set(spec.name)).first()[0] if v is not None)
+        k = len(levels)
+        q, _ = np.linalg.qr(np.ones((k, 1)), mode="complete")
+        z = q[:, 1:]
+        s_pen = z.T @ difference_penalty(k, spec.cyclic, spec.order) @ z
+        rank = k - 1 if (spec.cyclic or spec.order == 1) else k - 2
+        design.walks.append((spec, levels, z))
+        design.blocks.append(Block(f"f({spec.name})", pos, pos + k - 1, s_pen, rank))
+        design.columns += [f"f({spec.name}).{i + 1}" for i in range(k - 1)]
+        pos += k - 1
     for spec in randoms:
         levels = sorted(v for v in df.agg(F.collect_set(spec.name)).first()[0] if v is not None)
         design.randoms.append((spec, levels))
@@ -189,6 +229,18 @@ def _family_parts(family: str, y, m, eta, theta):
         ll = (_lgamma(m + 1) - _lgamma(y + 1) - _lgamma(m - y + 1)
               + y * np.log(mu) + (m - y) * np.log(1 - mu))
         return mu * m, w, z, dev, pear, ll
+    if family == "betabinomial":
+        mu = np.clip(1 / (1 + np.exp(-eta)), 1e-10, 1 - 1e-10)
+        rho = theta
+        var = mu * (1 - mu)
+        infl = 1 + (m - 1) * rho
+        w = m * var / infl
+        z = eta + (y / m - mu) / var
+        with np.errstate(divide="ignore", invalid="ignore"):
+            dev = 2 * (np.where(y > 0, y * np.log(y / (m * mu)), 0)
+                       + np.where(m - y > 0, (m - y) * np.log((m - y) / (m * (1 - mu))), 0)) / infl
+        pear = (y - m * mu) ** 2 / (m * var * infl)
+        return mu * m, w, z, dev, pear, _bb_loglik(y, m, mu, rho)
     mu = np.exp(np.clip(eta, -30, 30))
     if family == "poisson":
         w = mu
@@ -212,6 +264,14 @@ def _nb_loglik(y, mu, theta):
             + theta * np.log(theta / (mu + theta)) + y * np.log(mu / (mu + theta)))
 
 
+def _bb_loglik(y, m, mu, rho):
+    a = mu * (1 - rho) / rho
+    b = (1 - mu) * (1 - rho) / rho
+    return (_lgamma(m + 1) - _lgamma(y + 1) - _lgamma(m - y + 1)
+            + _lgamma(y + a) + _lgamma(m - y + b) - _lgamma(m + a + b)
+            - _lgamma(a) - _lgamma(b) + _lgamma(a + b))
+
+
 THETA_STEPS = np.array([-0.2, -0.1, 0.0, 0.1, 0.2])
 
 
@@ -232,7 +292,7 @@ def _pass(frame: DataFrame, design: AdditiveDesign, family: str, y_col: str,
             m = pdf[trials].to_numpy(dtype=float) if trials else np.ones(len(pdf))
             off = pdf[offset].to_numpy(dtype=float) if offset else np.zeros(len(pdf))
             if beta is None:
-                if family == "binomial":
+                if family in ("binomial", "betabinomial"):
                     r = (y + 0.5) / (m + 1)
                     eta = np.log(r / (1 - r))
                 else:
@@ -251,6 +311,11 @@ def _pass(frame: DataFrame, design: AdditiveDesign, family: str, y_col: str,
             if family == "negbin":
                 for i, step in enumerate(THETA_STEPS):
                     acc[nt + p + 5 + i] += _nb_loglik(y, mu, theta * math.exp(step)).sum()
+            elif family == "betabinomial":
+                p_hat = mu / m
+                for i, step in enumerate(THETA_STEPS):
+                    r = theta * math.exp(step)
+                    acc[nt + p + 5 + i] += _bb_loglik(y, m, p_hat, min(r, 0.999)).sum()
         yield pd.DataFrame({"idx": np.arange(size, dtype=np.int32), "val": acc})
 
     rows = (frame.mapInPandas(stats, "idx int, val double").groupBy("idx")
@@ -283,6 +348,7 @@ class AdditiveFit:
     n: int
     passes: int
     converged: bool
+    gram: np.ndarray | None = None
 
     @property
     def edf_total(self) -> float:
@@ -298,7 +364,7 @@ class AdditiveFit:
 
     @property
     def aic(self) -> float:
-        extra = 1 if self.family == "negbin" else 0
+        extra = 1 if self.family in ("negbin", "betabinomial") else 0
         return -2 * self.loglik + 2 * (self.edf_total + extra)
 
     def parametric(self) -> list[dict]:
@@ -314,6 +380,30 @@ class AdditiveFit:
                         "upper": math.exp(b + Z95 * se)})
         return out
 
+    def concurvity(self) -> list[dict]:
+        """How far the other columns explain each smooth or random block (weighted Gram matrix).
+
+        ``worst``: largest share of any function in the block's span explained by
+        the rest; ``observed``: the share for the fitted function; ``estimate``:
+        the average share over the block's directions.
+        """
+        g = self.gram
+        p = g.shape[0]
+        out = []
+        for blk in self.design.blocks:
+            j = np.arange(blk.start, blk.stop)
+            o = np.setdiff1d(np.arange(p), j)
+            gjj, gjo, goo = g[np.ix_(j, j)], g[np.ix_(j, o)], g[np.ix_(o, o)]
+            proj = gjo @ np.linalg.pinv(goo) @ gjo.T
+            m = np.linalg.pinv(gjj) @ proj
+            b = self.coef[j]
+            den = float(b @ gjj @ b)
+            out.append({"term": blk.label,
+                        "worst": float(np.max(np.real(np.linalg.eigvals(m)))),
+                        "observed": float(b @ proj @ b) / den if den > 0 else float("nan"),
+                        "estimate": float(np.trace(m)) / len(j)})
+        return out
+
     def smooth_table(self) -> list[dict]:
         return [{"term": blk.label, "edf": float(self.edf[blk.start:blk.stop].sum()),
                  "lambda": float(lam), "n_coef": blk.stop - blk.start}
@@ -324,28 +414,38 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
                  randoms: Sequence[Random] = (), family: str = "binomial",
                  trials: str | None = None, offset: str | None = None, quasi: bool = False,
                  theta: float | None = None, max_passes: int = 60, tol: float = 1e-7,
-                 fixed_lambdas: Sequence[float] | None = None) -> AdditiveFit:
+                 fixed_lambdas: Sequence[float] | None = None,
+                 start: "AdditiveFit | None" = None,
+                 extra_columns: Sequence[str] | None = None) -> AdditiveFit:
     """Fit a penalised GLM (binomial with ``trials``, poisson, or negbin with an offset).
 
     ``quasi`` estimates the scale from Pearson chi-square over the residual
     effective df; it changes the smoothing parameters and the errors.  With
-    ``family='negbin'`` theta is estimated unless given.
+    ``family='negbin'`` theta is estimated unless given.  ``start``, a fit
+    with the same smooth and random terms, warm-starts the smoothing
+    parameters and theta (a ladder of related models then needs few passes).
     """
     cols = [response] + ([trials] if trials else []) + ([offset] if offset else [])
     names = []
     for t in terms:
         names += [t.left, t.right] if isinstance(t, Interaction) else [t.name]
     names += [s.name for s in smooths] + [r.name for r in randoms]
+    names += [c for c in (extra_columns or [])]
     data = frame.select(*dict.fromkeys(cols + names)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         design = resolve_additive(data, terms, smooths, randoms)
         p = len(design.columns)
-        est_theta = family == "negbin" and theta is None
-        th = theta if theta is not None else (10.0 if family == "negbin" else None)
+        est_theta = family in ("negbin", "betabinomial") and theta is None
+        th = theta if theta is not None else (
+            10.0 if family == "negbin" else 0.01 if family == "betabinomial" else None)
+        if start is not None and est_theta and start.theta is not None:
+            th = start.theta
         stats = _pass(data, design, family, response, trials, offset, None, th)
         g = stats["xtwx"]
         blocks = design.blocks
-        lam = np.array(fixed_lambdas if fixed_lambdas is not None else [
+        warm = (start is not None and fixed_lambdas is None
+                and [b.label for b in start.design.blocks] == [b.label for b in blocks])
+        lam = np.array(fixed_lambdas if fixed_lambdas is not None else list(start.lambdas) if warm else [
             max(np.trace(g[b.start:b.stop, b.start:b.stop]), 1e-8) / max(np.trace(b.penalty), 1e-8)
             * 1e-2 for b in blocks], dtype=float)
 
@@ -358,6 +458,7 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
         ridge = 1e-8 * np.eye(p)
         beta = np.linalg.solve(g + penalty(lam) + ridge, stats["xtwz"])
         prev = None
+        prev_edf = None
         converged = False
         passes = 1
         for passes in range(2, max_passes + 1):
@@ -376,17 +477,20 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
                     trvs = float(np.sum(v[b.start:b.stop, b.start:b.stop] * b.penalty))
                     num = phi * (b.rank - lam[j] * trvs)
                     new[j] = np.clip(num / max(quad, 1e-12), 1e-8, 1e10) if num > 0 else lam[j] * 10
-                lam_change = np.max(np.abs(np.log(new) - np.log(lam))) if len(lam) else 0.0
                 lam = new
-            else:
-                lam_change = 0.0
+            block_edf = np.array([edf[b.start:b.stop].sum() for b in blocks])
+            edf_change = (np.max(np.abs(block_edf - prev_edf))
+                          if prev_edf is not None and len(blocks) else 0.0)
+            prev_edf = block_edf
             if est_theta:
                 ll = stats["theta_ll"]
                 a, b1, _ = np.polyfit(THETA_STEPS, ll, 2)
                 step = -b1 / (2 * a) if a < 0 else (0.2 if b1 > 0 else -0.2)
-                th = float(np.clip(th * math.exp(np.clip(step, -1.0, 1.0)), 1e-3, 1e7))
+                hi_clip = 0.999 if family == "betabinomial" else 1e7
+                th = float(np.clip(th * math.exp(np.clip(step, -1.0, 1.0)), 1e-6, hi_clip))
             beta = np.linalg.solve(g + penalty(lam) + ridge, stats["xtwz"])
-            if prev is not None and abs(crit - prev) / (abs(crit) + 0.1) < tol and lam_change < 1e-3:
+            if (prev is not None and abs(crit - prev) / (abs(crit) + 0.1) < tol
+                    and edf_change < 1e-3):
                 converged = True
                 break
             prev = crit
@@ -398,7 +502,7 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
         phi = stats["pearson"] / max(n - edf.sum(), 1.0) if quasi else 1.0
         return AdditiveFit(design, family, quasi, beta, v * phi, edf, lam, th,
                            float(stats["deviance"]), float(stats["pearson"]),
-                           float(stats["loglik"]), n, passes + 1, converged)
+                           float(stats["loglik"]), n, passes + 1, converged, g)
     finally:
         data.unpersist()
 

@@ -207,7 +207,7 @@ def partial_effects(spark: SparkSession, x: Extracts) -> DataFrame:
             for xv, e, s in zip(grid, eff, se):
                 out.append((label, blk.label, f"{xv:g}", float(e), float(s),
                             float(e - 1.96 * s), float(e + 1.96 * s), None))
-        for (spec, levels), blk in zip(d.randoms, d.blocks[len(d.smooths):]):
+        for (spec, levels), blk in zip(d.randoms, d.blocks[len(d.smooths) + len(d.walks):]):
             coef = fit.coef[blk.start:blk.stop]
             se = np.sqrt(np.maximum(np.diag(fit.vcov)[blk.start:blk.stop], 0))
             order = sorted(range(len(levels)), key=lambda i: (-coef[i], levels[i]))
@@ -278,8 +278,119 @@ def predict_rates(spark: SparkSession, x: Extracts) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
+# ---------------------------------------------------------------- model selection
+
+def ladder_rows(x: Extracts) -> DataFrame:
+    """Rate-model rows with every ladder covariate present, so all fits share their rows."""
+    from edrates.plans.indicators import area_indicators
+    extra = area_indicators(x.raw("zone_indicators"), x.raw("zone_lookup")).select(
+        F.col("HB").alias("HBT"), F.col("Quintile").alias("Deprivation"), "ALCOHOL", "DRUG",
+        "drive_GP")
+    rows = rate_rows(x).join(extra, ["HBT", "Deprivation"], "left")
+    needed = ["Income_rate", "EMERG", "crime_rate", "drive_GP", "ALCOHOL", "DRUG",
+              "pct_ref_self_referral"]
+    for c in needed:
+        rows = rows.where(F.col(c).isNotNull())
+    return rows
+
+
+TIMING = [Numeric("oohours_pct"), Numeric("weekend_pct")]
+INDICATORS = [Numeric("Income_rate"), Numeric("EMERG"), Numeric("crime_rate"), Numeric("drive_GP")]
+BASE = [AGE, SEX, DEP]
+LADDER = [
+    ("baseline", BASE, "negbin", "age, sex and quintile"),
+    ("poisson", BASE, "poisson", "baseline as Poisson"),
+    ("income", BASE + [Numeric("Income_rate")], "negbin", "baseline + income deprivation"),
+    ("emergency", BASE + [Numeric("EMERG")], "negbin", "baseline + emergency admissions ratio"),
+    ("timing", BASE + TIMING, "negbin", "baseline + out-of-hours and weekend shares"),
+    ("self_referral", BASE + [Numeric("pct_ref_self_referral")], "negbin", "baseline + self-referral share"),
+    ("indicators", [AGE, SEX] + INDICATORS + TIMING, "negbin", "indicators in place of quintile"),
+    ("alcohol_drug", [AGE, SEX] + INDICATORS + TIMING + [Numeric("ALCOHOL"), Numeric("DRUG")],
+     "negbin", "indicators + alcohol and drug ratios"),
+    ("no_crime", [AGE, SEX, Numeric("Income_rate"), Numeric("EMERG"), Numeric("drive_GP")] + TIMING
+     + [Numeric("ALCOHOL"), Numeric("DRUG")], "negbin", "previous without crime"),
+    ("age_by_sex", BASE + TIMING + [Interaction("Age", "Sex")], "negbin", "timing + age by sex"),
+    ("age_by_quintile", BASE + TIMING + [Interaction("Age", "Deprivation")], "negbin",
+     "timing + age by quintile"),
+    ("both_interactions", BASE + TIMING + [Interaction("Age", "Sex"), Interaction("Age", "Deprivation")],
+     "negbin", "timing + both interactions"),
+]
+
+
+def attendance_aic_ladder(spark: SparkSession, x: Extracts, trend_k: int = 35) -> DataFrame:
+    """AIC of twelve rate models on one persisted table, and the change against the baseline."""
+    rows = ladder_rows(x).persist()
+    try:
+        out = []
+        previous = None
+        for name, terms, family, note in LADDER:
+            fit = fit_additive(rows, "NumberOfAttendances", terms, [Smooth("t", k=trend_k), SEASON],
+                               [Random("HBT")], family=family, offset="log_pop",
+                               start=previous if family == "negbin" else None)
+            if family == "negbin":
+                previous = fit
+            out.append((name, fit.aic, fit.edf_total, fit.theta, note))
+    finally:
+        rows.unpersist()
+    base = out[0][1]
+    data = [(n, a, a - base, e, t, note) for n, a, e, t, note in out]
+    schema = StructType([StructField("model", StringType()), StructField("aic", DoubleType()),
+                         StructField("delta_aic", DoubleType()), StructField("edf", DoubleType()),
+                         StructField("theta", DoubleType()), StructField("note", StringType())])
+    return spark.createDataFrame(data, schema)
+
+
+#: Increment of each area indicator for a scaled rate ratio: one percentage
+#: point of income deprivation, ten points of a ratio, ten crimes per 10,000,
+#: one minute of driving.
+INCREMENTS = {"Income_rate": 0.01, "EMERG": 10.0, "crime_rate": 10.0, "drive_GP": 1.0}
+
+
+def attendance_scaled_effects(spark: SparkSession, x: Extracts, trend_k: int = 35) -> DataFrame:
+    """Rate ratios of the area indicators per fixed increment and per interquartile range."""
+    rows = ladder_rows(x)
+    terms = [AGE, SEX, Interaction("Age", "Sex")] + INDICATORS + TIMING
+    fit = fit_additive(rows, "NumberOfAttendances", terms, [Smooth("t", k=trend_k), SEASON],
+                       [Random("HBT")], family="negbin", offset="log_pop")
+    iqr = rows.agg(*[(F.percentile(c, F.lit(0.75)) - F.percentile(c, F.lit(0.25))).alias(c)
+                     for c in INCREMENTS]).first()
+    coefs = {r["term"]: r for r in fit.parametric()}
+    out = []
+    for c, inc in INCREMENTS.items():
+        b, se = coefs[c]["estimate"], coefs[c]["std_error"]
+        for scale, step in (("increment", inc), ("iqr", float(iqr[c]))):
+            rr = math.exp(b * step)
+            lo, hi = math.exp((b - 1.96 * se) * step), math.exp((b + 1.96 * se) * step)
+            out.append((c, scale, step, rr, min(lo, hi), max(lo, hi), round(100 * (rr - 1), 1)))
+    schema = StructType([StructField("indicator", StringType()), StructField("scale", StringType())]
+                        + [StructField(k, DoubleType()) for k in (
+                            "step", "rate_ratio", "lower", "upper", "pct_change")])
+    return spark.createDataFrame(out, schema)
+
+
+def concurvity(spark: SparkSession, x: Extracts) -> DataFrame:
+    """Concurvity of each smooth and random term of the final rate model."""
+    fit = fit_rate(rate_rows(x))
+    out = [(r["term"], r["worst"], r["observed"], r["estimate"]) for r in fit.concurvity()]
+    schema = StructType([StructField("term", StringType())] + [
+        StructField(c, DoubleType()) for c in ("worst", "observed", "estimate")])
+    return spark.createDataFrame(out, schema)
+
+
 # ---------------------------------------------------------------- jobs
 
+def attendance_aic_ladder_job(spark: SparkSession, root: str) -> DataFrame:
+    return attendance_aic_ladder(spark, Extracts.of(spark, root))
+
+
+def attendance_scaled_effects_job(spark: SparkSession, root: str) -> DataFrame:
+    return attendance_scaled_effects(spark, Extracts.of(spark, root))
+
+
+def concurvity_job(spark: SparkSession, root: str) -> DataFrame:
+    return concurvity(spark, Extracts.of(spark, root))
+
+
 def admission_additive_model_job(spark: SparkSession, root: str) -> DataFrame:
     return admission_additive_model(spark, Extracts.of(spark, root))
 

@@ -75,3 +75,42 @@ def test_negative_binomial_theta_and_offset(spark):
     assert est["(Intercept)"]["estimate"] == pytest.approx(math.log(0.01), abs=0.05)
     assert est["gb"]["estimate"] == pytest.approx(math.log(1.5), abs=0.06)
     assert fit.theta == pytest.approx(theta, rel=0.25)
+
+
+def test_beta_binomial_recovers_overdispersion(spark):
+    rng = np.random.default_rng(3)
+    rho = 0.03
+    rows = []
+    for i in range(2000):
+        g = "b" if i % 2 else "a"
+        p = 1 / (1 + math.exp(-(-1 + 0.5 * (g == "b"))))
+        n = int(rng.integers(50, 200))
+        q = rng.beta(p * (1 - rho) / rho, (1 - p) * (1 - rho) / rho)
+        rows.append((g, int(rng.binomial(n, q)), n))
+    df = spark.createDataFrame(rows, "g string, y long, n long")
+    fit = fit_additive(df, "y", [Factor("g")], family="betabinomial", trials="n")
+    assert fit.theta == pytest.approx(rho, rel=0.2)
+    gb = {r["term"]: r for r in fit.parametric()}["gb"]
+    assert abs(gb["estimate"] - 0.5) < 3 * gb["std_error"]
+
+
+def test_random_walk_and_information_criteria(spark):
+    from edrates.models.additive import RandomWalk
+    from edrates.models.bayes import information_criteria
+    rng = np.random.default_rng(9)
+    rows = []
+    for month in range(1, 61):
+        level = 0.5 * math.sin(month / 8)
+        for g in ("a", "b"):
+            n = int(rng.integers(80, 120))
+            eta = -0.5 + (0.4 if g == "b" else 0) + level
+            rows.append((month, g, int(rng.binomial(n, 1 / (1 + math.exp(-eta)))), n))
+    df = spark.createDataFrame(rows, "month int, g string, y long, n long")
+    flat = fit_additive(df, "y", [Factor("g")], family="binomial", trials="n")
+    walk = fit_additive(df, "y", [Factor("g")], [RandomWalk("month", order=2)],
+                        family="binomial", trials="n")
+    ic_flat = information_criteria(df, flat, "y", "n")
+    ic_walk = information_criteria(df, walk, "y", "n")
+    assert ic_walk["waic"] < ic_flat["waic"]
+    assert ic_walk["dic"] < ic_flat["dic"]
+    assert 0 < ic_walk["p_waic"] < len(rows)
