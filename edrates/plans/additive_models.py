@@ -377,8 +377,40 @@ def concurvity(spark: SparkSession, x: Extracts) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
+def board_rate_ratios(spark: SparkSession, fit: AdditiveFit) -> DataFrame:
+    """Each board's random-effect rate ratio with its 95% band, from a rate fit."""
+    d = fit.design
+    out = []
+    for (spec, levels), blk in zip(d.randoms, d.blocks[len(d.smooths) + len(d.walks):]):
+        if spec.name != "HBT":
+            continue
+        coef = fit.coef[blk.start:blk.stop]
+        se = np.sqrt(np.maximum(np.diag(fit.vcov)[blk.start:blk.stop], 0))
+        out = [(lv, float(math.exp(c)), float(math.exp(c - 1.96 * s)), float(math.exp(c + 1.96 * s)))
+               for lv, c, s in zip(levels, coef, se)]
+    schema = StructType([StructField("HBT", StringType())] + [StructField(c, DoubleType()) for c in (
+        "rate_ratio", "lower", "upper")])
+    return spark.createDataFrame(out, schema)
+
+
+def board_map_table(boundaries: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Boundaries (``HBCode``, ``geometry`` as WKB) left-joined to board ratios, every board kept."""
+    return boundaries.join(ratios.withColumnRenamed("HBT", "HBCode"), "HBCode", "left")
+
+
+def board_boundaries(x: Extracts) -> DataFrame:
+    """The board list of the area table as a boundary layer; geometry is absent (null WKB)."""
+    return x.board_names().select(F.col("HBT").alias("HBCode"), "HBName",
+                                  F.lit(None).cast("binary").alias("geometry"))
+
+
 # ---------------------------------------------------------------- jobs
 
+def board_map_table_job(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts.of(spark, root)
+    return board_map_table(board_boundaries(x), board_rate_ratios(spark, fit_rate(rate_rows(x))))
+
+
 def attendance_aic_ladder_job(spark: SparkSession, root: str) -> DataFrame:
     return attendance_aic_ladder(spark, Extracts.of(spark, root))
 
