@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edrates.functions import elapsed_index, month_start
-from edrates.operators.ids import dense_ids, row_numbers
+from edrates.operators.ids import row_numbers
 from edrates.operators.joins import capped_year, many_to_one_join
 from edrates.plans.catalog import Extracts
 from edrates.plans.clean import clean_site_name, with_month_parts
@@ -141,14 +141,39 @@ def admission_cohort(outcome: DataFrame) -> DataFrame:
     origin = kept.select(F.min(month_start("Month"))).scalar()
     kept = kept.withColumn("t_round", F.bround(
         elapsed_index(month_start("Month"), origin), 0).cast("int"))
-    kept = dense_ids(kept, ["TreatmentLocation"], "site_id")
-    kept = dense_ids(kept, ["HBT"], "board_id")
-    kept = dense_ids(kept, ["Month"], "month_id")
+    kept = _dense_ids_together(kept, {"TreatmentLocation": "site_id", "HBT": "board_id",
+                                      "Month": "month_id"})
     kept = row_numbers(kept, ["Month", "HBT", "TreatmentLocation", "Age"], "obs_id")
     return kept.select("Month", "HBT", "TreatmentLocation", "Age", "total_attendances",
                        "admitted", "site_id", "board_id", "month_id", "t_round", "obs_id")
 
 
+def _dense_ids_together(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Dense 1-based ids for several key columns from one distributed numbering.
+
+    The distinct values of every column are tagged with the column and
+    numbered together in (column, value) order; each id is the value's number
+    minus the first number of its column, plus one.  Values compare as text
+    for strings and numerically for numbers, through a sortable text key.
+    """
+    parts = None
+    for i, (col, _) in enumerate(columns.items()):
+        dtype = dict(df.dtypes)[col]
+        value = F.col(col).cast("string")
+        key = F.lpad(value, 20, "0") if dtype in ("int", "bigint") else value
+        part = df.select(F.lit(i).alias("_kind"), key.alias("_key"), value.alias("_value")).distinct()
+        parts = part if parts is None else parts.unionByName(part)
+    numbered = row_numbers(parts, ["_kind", "_key"], "_n")
+    first = numbered.groupBy("_kind").agg(F.min("_n").alias("_first"))
+    ids = numbered.join(F.broadcast(first), "_kind").withColumn(
+        "_id", (F.col("_n") - F.col("_first") + 1).cast("int"))
+    for i, (col, name) in enumerate(columns.items()):
+        sub = ids.where(F.col("_kind") == i).select(F.col("_value").alias("_v"),
+                                                    F.col("_id").alias(name))
+        df = df.join(sub, df[col].cast("string") == sub["_v"], "left").drop("_v")
+    return df
+
+
 def site_admission_centred(x: Extracts) -> DataFrame:
     """Cohort rows with self-referral and weekend shares centred on their site's mean.
 
@@ -219,10 +244,11 @@ def assert_frequent_table(table: DataFrame) -> None:
 
 def report_table(table: DataFrame, key: list[str], context: list[str], name: str) -> dict:
     """Log row count, duplicate keys and rows lacking each context column."""
-    dup = table.groupBy(*key).count().where(F.col("count") > 1).count()
-    stats = table.agg(F.count(F.lit(1)).alias("n_rows"),
-                      *[F.count_if(F.col(c).isNull()).alias(c) for c in context]).first()
-    report = {"table": name, "n_rows": stats["n_rows"], "duplicate_keys": dup,
+    per_key = table.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
+                                      *[F.count_if(F.col(c).isNull()).alias(c) for c in context])
+    stats = per_key.agg(F.sum("_n").alias("n_rows"), F.count_if(F.col("_n") > 1).alias("dup"),
+                        *[F.sum(c).alias(c) for c in context]).first()
+    report = {"table": name, "n_rows": stats["n_rows"], "duplicate_keys": stats["dup"],
               **{f"null_{c}": stats[c] for c in context}}
     log.info("model table %s: %s", name, report)
     return report
