@@ -100,3 +100,55 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         F.count(F.col(value)).alias("n"))
     return q.select(*keys, "n", F.inline(F.arrays_zip(
         F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("_q").alias("value"))))
+
+
+def neighbour_variance_ratio(df: DataFrame, order_by: Sequence, value: str,
+                             num_partitions: int | None = None) -> float:
+    """Variance from differences of neighbouring values (in ``order_by`` order) over the variance.
+
+    Rows are range-partitioned and sorted on ``order_by``; each task returns
+    the sum of squared differences inside its partition plus its first and last
+    value, and the differences across partition boundaries are added on the
+    driver (one small row per partition).  A ratio near 1 means neighbours are
+    no more alike than random pairs.
+    """
+    import numpy as np
+    import pandas as pd
+
+    spark = df.sparkSession
+    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (df.select(*order_by, F.col(value).cast("double").alias("_v"))
+               .where(F.col("_v").isNotNull())
+               .repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by)
+               .withColumn("_pid", F.spark_partition_id()))
+
+    def part(batches):
+        pid, s, first, last, cnt, tot, tot2 = None, 0.0, None, None, 0, 0.0, 0.0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            v = pdf["_v"].to_numpy(dtype=float)
+            pid = int(pdf["_pid"].iloc[0])
+            if first is None:
+                first = v[0]
+            else:
+                s += (v[0] - last) ** 2
+            s += float(np.sum(np.diff(v) ** 2))
+            last = v[-1]
+            cnt += len(v)
+            tot += float(v.sum())
+            tot2 += float((v * v).sum())
+        if pid is not None:
+            yield pd.DataFrame({"pid": [pid], "s": [s], "first": [first], "last": [last],
+                                "n": [cnt], "tot": [tot], "tot2": [tot2]})
+
+    rows = sorted(ordered.mapInPandas(
+        part, "pid int, s double, first double, last double, n long, tot double, tot2 double")
+        .collect(), key=lambda r: r["pid"])
+    n = sum(r["n"] for r in rows)
+    if n < 3:
+        return float("nan")
+    s = sum(r["s"] for r in rows) + sum((b["first"] - a["last"]) ** 2 for a, b in zip(rows, rows[1:]))
+    tot, tot2 = sum(r["tot"] for r in rows), sum(r["tot2"] for r in rows)
+    var = (tot2 - tot * tot / n) / (n - 1)
+    return (s / (2 * (n - 1))) / var if var > 0 else float("nan")

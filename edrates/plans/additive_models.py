@@ -377,6 +377,39 @@ def concurvity(spark: SparkSession, x: Extracts) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
+def basis_size_check(spark: SparkSession, x: Extracts, n_perm: int = 20, seed: int = 1) -> DataFrame:
+    """k-index of each smooth of the rate model, with a permutation p-value.
+
+    The k-index is the residual variance from differences of residuals that
+    are neighbours in the smooth's covariate over the overall residual
+    variance; values well below 1 with a small p-value suggest the basis is too
+    small.  Each permutation orders the residuals by a seeded hash instead.
+    """
+    from edrates.operators.stats import neighbour_variance_ratio
+    rows = rate_rows(x)
+    fit = fit_rate(rows)
+    keyed = rows.withColumn("cell", F.concat_ws("|", "Month", "HBT", "Age", "Sex", "Deprivation"))
+    diag = _row_diagnostics(keyed, fit, "NumberOfAttendances", ["cell", "t", "m_num"],
+                            offset="log_pop").persist()
+    try:
+        out = []
+        smooth_edf = {r["term"]: r["edf"] for r in fit.smooth_table()}
+        for spec, *_ in fit.design.smooths:
+            k_obs = neighbour_variance_ratio(diag, [spec.name, "cell"], "deviance_residual")
+            perms = [neighbour_variance_ratio(
+                diag.withColumn("_h", F.xxhash64("cell", F.lit(seed + i))), ["_h"],
+                "deviance_residual") for i in range(n_perm)]
+            p = (1 + sum(kp <= k_obs for kp in perms)) / (1 + n_perm)
+            out.append(("attendance_rate", f"s({spec.name})", spec.k - 1,
+                        smooth_edf[f"s({spec.name})"], k_obs, p))
+    finally:
+        diag.unpersist()
+    schema = StructType([StructField("model", StringType()), StructField("term", StringType()),
+                         StructField("k_prime", IntegerType()), StructField("edf", DoubleType()),
+                         StructField("k_index", DoubleType()), StructField("p_value", DoubleType())])
+    return spark.createDataFrame(out, schema)
+
+
 def board_rate_ratios(spark: SparkSession, fit: AdditiveFit) -> DataFrame:
     """Each board's random-effect rate ratio with its 95% band, from a rate fit."""
     d = fit.design
@@ -406,6 +439,10 @@ def board_boundaries(x: Extracts) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def basis_size_check_job(spark: SparkSession, root: str) -> DataFrame:
+    return basis_size_check(spark, Extracts.of(spark, root))
+
+
 def board_map_table_job(spark: SparkSession, root: str) -> DataFrame:
     x = Extracts.of(spark, root)
     return board_map_table(board_boundaries(x), board_rate_ratios(spark, fit_rate(rate_rows(x))))

@@ -143,3 +143,15 @@ def test_unknown_column_fails_early(spark):
     df = spark.createDataFrame([(1,)], "a int")
     with pytest.raises(AnalysisException):
         df.select("missing_column")
+
+
+def test_neighbour_variance_ratio_brute_force(spark):
+    from edrates.operators.stats import neighbour_variance_ratio
+    rng = np.random.default_rng(4)
+    x = np.sort(rng.uniform(0, 10, 400))
+    v = np.sin(x) + rng.normal(0, 0.1, 400)
+    df = spark.createDataFrame([(float(a), float(b), i) for i, (a, b) in enumerate(zip(x, v))],
+                               "x double, v double, i int").repartition(7)
+    got = neighbour_variance_ratio(df, ["x", "i"], "v", num_partitions=5)
+    want = (np.sum(np.diff(v) ** 2) / (2 * (len(v) - 1))) / np.var(v, ddof=1)
+    assert got == pytest.approx(want, rel=1e-9)
