@@ -6,7 +6,12 @@ Terms: the parametric terms of ``edrates.models.design`` plus
   (cyclic basis and penalty for seasonal terms), centred by a sum-to-zero
   constraint over the data rows;
 * ``Random``: one indicator column per level with a ridge penalty (a random
-  intercept).
+  intercept);
+* a per-row effect (``row_effect=True``, binomial): one iid normal effect per
+  row with an estimated precision.  Its block of the Hessian is diagonal, so
+  each row's effect is solved by scalar Newton steps inside the task that
+  reads the row and eliminated there (the row's weight becomes
+  ``w * tau / (w + tau)``); no row effect ever reaches the driver.
 
 Every pass is one Spark job reducing the rows to ``X'WX``, ``X'Wz``, deviance,
 Pearson chi-square and log-likelihood sums (for the negative binomial also the
@@ -272,15 +277,35 @@ def _bb_loglik(y, m, mu, rho):
             - _lgamma(a) - _lgamma(b) + _lgamma(a + b))
 
 
+def binomial_row_modes(eta0, y, m, tau, iters: int = 30, tol: float = 1e-10):
+    """Mode of each row's effect ``u ~ N(0, 1/tau)`` under ``Binomial(m, logit^-1(eta0 + u))``.
+
+    The log-posterior of ``u`` is concave, so Newton steps from zero converge;
+    rows are solved together as arrays.  Returns the modes and the binomial
+    weight ``m mu (1 - mu)`` at them.
+    """
+    u = np.zeros_like(eta0)
+    for _ in range(iters):
+        mu = np.clip(1 / (1 + np.exp(-(eta0 + u))), 1e-10, 1 - 1e-10)
+        w = m * mu * (1 - mu)
+        step = (y - m * mu - tau * u) / (w + tau)
+        u = u + np.clip(step, -5.0, 5.0)
+        if np.max(np.abs(step), initial=0.0) < tol:
+            break
+    mu = np.clip(1 / (1 + np.exp(-(eta0 + u))), 1e-10, 1 - 1e-10)
+    return u, m * mu * (1 - mu)
+
+
 THETA_STEPS = np.array([-0.2, -0.1, 0.0, 0.1, 0.2])
 
 
 def _pass(frame: DataFrame, design: AdditiveDesign, family: str, y_col: str,
-          trials: str | None, offset: str | None, beta, theta) -> dict:
+          trials: str | None, offset: str | None, beta, theta, row_tau: float | None = None) -> dict:
     p = len(design.columns)
     iu = np.triu_indices(p)
     nt = len(iu[0])
-    size = nt + p + 5 + len(THETA_STEPS)
+    rows_at = nt + p + 5 + len(THETA_STEPS)
+    size = rows_at + 3
 
     def stats(batches):
         acc = np.zeros(size)
@@ -299,8 +324,19 @@ def _pass(frame: DataFrame, design: AdditiveDesign, family: str, y_col: str,
                     eta = np.log(y + 0.1)
             else:
                 eta = x @ beta + off
-            mu, w, z, dev, pear, ll = _family_parts(family, y, m, eta, theta)
-            z = z - off
+            if row_tau is not None and beta is not None:
+                # eliminate each row's effect: weight w*tau/(w+tau), gradient at the row mode
+                u, w_mode = binomial_row_modes(eta, y, m, row_tau)
+                mu, _, _, dev, pear, ll = _family_parts(family, y, m, eta + u, theta)
+                w = w_mode * row_tau / (w_mode + row_tau)
+                z = x @ beta + (y - mu) / w
+                acc[rows_at] += float((u * u).sum())
+                acc[rows_at + 1] += float((w_mode / (w_mode + row_tau)).sum())
+                acc[rows_at + 2] += float((ll - 0.5 * row_tau * u * u + 0.5 * math.log(row_tau)
+                                           - 0.5 * np.log(w_mode + row_tau)).sum())
+            else:
+                mu, w, z, dev, pear, ll = _family_parts(family, y, m, eta, theta)
+                z = z - off
             acc[:nt] += (x.T @ (x * w[:, None]))[iu]
             acc[nt:nt + p] += x.T @ (w * z)
             acc[nt + p] += dev.sum()
@@ -328,7 +364,8 @@ def _pass(frame: DataFrame, design: AdditiveDesign, family: str, y_col: str,
     g = g + g.T - np.diag(np.diag(g))
     return {"xtwx": g, "xtwz": flat[nt:nt + p], "deviance": flat[nt + p],
             "pearson": flat[nt + p + 1], "loglik": flat[nt + p + 2], "n": int(round(flat[nt + p + 3])),
-            "theta_ll": flat[nt + p + 5:]}
+            "theta_ll": flat[nt + p + 5:rows_at], "row_sq": flat[rows_at],
+            "row_edf": flat[rows_at + 1], "row_marginal": flat[rows_at + 2]}
 
 
 @dataclass
@@ -349,10 +386,12 @@ class AdditiveFit:
     passes: int
     converged: bool
     gram: np.ndarray | None = None
+    row_precision: float | None = None   # precision of the per-row effect, when fitted
+    row_edf: float = 0.0                 # effective df of the per-row effects
 
     @property
     def edf_total(self) -> float:
-        return float(self.edf.sum())
+        return float(self.edf.sum()) + self.row_edf
 
     @property
     def df_residual(self) -> float:
@@ -416,7 +455,8 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
                  theta: float | None = None, max_passes: int = 60, tol: float = 1e-7,
                  fixed_lambdas: Sequence[float] | None = None,
                  start: "AdditiveFit | None" = None,
-                 extra_columns: Sequence[str] | None = None) -> AdditiveFit:
+                 extra_columns: Sequence[str] | None = None,
+                 row_effect: bool = False) -> AdditiveFit:
     """Fit a penalised GLM (binomial with ``trials``, poisson, or negbin with an offset).
 
     ``quasi`` estimates the scale from Pearson chi-square over the residual
@@ -424,7 +464,12 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
     ``family='negbin'`` theta is estimated unless given.  ``start``, a fit
     with the same smooth and random terms, warm-starts the smoothing
     parameters and theta (a ladder of related models then needs few passes).
+    ``row_effect`` (binomial only) adds one iid effect per row; its precision
+    is updated with the other smoothing parameters, using each row's
+    conditional variance ``1 / (w + tau)``.
     """
+    if row_effect and family != "binomial":
+        raise ValueError("a per-row effect is fitted for the binomial family only")
     cols = [response] + ([trials] if trials else []) + ([offset] if offset else [])
     names = []
     for t in terms:
@@ -457,18 +502,27 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
 
         ridge = 1e-8 * np.eye(p)
         beta = np.linalg.solve(g + penalty(lam) + ridge, stats["xtwz"])
+        tau = None
+        if row_effect:
+            tau = start.row_precision if start is not None and start.row_precision else 10.0
         prev = None
         prev_edf = None
         converged = False
         passes = 1
         for passes in range(2, max_passes + 1):
-            stats = _pass(data, design, family, response, trials, offset, beta, th)
+            stats = _pass(data, design, family, response, trials, offset, beta, th, tau)
             g = stats["xtwx"]
             h = g + penalty(lam) + ridge
             v = np.linalg.inv(h)
             edf = np.sum(v * g, axis=1)
             phi = stats["pearson"] / max(stats["n"] - edf.sum(), 1.0) if quasi else 1.0
             crit = stats["deviance"] + beta @ penalty(lam) @ beta
+            tau_change = 0.0
+            if tau is not None:
+                crit += tau * stats["row_sq"]
+                new_tau = float(np.clip(stats["row_edf"] / max(stats["row_sq"], 1e-12), 1e-4, 1e8))
+                tau_change = abs(math.log(new_tau / tau))
+                tau = new_tau
             if fixed_lambdas is None:
                 new = lam.copy()
                 for j, b in enumerate(blocks):
@@ -490,11 +544,11 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
                 th = float(np.clip(th * math.exp(np.clip(step, -1.0, 1.0)), 1e-6, hi_clip))
             beta = np.linalg.solve(g + penalty(lam) + ridge, stats["xtwz"])
             if (prev is not None and abs(crit - prev) / (abs(crit) + 0.1) < tol
-                    and edf_change < 1e-3):
+                    and edf_change < 1e-3 and tau_change < 1e-3):
                 converged = True
                 break
             prev = crit
-        stats = _pass(data, design, family, response, trials, offset, beta, th)
+        stats = _pass(data, design, family, response, trials, offset, beta, th, tau)
         g = stats["xtwx"]
         v = np.linalg.inv(g + penalty(lam) + ridge)
         edf = np.sum(v * g, axis=1)
@@ -502,7 +556,8 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
         phi = stats["pearson"] / max(n - edf.sum(), 1.0) if quasi else 1.0
         return AdditiveFit(design, family, quasi, beta, v * phi, edf, lam, th,
                            float(stats["deviance"]), float(stats["pearson"]),
-                           float(stats["loglik"]), n, passes + 1, converged, g)
+                           float(stats["loglik"]), n, passes + 1, converged, g,
+                           tau, float(stats["row_edf"]) if tau is not None else 0.0)
     finally:
         data.unpersist()
 

@@ -9,7 +9,9 @@ precisions).  Fixed effects get flat priors.
 
 WAIC and DIC need each row's posterior predictive: the row's linear predictor
 is ``N(x b, x V x')``, integrated with Gauss-Hermite quadrature inside the
-tasks, and only three sums per model reach the driver.
+tasks, and only three sums per model reach the driver.  With a per-row effect
+the row's mode is solved again in the task and its conditional variance
+``1 / (w + tau)`` is added, so WAIC integrates over the row effect too.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edrates.models.additive import AdditiveFit, _family_parts
+from edrates.models.additive import AdditiveFit, _family_parts, binomial_row_modes
 
 Z95 = 1.96
 
@@ -42,6 +44,7 @@ def information_criteria(frame: DataFrame, fit: AdditiveFit, response: str,
                          nodes: int = 15) -> dict:
     """WAIC (with p_waic) and DIC (with p_D = effective df) of a fit over ``frame``."""
     design, beta, vcov, family, theta = fit.design, fit.coef, fit.vcov, fit.family, fit.theta
+    tau = fit.row_precision
     t, w = np.polynomial.hermite.hermgauss(nodes)
     w = w / math.sqrt(math.pi)
 
@@ -55,7 +58,11 @@ def information_criteria(frame: DataFrame, fit: AdditiveFit, response: str,
             m = pdf[trials].to_numpy(dtype=float) if trials else np.ones(len(pdf))
             off = pdf[offset].to_numpy(dtype=float) if offset else np.zeros(len(pdf))
             mean = x @ beta + off
-            sd = np.sqrt(np.maximum(np.einsum("ij,jk,ik->i", x, vcov, x), 0))
+            var = np.maximum(np.einsum("ij,jk,ik->i", x, vcov, x), 0)
+            if tau is not None:
+                u, w_mode = binomial_row_modes(mean, y, m, tau)
+                mean, var = mean + u, var + 1 / (w_mode + tau)
+            sd = np.sqrt(var)
             ll = np.stack([_family_parts(family, y, m, mean + math.sqrt(2) * sd * tk, theta)[5]
                            for tk in t], axis=1)
             top = ll.max(axis=1, keepdims=True)

@@ -114,3 +114,80 @@ def test_random_walk_and_information_criteria(spark):
     assert ic_walk["waic"] < ic_flat["waic"]
     assert ic_walk["dic"] < ic_flat["dic"]
     assert 0 < ic_walk["p_waic"] < len(rows)
+
+
+def _overdispersed(spark, sd=0.4, seed=3, n_t=40):
+    rng = np.random.default_rng(seed)
+    sites = [f"s{i}" for i in range(6)]
+    eff = {s: rng.normal(0, 0.3) for s in sites}
+    rows = []
+    for t in range(n_t):
+        for s in sites:
+            for g in ("a", "b"):
+                eta = -1 + (0.5 if g == "b" else 0) + eff[s] + rng.normal(0, sd)
+                n = int(rng.integers(50, 300))
+                rows.append((s, g, int(rng.binomial(n, 1 / (1 + math.exp(-eta)))), n))
+    # odd rows: all admitted, none admitted, a single trial
+    rows += [("s0", "a", 40, 40), ("s1", "b", 0, 60), ("s2", "a", 1, 1)]
+    return spark.createDataFrame(rows, "site string, g string, y long, n long")
+
+
+def test_row_effect_recovers_planted_spread(spark):
+    df = _overdispersed(spark)
+    fit = fit_additive(df, "y", [Factor("g")], [], [Random("site")], family="binomial",
+                       trials="n", row_effect=True)
+    assert fit.converged
+    assert abs(1 / math.sqrt(fit.row_precision) - 0.4) < 0.08
+    gb = {r["term"]: r for r in fit.parametric()}["gb"]
+    assert abs(gb["estimate"] - 0.5) < 3 * gb["std_error"]
+    plain = fit_additive(df, "y", [Factor("g")], [], [Random("site")], family="binomial", trials="n")
+    # the row effect widens the errors that binomial variance understates
+    assert gb["std_error"] > 1.5 * {r["term"]: r for r in plain.parametric()}["gb"]["std_error"]
+
+
+def test_row_effect_fit_is_the_joint_mode(spark):
+    """Brute force: Newton over the coefficients and every row effect together, at the
+    fitted precisions, lands on the coefficients the eliminating passes found."""
+    df = _overdispersed(spark, n_t=6)
+    fit = fit_additive(df, "y", [Factor("g")], [], [Random("site")], family="binomial",
+                       trials="n", row_effect=True, tol=1e-12, max_passes=200)
+    pdf = df.toPandas()
+    x = fit.design.matrix(pdf)
+    y, m = pdf["y"].to_numpy(float), pdf["n"].to_numpy(float)
+    n, p = x.shape
+    s = np.zeros((p, p))
+    for b, lam in zip(fit.design.blocks, fit.lambdas):
+        s[b.start:b.stop, b.start:b.stop] += lam * b.penalty
+    s += 1e-8 * np.eye(p)
+    tau = fit.row_precision
+    theta = np.zeros(p + n)
+    a = np.hstack([x, np.eye(n)])
+    pen = np.zeros((p + n, p + n))
+    pen[:p, :p] = s
+    pen[p:, p:] = tau * np.eye(n)
+    for _ in range(100):
+        mu = 1 / (1 + np.exp(-(a @ theta)))
+        grad = a.T @ (y - m * mu) - pen @ theta
+        hess = a.T @ (a * (m * mu * (1 - mu))[:, None]) + pen
+        theta = theta + np.linalg.solve(hess, grad)
+    np.testing.assert_allclose(fit.coef, theta[:p], atol=2e-3)
+
+
+def test_row_modes_match_grid_search():
+    from edrates.models.additive import binomial_row_modes
+    eta0 = np.array([-2.0, 0.0, 1.5, 3.0, -4.0])
+    y = np.array([0.0, 7.0, 30.0, 1.0, 5.0])
+    m = np.array([10.0, 7.0, 40.0, 1.0, 5.0])
+    tau = 2.5
+    u, _ = binomial_row_modes(eta0, y, m, tau)
+    grid = np.linspace(-8, 8, 160001)
+    for i in range(len(y)):
+        eta = eta0[i] + grid
+        obj = y[i] * eta - m[i] * np.log1p(np.exp(eta)) - 0.5 * tau * grid ** 2
+        assert abs(u[i] - grid[np.argmax(obj)]) < 1e-3
+
+
+def test_row_effect_only_for_binomial(spark):
+    df = _overdispersed(spark, n_t=2)
+    with pytest.raises(ValueError):
+        fit_additive(df, "y", [Factor("g")], family="poisson", row_effect=True)
