@@ -39,6 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edrates.models.design import Design, Interaction, resolve
+from edrates.models.glm import right_size
 from edrates.models.special import normal_two_sided, t_two_sided
 
 Z95 = 1.96
@@ -476,7 +477,8 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
         names += [t.left, t.right] if isinstance(t, Interaction) else [t.name]
     names += [s.name for s in smooths] + [r.name for r in randoms]
     names += [c for c in (extra_columns or [])]
-    data = frame.select(*dict.fromkeys(cols + names)).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = frame.select(*dict.fromkeys(cols + names)).persist(StorageLevel.MEMORY_AND_DISK)
+    data = cached
     try:
         design = resolve_additive(data, terms, smooths, randoms)
         p = len(design.columns)
@@ -486,6 +488,7 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
         if start is not None and est_theta and start.theta is not None:
             th = start.theta
         stats = _pass(data, design, family, response, trials, offset, None, th)
+        data = right_size(data, stats["n"])
         g = stats["xtwx"]
         blocks = design.blocks
         warm = (start is not None and fixed_lambdas is None
@@ -559,6 +562,6 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
                            float(stats["loglik"]), n, passes + 1, converged, g,
                            tau, float(stats["row_edf"]) if tau is not None else 0.0)
     finally:
-        data.unpersist()
+        cached.unpersist()
 
 

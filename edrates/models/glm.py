@@ -152,6 +152,17 @@ class GlmFit:
         return out
 
 
+#: Rows one task handles in a pass.  Model tables are aggregated cells, often
+#: small; each task of a pass costs scheduling time whatever its size.
+ROWS_PER_TASK = 250_000
+
+
+def right_size(data: DataFrame, n: int) -> DataFrame:
+    """The cached rows coalesced (no shuffle) to one task per ``ROWS_PER_TASK`` rows."""
+    want = max(1, -(-n // ROWS_PER_TASK))
+    return data.coalesce(want) if want < data.rdd.getNumPartitions() else data
+
+
 def fit_binomial(frame: DataFrame, successes: str, trials: str, terms: Sequence[Term],
                  max_iter: int = 25, tol: float = 1e-8, design: Design | None = None) -> GlmFit:
     """Maximum-likelihood logistic regression of ``successes`` out of ``trials``.
@@ -161,11 +172,13 @@ def fit_binomial(frame: DataFrame, successes: str, trials: str, terms: Sequence[
     """
     cols = list(dict.fromkeys([successes, trials] + (design.inputs if design else
                                                       [c for t in terms for c in _names(t)])))
-    data = frame.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = frame.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    data = cached
     try:
         design = design or resolve(data, terms)
         full = np.ones(len(design.columns), dtype=bool)
         first = _stats_pass(data, design, successes, trials, full, None)
+        data = right_size(data, first["n"])
         keep = _estimable(first["xtwx"])
         beta = np.linalg.solve(first["xtwx"][np.ix_(keep, keep)], first["xtwz"][keep])
         dev_old = None
@@ -186,7 +199,7 @@ def fit_binomial(frame: DataFrame, successes: str, trials: str, terms: Sequence[
         return GlmFit(design, keep, beta, cov, float(stats["deviance"]), float(stats["pearson"]),
                       int(stats["n"]), converged, separated, it)
     finally:
-        data.unpersist()
+        cached.unpersist()
 
 
 def _names(t: Term) -> list[str]:
