@@ -27,6 +27,7 @@ from edrates.plans.indicators import AREA_INDICATORS_CTE, BOARD_INDICATORS_CTE,
 from edrates.plans.population import joint_population, latest_year, zone_population_bands
 from edrates.plans.sql_common import AGE_SQL, ZONE_BANDS_CTE, month_date_sql
 from edrates.schemas import ADMITTED_BROAD, ADMITTED_NARROW, QUINTILES, SEXES
+from edrates.session import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -136,8 +137,11 @@ def admission_cohort(outcome: DataFrame) -> DataFrame:
     distinct values; ``t_round`` rounds half to even the days since the
     earliest kept month over 30; ``obs_id`` numbers rows by month, board, site, age.
     """
+    shared_dir(outcome.sparkSession)
+    # the first month, the id numbering and the row numbering all read these rows;
+    # checkpointing them once keeps the upstream de-duplication from running three times
     kept = outcome.where((F.col("DepartmentType") == "Type 1") & F.col("Age").isNotNull()
-                         & (F.col("total_attendances") > 0))
+                         & (F.col("total_attendances") > 0)).checkpoint(eager=True)
     origin = kept.select(F.min(month_start("Month"))).scalar()
     kept = kept.withColumn("t_round", F.bround(
         elapsed_index(month_start("Month"), origin), 0).cast("int"))
