@@ -16,10 +16,11 @@ Terms: the parametric terms of ``edrates.models.design`` plus
 Every pass is one Spark job reducing the rows to ``X'WX``, ``X'Wz``, deviance,
 Pearson chi-square and log-likelihood sums (for the negative binomial also the
 log-likelihood on a small grid of theta values).  The driver then updates the
-smoothing parameters with the generalised Fellner-Schall rule, theta with a
-Newton step on its profile likelihood, and the coefficients with a penalised
-Newton step; the three move together, so a fit costs a few tens of passes and
-never one pass per candidate smoothing parameter.
+smoothing parameters with the generalised Fellner-Schall rule, iterated to its
+fixed point for the pass's working model (it needs only the p x p sums), theta
+with a Newton step on its profile likelihood, and the coefficients with a
+penalised Newton step; the three move together, so a fit costs about ten
+passes and never one pass per candidate smoothing parameter.
 
 Smooth covariates must take a bounded number of distinct values (periods such
 as months or month numbers): the constraint is computed from their value
@@ -450,6 +451,22 @@ class AdditiveFit:
                 for blk, lam in zip(self.design.blocks, self.lambdas)]
 
 
+#: Smoothing-parameter updates per pass, each on the driver's p x p sums.
+INNER_UPDATES = 50
+
+
+def _fellner_schall(blocks, lam, beta, v, phi):
+    """One generalised Fellner-Schall update of every block's smoothing parameter."""
+    new = lam.copy()
+    for j, b in enumerate(blocks):
+        bj = beta[b.start:b.stop]
+        quad = float(bj @ b.penalty @ bj)
+        trvs = float(np.sum(v[b.start:b.stop, b.start:b.stop] * b.penalty))
+        num = phi * (b.rank - lam[j] * trvs)
+        new[j] = np.clip(num / max(quad, 1e-12), 1e-8, 1e10) if num > 0 else min(lam[j] * 10, 1e10)
+    return new
+
+
 def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequence[Smooth] = (),
                  randoms: Sequence[Random] = (), family: str = "binomial",
                  trials: str | None = None, offset: str | None = None, quasi: bool = False,
@@ -527,14 +544,18 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
                 tau_change = abs(math.log(new_tau / tau))
                 tau = new_tau
             if fixed_lambdas is None:
-                new = lam.copy()
-                for j, b in enumerate(blocks):
-                    bj = beta[b.start:b.stop]
-                    quad = float(bj @ b.penalty @ bj)
-                    trvs = float(np.sum(v[b.start:b.stop, b.start:b.stop] * b.penalty))
-                    num = phi * (b.rank - lam[j] * trvs)
-                    new[j] = np.clip(num / max(quad, 1e-12), 1e-8, 1e10) if num > 0 else lam[j] * 10
-                lam = new
+                # the update needs only this pass's sums, so it is iterated to its fixed
+                # point for the pass's working model here instead of once per pass
+                for _ in range(INNER_UPDATES):
+                    v_in = np.linalg.inv(g + penalty(lam) + ridge)
+                    b_in = v_in @ stats["xtwz"]
+                    phi_in = (stats["pearson"] / max(stats["n"] - np.sum(v_in * g), 1.0)
+                              if quasi else 1.0)
+                    new = _fellner_schall(blocks, lam, b_in, v_in, phi_in)
+                    settled = np.max(np.abs(np.log(new / lam)), initial=0.0) < 1e-4
+                    lam = new
+                    if settled:
+                        break
             block_edf = np.array([edf[b.start:b.stop].sum() for b in blocks])
             edf_change = (np.max(np.abs(block_edf - prev_edf))
                           if prev_edf is not None and len(blocks) else 0.0)
