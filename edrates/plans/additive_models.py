@@ -25,6 +25,7 @@ from edrates.functions import month_start
 from edrates.models.additive import AdditiveFit, Random, Smooth, _family_parts, fit_additive
 from edrates.models.design import Factor, Interaction, Numeric
 from edrates.models.glm import fit_binomial
+from edrates.operators.concurrent import run_together
 from edrates.operators.ids import row_numbers
 from edrates.plans.catalog import Extracts
 from edrates.plans.model_tables import admission_outcome, risk_table
@@ -396,9 +397,10 @@ def basis_size_check(spark: SparkSession, x: Extracts, n_perm: int = 20, seed: i
         smooth_edf = {r["term"]: r["edf"] for r in fit.smooth_table()}
         for spec, *_ in fit.design.smooths:
             k_obs = neighbour_variance_ratio(diag, [spec.name, "cell"], "deviance_residual")
-            perms = [neighbour_variance_ratio(
-                diag.withColumn("_h", F.xxhash64("cell", F.lit(seed + i))), ["_h"],
-                "deviance_residual") for i in range(n_perm)]
+            perms = run_together([
+                lambda i=i: neighbour_variance_ratio(
+                    diag.withColumn("_h", F.xxhash64("cell", F.lit(seed + i))), ["_h"],
+                    "deviance_residual") for i in range(n_perm)])
             p = (1 + sum(kp <= k_obs for kp in perms)) / (1 + n_perm)
             out.append(("attendance_rate", f"s({spec.name})", spec.k - 1,
                         smooth_edf[f"s({spec.name})"], k_obs, p))

@@ -155,3 +155,10 @@ def test_neighbour_variance_ratio_brute_force(spark):
     got = neighbour_variance_ratio(df, ["x", "i"], "v", num_partitions=5)
     want = (np.sum(np.diff(v) ** 2) / (2 * (len(v) - 1))) / np.var(v, ddof=1)
     assert got == pytest.approx(want, rel=1e-9)
+
+
+def test_run_together_keeps_input_order(spark):
+    from edrates.operators.concurrent import run_together
+    tasks = [lambda n=n: spark.range(n).where("id % 3 = 0").count() for n in (10, 1, 300, 0, 47, 9)]
+    assert run_together(tasks) == [len(range(0, n, 3)) for n in (10, 1, 300, 0, 47, 9)]
+    assert run_together([]) == []
