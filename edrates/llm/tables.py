@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edrates.session import new_output_dir
 from edrates.sources.extracts import table_path
@@ -37,3 +38,13 @@ def free_name(df: DataFrame, name: str) -> str:
 def quoted(name: str) -> str:
     """Column name as an identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def with_row_key(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``df`` with ``row_id`` and ``row_text`` (a hash), which rows share only if they are copies of each other."""
+    return df.withColumns({"row_id": F.col(quoted(id_col)), "row_text": F.xxhash64(F.col(quoted(text_col)))})
+
+
+def same_row(df: DataFrame, keys: DataFrame, id_col: str, text_col: str):
+    """Join condition between a table and row keys taken from it."""
+    return df[quoted(id_col)].eqNullSafe(keys["row_id"]) & (F.xxhash64(df[quoted(text_col)]) == keys["row_text"])
