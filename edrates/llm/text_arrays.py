@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _P = 0x9E3779B97F4A7C15
 _P_INVERSE = pow(_P, -1, 1 << 64)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256).astype(np.uint64)
@@ -81,7 +81,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 fold_case: bool = False) -> np.ndarray:
     """Hash of each byte span; ``fold_case`` takes A-Z as a-z."""
-    size = 1 << max(20, int(len(data) + 1).bit_length())
+    size = 1 << max(19, int(len(data) + 1).bit_length())
     powers, inverses = _powers(size)
     values = _BYTE_VALUES[LOWER] if fold_case else _BYTE_VALUES
     sums = np.zeros(len(data) + 1, np.uint64)
