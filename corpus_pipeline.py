@@ -9,6 +9,7 @@ folder and reading it back, so a lost executor never costs more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edrates.llm.decontamination import drop_contaminated
 from edrates.llm.line_dedup import drop_repeated_lines
@@ -25,7 +26,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of lines that stand in an earlier document."""
-    return drop_repeated_lines(docs)
+    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
