@@ -153,6 +153,8 @@ def train(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> PpmModels:
     found = (sample.mapInArrow(count, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(pc.unique(found.column("lang")).to_pylist())
+    if not languages:
+        return PpmModels([], [], [], [], [])
     number = pc.index_in(found.column("lang"), pa.array(languages, pa.string())).to_numpy()
     return build_models(languages, number, found.column("gram").to_numpy().astype(np.uint64), found.column("n").to_numpy())
 

@@ -98,11 +98,9 @@ def _block_masks(mask: int, blocks: int) -> list[int]:
 
 def _upper_nodes(codes: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
     """A row per fingerprint and node one level below the nodes of ``masks``."""
-    below = F.lit(None)
-    for mask in masks:
-        children = F.array(*[F.lit(m).cast("long") for m in _block_masks(mask % (1 << 64), max_bits + 1)])
-        below = F.when(F.col("mask") == mask, children).otherwise(below)
-    return (codes.withColumn("mask", F.explode(below))
+    below = codes.sparkSession.createDataFrame(
+        [(mask, _block_masks(mask % (1 << 64), max_bits + 1)) for mask in masks], "mask long, below array<long>")
+    return (codes.join(F.broadcast(below), "mask").select("code", F.explode("below").alias("mask"))
             .withColumn("pattern", F.col("mask").bitwiseAND(F.col("code"))))
 
 
@@ -118,7 +116,7 @@ def _index(codes: DataFrame, max_bits: int, node_size: int) -> DataFrame:
         small = fits if small is None else small.unionByName(fits)
         if not masks:
             return small
-        big = level.join(over, ["mask", "pattern"], "left_semi")
+        big = materialize(level.join(over, ["mask", "pattern"], "left_semi"), "index-level")
 
 
 def _tree(codes: np.ndarray, group: np.ndarray) -> list[tuple[np.ndarray, ...]]:
