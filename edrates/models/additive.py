@@ -29,6 +29,7 @@ counts, which are collected to the driver.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -43,6 +44,8 @@ from edrates.models.design import Design, Interaction, resolve
 from edrates.models.glm import right_size
 from edrates.models.special import normal_two_sided, t_two_sided
 
+log = logging.getLogger(__name__)
+
 Z95 = 1.96
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 
@@ -505,7 +508,7 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
         if start is not None and est_theta and start.theta is not None:
             th = start.theta
         stats = _pass(data, design, family, response, trials, offset, None, th)
-        data = right_size(data, stats["n"])
+        data = right_size(data, stats["n"], p)
         g = stats["xtwx"]
         blocks = design.blocks
         warm = (start is not None and fixed_lambdas is None
@@ -572,6 +575,8 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
                 converged = True
                 break
             prev = crit
+        if not converged:
+            log.warning("the fit of %s did not settle within %d passes", response, max_passes)
         stats = _pass(data, design, family, response, trials, offset, beta, th, tau)
         g = stats["xtwx"]
         v = np.linalg.inv(g + penalty(lam) + ridge)

@@ -61,7 +61,9 @@ def information_criteria(frame: DataFrame, fit: AdditiveFit, response: str,
             var = np.maximum(np.einsum("ij,jk,ik->i", x, vcov, x), 0)
             if tau is not None:
                 u, w_mode = binomial_row_modes(mean, y, m, tau)
-                mean, var = mean + u, var + 1 / (w_mode + tau)
+                mean = mean + u
+                # the mode of the row's effect takes up part of any change in the other effects
+                var = var * (tau / (w_mode + tau)) ** 2 + 1 / (w_mode + tau)
             sd = np.sqrt(var)
             ll = np.stack([_family_parts(family, y, m, mean + math.sqrt(2) * sd * tk, theta)[5]
                            for tk in t], axis=1)

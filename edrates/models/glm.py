@@ -152,14 +152,14 @@ class GlmFit:
         return out
 
 
-#: Rows one task handles in a pass.  Model tables are aggregated cells, often
-#: small; each task of a pass costs scheduling time whatever its size.
-ROWS_PER_TASK = 250_000
+#: Bytes of design rows one task handles in a pass.  Model tables are aggregated
+#: cells, often small; each task of a pass costs scheduling time whatever its size.
+BYTES_PER_TASK = 64 << 20
 
 
-def right_size(data: DataFrame, n: int) -> DataFrame:
-    """The cached rows coalesced (no shuffle) to one task per ``ROWS_PER_TASK`` rows."""
-    want = max(1, -(-n // ROWS_PER_TASK))
+def right_size(data: DataFrame, n: int, width: int) -> DataFrame:
+    """The cached rows coalesced (no shuffle) to one task per ``BYTES_PER_TASK`` of ``width`` design columns."""
+    want = max(1, -(-8 * n * width // BYTES_PER_TASK))
     return data.coalesce(want) if want < data.rdd.getNumPartitions() else data
 
 
@@ -178,7 +178,7 @@ def fit_binomial(frame: DataFrame, successes: str, trials: str, terms: Sequence[
         design = design or resolve(data, terms)
         full = np.ones(len(design.columns), dtype=bool)
         first = _stats_pass(data, design, successes, trials, full, None)
-        data = right_size(data, first["n"])
+        data = right_size(data, first["n"], len(design.columns))
         keep = _estimable(first["xtwx"])
         beta = np.linalg.solve(first["xtwx"][np.ix_(keep, keep)], first["xtwz"][keep])
         dev_old = None
@@ -188,11 +188,14 @@ def fit_binomial(frame: DataFrame, successes: str, trials: str, terms: Sequence[
         for it in range(1, max_iter + 1):
             stats = _stats_pass(data, design, successes, trials, keep, beta)
             dev = stats["deviance"]
-            if dev_old is not None and abs(dev - dev_old) / (abs(dev) + 0.1) < tol:
+            step = np.linalg.solve(stats["xtwx"], stats["xtwz"])
+            # without a finite maximum the deviance settles while a coefficient still grows
+            settled = np.max(np.abs(step - beta) / (1 + np.abs(beta)), initial=0) < 1e-4
+            if dev_old is not None and abs(dev - dev_old) / (abs(dev) + 0.1) < tol and settled:
                 converged = True
                 break
             dev_old = dev
-            beta = np.linalg.solve(stats["xtwx"], stats["xtwz"])
+            beta = step
         cov = np.linalg.inv(stats["xtwx"])
         se = np.sqrt(np.clip(np.diag(cov), 0, None))
         separated = bool(np.any((np.abs(beta) > 15) & (se > 100))) or not converged
@@ -241,11 +244,12 @@ def cell_diagnostics(frame: DataFrame, fit: GlmFit, successes: str, trials: str,
             h = w * np.einsum("ij,jk,ik->i", x, cov, x)
             pr = (y - m * mu) / np.sqrt(m * var)
             dr = np.sign(y - m * mu) * np.sqrt(np.maximum(dev, 0))
-            sr = pr / np.sqrt(phi * (1 - h))
+            left = np.where(1 - h < 1e-9, np.nan, 1 - h)  # a cell fitted exactly has no such residual
+            sr = pr / np.sqrt(phi * left)
             res = pdf[list(keys)].copy()
             res["mu"], res["pearson_residual"], res["deviance_residual"] = mu, pr, dr
             res["leverage"], res["std_residual"] = h, sr
-            res["cooks_distance"] = sr ** 2 * h / (p * (1 - h))
+            res["cooks_distance"] = sr ** 2 * h / (p * left)
             yield res[[f.name for f in out_schema.fields]]
 
     cols = list(dict.fromkeys(list(keys) + [successes, trials] + design.inputs))

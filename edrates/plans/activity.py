@@ -18,7 +18,7 @@ from edrates.operators.ids import row_numbers
 from edrates.operators.loess import loess_sql, loess_trend
 from edrates.operators.stats import approx_quantiles
 from edrates.plans.catalog import Extracts
-from edrates.plans.clean import HOUR_SQL, clean_site_name, hour_of_label
+from edrates.plans.clean import HOUR_SQL, trimmed_site_name, hour_of_label
 from edrates.plans.sql_common import AGE_SQL, day_date_sql, month_date_sql, recode_sql
 from edrates.schemas import ADMITTED_BROAD, ADMITTED_NARROW, DAYS
 
@@ -31,7 +31,7 @@ def _labels(*items: Column) -> Column:
 
 def _site_names(sites_raw: DataFrame) -> DataFrame:
     return sites_raw.select(F.col("TreatmentLocationCode").alias("TreatmentLocation"),
-                            clean_site_name(F.col("TreatmentLocationName")).alias("name"),
+                            trimmed_site_name(F.col("TreatmentLocationName")).alias("name"),
                             "Status")
 
 
@@ -372,8 +372,8 @@ WEEKLY_ALL_CTE = (f"wk AS (SELECT *, {day_date_sql('WeekEndingDate')} AS week_da
                   f"sw AS (SELECT TreatmentLocation, week_date, sum(NumberOfAttendancesEpisode) AS attendances "
                   f"FROM wk GROUP BY 1, 2), "
                   f"names AS (SELECT TreatmentLocationCode AS TreatmentLocation, "
-                  f"regexp_replace(regexp_replace(TreatmentLocationName, "
-                  f"'^[ \\t\\r\\n\\f\\x{{A0}}]+|[ \\t\\r\\n\\f\\x{{A0}}]+$', '', 'g'), ' {{2,}}', ' ', 'g') AS name, "
+                  f"regexp_replace(TreatmentLocationName, "
+                  f"'^[ \\t\\r\\n\\f\\x{{A0}}]+|[ \\t\\r\\n\\f\\x{{A0}}]+$', '', 'g') AS name, "
                   f"Status FROM ae_sites)")
 
 TOP_SITES_CTE = (WEEKLY_ALL_CTE + ", means AS (SELECT TreatmentLocation, avg(attendances) AS overall_mean "

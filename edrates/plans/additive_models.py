@@ -12,6 +12,8 @@ terms, out-of-hours and weekend shares, trend, season and a random board effect.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import math
 from statistics import NormalDist
 
@@ -281,15 +283,16 @@ def predict_rates(spark: SparkSession, x: Extracts) -> DataFrame:
 
 # ---------------------------------------------------------------- model selection
 
-def ladder_rows(x: Extracts) -> DataFrame:
-    """Rate-model rows with every ladder covariate present, so all fits share their rows."""
+LADDER_COVARIATES = ["Income_rate", "EMERG", "crime_rate", "drive_GP", "ALCOHOL", "DRUG", "pct_ref_self_referral"]
+
+
+def ladder_rows(x: Extracts, needed: Sequence[str] = LADDER_COVARIATES) -> DataFrame:
+    """Rate-model rows with the ``needed`` covariates present: all of the ladder's, so that its fits share their rows."""
     from edrates.plans.indicators import area_indicators
     extra = area_indicators(x.raw("zone_indicators"), x.raw("zone_lookup")).select(
         F.col("HB").alias("HBT"), F.col("Quintile").alias("Deprivation"), "ALCOHOL", "DRUG",
         "drive_GP")
     rows = rate_rows(x).join(extra, ["HBT", "Deprivation"], "left")
-    needed = ["Income_rate", "EMERG", "crime_rate", "drive_GP", "ALCOHOL", "DRUG",
-              "pct_ref_self_referral"]
     for c in needed:
         rows = rows.where(F.col(c).isNotNull())
     return rows
@@ -349,7 +352,7 @@ INCREMENTS = {"Income_rate": 0.01, "EMERG": 10.0, "crime_rate": 10.0, "drive_GP"
 
 def attendance_scaled_effects(spark: SparkSession, x: Extracts, trend_k: int = 35) -> DataFrame:
     """Rate ratios of the area indicators per fixed increment and per interquartile range."""
-    rows = ladder_rows(x)
+    rows = ladder_rows(x, list(INCREMENTS))
     terms = [AGE, SEX, Interaction("Age", "Sex")] + INDICATORS + TIMING
     fit = fit_additive(rows, "NumberOfAttendances", terms, [Smooth("t", k=trend_k), SEASON],
                        [Random("HBT")], family="negbin", offset="log_pop")

@@ -26,9 +26,14 @@ from edrates.sources import read_extract, write_table
 NAME_EDGE_PATTERN = r"^[ \t\r\n\f\x{A0}]+|[ \t\r\n\f\x{A0}]+$"
 
 
+def trimmed_site_name(c) -> F.Column:
+    """Site name without white space, non-breaking spaces included, at its ends."""
+    return F.regexp_replace(c, NAME_EDGE_PATTERN, "")
+
+
 def clean_site_name(c) -> F.Column:
-    """Site name without edge white space and with inner runs of spaces collapsed."""
-    return F.regexp_replace(F.regexp_replace(c, NAME_EDGE_PATTERN, ""), " {2,}", " ")
+    """Trimmed site name with inner runs of spaces collapsed."""
+    return F.regexp_replace(trimmed_site_name(c), " {2,}", " ")
 
 
 def with_month_parts(df: DataFrame, month: str = "Month") -> DataFrame:

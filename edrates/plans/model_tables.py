@@ -19,7 +19,7 @@ from edrates.functions import elapsed_index, month_start
 from edrates.operators.ids import row_numbers
 from edrates.operators.joins import capped_year, many_to_one_join
 from edrates.plans.catalog import Extracts
-from edrates.plans.clean import clean_site_name, with_month_parts
+from edrates.plans.clean import trimmed_site_name, with_month_parts
 from edrates.plans.context import (BOARD_GRAIN, SITE_GRAIN, TIMING_BOARD_GRAIN,
                                    TIMING_SITE_GRAIN, _referral_mix_sql, _timing_mix_sql,
                                    referral_mix, timing_mix)
@@ -27,7 +27,8 @@ from edrates.plans.indicators import AREA_INDICATORS_CTE, BOARD_INDICATORS_CTE,
 from edrates.plans.population import joint_population, latest_year, zone_population_bands
 from edrates.plans.sql_common import AGE_SQL, ZONE_BANDS_CTE, month_date_sql
 from edrates.schemas import ADMITTED_BROAD, ADMITTED_NARROW, QUINTILES, SEXES
-from edrates.session import shared_dir
+from edrates.session import new_output_dir, shared_dir
+from edrates.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +39,15 @@ FREQUENT_KEY = ["YearEnd", "HBT", "DepartmentType", "Age", "Sex", "Deprivation"]
 
 # ---------------------------------------------------------------- attendance rate
 
+def valid_demographic_rows(demographic_rows: DataFrame) -> DataFrame:
+    """Rows with a quintile, an age band and a sex."""
+    return demographic_rows.where(F.col("Deprivation").isin(QUINTILES)
+                                  & F.col("Age").isNotNull() & F.col("Sex").isin(SEXES))
+
+
 def risk_cells(demographic_rows: DataFrame) -> DataFrame:
     """Valid demographic rows summed over department types per month, board, age, sex, quintile."""
-    valid = demographic_rows.where(F.col("Deprivation").isin(QUINTILES)
-                                   & F.col("Age").isNotNull() & F.col("Sex").isin(SEXES))
-    return valid.groupBy(*RISK_KEY).agg(F.sum("NumberOfAttendances").alias("NumberOfAttendances"))
+    return valid_demographic_rows(demographic_rows).groupBy(*RISK_KEY).agg(F.sum("NumberOfAttendances").alias("NumberOfAttendances"))
 
 
 def risk_table(x: Extracts) -> DataFrame:
@@ -100,16 +105,30 @@ def admission_outcome(discharge_rows: DataFrame) -> DataFrame:
                         elapsed_index(month_start("Month"), origin).alias("t"))
 
 
+ADMISSION_CONTEXT = ["pct_ref_self_referral", "pct_ref_ambulance", "oohours_pct", "weekend_pct", "Income_rate",
+                     "EMERG", "total_population", "site_name", "site_status"]
+
+
 def admission_table(x: Extracts, definition: str = "narrow") -> DataFrame:
     """Admission model table: outcome per site cell with referral, timing, board and site context.
 
     ``definition`` 'broad' counts transfers to another hospital as admissions.
     """
-    outcome = admission_outcome(x.discharge_rows())
+    return by_definition(admission_base(x), definition)
+
+
+def by_definition(base: DataFrame, definition: str) -> DataFrame:
+    """The narrow or the broad admission table from the one that has both outcomes."""
     if definition == "broad":
-        outcome = outcome.withColumns({
+        base = base.withColumns({
             "admitted": F.col("admitted_broad"),
             "not_admitted": F.col("total_attendances") - F.col("admitted_broad")})
+    return base.drop("admitted_broad")
+
+
+def admission_base(x: Extracts) -> DataFrame:
+    """The admission table with ``admitted_broad`` beside the narrow outcome."""
+    outcome = admission_outcome(x.discharge_rows())
     referral = referral_mix(x.referral_rows(), SITE_GRAIN).select(
         *SITE_GRAIN, "pct_ref_self_referral", "pct_ref_ambulance")
     timing = timing_mix(x.timing_rows(), TIMING_SITE_GRAIN).select(
@@ -118,16 +137,14 @@ def admission_table(x: Extracts, definition: str = "narrow") -> DataFrame:
                               ["Income_rate", "EMERG"]).withColumnRenamed("HB", "HBT")
     sites = x.raw("ae_sites").select(
         F.col("TreatmentLocationCode").alias("TreatmentLocation"),
-        clean_site_name(F.col("TreatmentLocationName")).alias("site_name"),
+        trimmed_site_name(F.col("TreatmentLocationName")).alias("site_name"),
         F.col("Status").alias("site_status"))
     out = (outcome.join(referral, SITE_GRAIN, "left")
            .join(timing, TIMING_SITE_GRAIN, "left")
            .join(boards, "HBT", "left")
            .join(sites, "TreatmentLocation", "left"))
     return out.select(*ADMISSION_KEY, "total_attendances", "admitted", "not_admitted", "t",
-                      "pct_ref_self_referral", "pct_ref_ambulance", "oohours_pct",
-                      "weekend_pct", "Income_rate", "EMERG", "total_population", "site_name",
-                      "site_status")
+                      *ADMISSION_CONTEXT, "admitted_broad")
 
 
 def admission_cohort(outcome: DataFrame) -> DataFrame:
@@ -247,7 +264,7 @@ def assert_frequent_table(table: DataFrame) -> None:
 
 
 def report_table(table: DataFrame, key: list[str], context: list[str], name: str) -> dict:
-    """Log row count, duplicate keys and rows lacking each context column."""
+    """Row count, duplicate keys and rows lacking each context column, also written as a small table."""
     per_key = table.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
                                       *[F.count_if(F.col(c).isNull()).alias(c) for c in context])
     stats = per_key.agg(F.sum("_n").alias("n_rows"), F.count_if(F.col("_n") > 1).alias("dup"),
@@ -255,9 +272,19 @@ def report_table(table: DataFrame, key: list[str], context: list[str], name: str
     report = {"table": name, "n_rows": stats["n_rows"], "duplicate_keys": stats["dup"],
               **{f"null_{c}": stats[c] for c in context}}
     log.info("model table %s: %s", name, report)
+    write_table(table.sparkSession.createDataFrame(list(report.items())[1:], "measure string, n long"),
+                new_output_dir(table.sparkSession, f"{name}-report"))
     return report
 
 
+def reconcile_risk_total(table: DataFrame, demographic_rows: DataFrame) -> None:
+    """Fail unless the table holds exactly the attendances of the valid demographic rows."""
+    n = F.sum("NumberOfAttendances")
+    wanted, found = valid_demographic_rows(demographic_rows).agg(n).first()[0], table.agg(n).first()[0]
+    if wanted != found:
+        raise ValueError(f"the rate table holds {found} attendances, its input {wanted}")
+
+
 # ---------------------------------------------------------------- jobs
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -267,7 +294,9 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def risk_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Build, write and check the attendance-rate model table."""
-    table = _written(spark, risk_table(Extracts.of(spark, root)), "risk_table")
+    x = Extracts.of(spark, root)
+    table = _written(spark, risk_table(x), "risk_table")
+    reconcile_risk_total(table, x.demographic_rows())
     report_table(table, RISK_KEY, ["population", "Income_rate", "oohours_pct",
                                    "pct_ref_self_referral", "HBName"], "risk")
     return table
@@ -279,15 +308,14 @@ def admission_outcome_job(spark: SparkSession, root: str) -> DataFrame:
 
 def admission_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Build, check and write the narrow and broad admission tables; return the narrow one."""
-    x = Extracts.of(spark, root)
-    narrow = _written(spark, admission_table(x, "narrow"), "admission_narrow")
-    broad = _written(spark, admission_table(x, "broad"), "admission_broad")
+    base = _written(spark, admission_base(Extracts.of(spark, root)), "admission_base")
+    narrow = _written(spark, by_definition(base, "narrow"), "admission_narrow")
+    broad = _written(spark, by_definition(base, "broad"), "admission_broad")
     for name, t in (("admission_narrow", narrow), ("admission_broad", broad)):
         over = t.where(F.col("admitted") > F.col("total_attendances")).count()
         if over:
             log.warning("%s: %d rows with admitted above total", name, over)
-        report_table(t, ADMISSION_KEY, ["pct_ref_self_referral", "oohours_pct", "Income_rate",
-                                        "site_name"], name)
+        report_table(t, ADMISSION_KEY, ADMISSION_CONTEXT, name)
     return narrow
 
 
@@ -373,8 +401,8 @@ tm AS ({_timing_mix_sql(TIMING_SITE_GRAIN)})
 SELECT o.Month, o.HBT, o.TreatmentLocation, o.DepartmentType, o.Age, o.total_attendances,
        o.admitted, o.not_admitted, o.t, rm.pct_ref_self_referral, rm.pct_ref_ambulance,
        tm.oohours_pct, tm.weekend_pct, b.Income_rate, b.EMERG, b.total_population,
-       regexp_replace(regexp_replace(s.TreatmentLocationName,
-           '^[ \\t\\r\\n\\f\\x{{A0}}]+|[ \\t\\r\\n\\f\\x{{A0}}]+$', '', 'g'), ' {{2,}}', ' ', 'g') AS site_name,
+       regexp_replace(s.TreatmentLocationName,
+           '^[ \\t\\r\\n\\f\\x{{A0}}]+|[ \\t\\r\\n\\f\\x{{A0}}]+$', '', 'g') AS site_name,
        s.Status AS site_status
 FROM outcome o
 LEFT JOIN rm ON rm.Month = o.Month AND rm.HBT = o.HBT AND rm.TreatmentLocation = o.TreatmentLocation

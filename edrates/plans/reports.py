@@ -8,6 +8,7 @@ never removes earlier output and reruns give the same tables.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from edrates.plans import activity, areas, attendance, frequency, population
 from edrates.plans.catalog import PreparedExtracts
 from edrates.plans.model_tables import (ADMISSION_KEY, FREQUENT_KEY, RISK_KEY,
-                                        admission_table, assert_frequent_table,
+                                        ADMISSION_CONTEXT, admission_base, assert_frequent_table, by_definition,
                                         frequent_indicator_table, frequent_table, report_table,
                                         risk_table)
 from edrates.plans.indicators import area_indicators
@@ -69,15 +70,20 @@ def descriptive_report(spark: SparkSession, root: str, out_dir: str | None = Non
     """Clean the extracts once, run every descriptive query and write each result.
 
     Returns one row per query with the row count of the table written under
-    ``out_dir/<query>`` (a fresh folder under the shared folder by default).
+    ``out_dir`` (a fresh folder under the shared folder by default).  Each run writes
+    ``run=<id>/<query>``; the last row by ``written`` in the ``runs`` table there names
+    the current run, so a rerun replaces the report without deleting anything.
     """
-    out = out_dir or new_output_dir(spark, "descriptive_report")
+    base = out_dir or new_output_dir(spark, "descriptive_report")
+    run = uuid.uuid4().hex[:12]
+    out = f"{base}/run={run}"
     prepared = PreparedExtracts(spark, root, f"{out}/_prepared")
     counts = []
     for name, job in DESCRIPTIVE_QUERIES.items():
         path = f"{out}/{name}"
         job(spark, prepared).write.mode("errorifexists").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
+    spark.sql(f"SELECT '{run}' AS run, current_timestamp() AS written").write.mode("append").parquet(f"{base}/runs")
     log.info("descriptive report written to %s", out)
     return spark.createDataFrame(counts, _COUNT_SCHEMA)
 
@@ -93,13 +99,16 @@ def model_tables_build(spark: SparkSession, root: str, out_dir: str | None = Non
     x = PreparedExtracts(spark, root, f"{out}/_prepared")
     freq = frequent_table(x.frequency())
     assert_frequent_table(freq)
+    admission_path = f"{out}/admission_base"
+    admission_base(x).write.mode("errorifexists").parquet(admission_path)
+    admission = spark.read.parquet(admission_path)
     tables = {
         "risk": (risk_table(x), RISK_KEY, "NumberOfAttendances",
                  ["population", "Income_rate", "oohours_pct", "pct_ref_self_referral", "HBName"]),
-        "admission_narrow": (admission_table(x, "narrow"), ADMISSION_KEY, "total_attendances",
-                             ["pct_ref_self_referral", "oohours_pct", "Income_rate", "site_name"]),
-        "admission_broad": (admission_table(x, "broad"), ADMISSION_KEY, "total_attendances",
-                            ["pct_ref_self_referral", "oohours_pct", "Income_rate", "site_name"]),
+        "admission_narrow": (by_definition(admission, "narrow"), ADMISSION_KEY, "total_attendances",
+                             ADMISSION_CONTEXT),
+        "admission_broad": (by_definition(admission, "broad"), ADMISSION_KEY, "total_attendances",
+                            ADMISSION_CONTEXT),
         "frequent": (freq, FREQUENT_KEY, "total_patients", []),
         "frequent_indicators": (
             frequent_indicator_table(freq, area_indicators(x.raw("zone_indicators"),

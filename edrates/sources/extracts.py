@@ -24,16 +24,17 @@ def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_csv_extract(spark: SparkSession, path: str, name: str,
-                     null_tokens: tuple[str, ...] = ("*",)) -> DataFrame:
+                     null_tokens: tuple[str, ...] = ("*",), multi_line: bool = False) -> DataFrame:
     """Read a CSV release of table ``name`` (header row, quoted fields).
 
     Columns are matched by header name and cast to the declared types; columns
     the file lacks are null, extra columns are ignored.  Text cells equal to one
-    of ``null_tokens`` in a numeric column become null.
+    of ``null_tokens`` in a numeric column become null.  ``multi_line`` allows line
+    breaks inside quoted fields, at the price of one task per file.
     """
     schema = SCHEMAS[name]
     raw = (spark.read.option("header", True).option("quote", '"')
-           .option("escape", '"').option("multiLine", True).csv(path))
+           .option("escape", '"').option("multiLine", multi_line).csv(path))
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
