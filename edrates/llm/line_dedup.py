@@ -29,34 +29,45 @@ LONG_LINE_WORDS = 50
 _SET_BITS = 24
 
 
-def _words(text: Column) -> Column:
-    return F.size(F.array_remove(F.split(text, r"[\t-\r ]+"), ""))
+def _words(line: Column) -> Column:
+    """Words of a line, counted by its spaces."""
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def line_chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Chunks that may be removed: row_id, row_text, ``first`` and ``last`` line (from 1), ``hash``, ``chunk`` (text).
+def line_chunks(docs: DataFrame, id_col: str, text_col: str, with_text: bool = False) -> DataFrame:
+    """Chunks that may be removed: row_id, row_text, ``first`` and ``last`` line (from 1), ``hash``, maybe ``chunk``.
 
     They have two lines or more, or one long line, and at least ``MIN_WORDS`` words.
     """
     text = F.col(quoted(text_col))
     lines = with_row_key(docs, id_col, text_col).select("row_id", "row_text", F.split(text, "\n", -1).alias("lines"))
     lines = lines.where("lines is not null").withColumns({
-        "hashes": F.transform("lines", lambda x: F.xxhash64(x)),
-        "long": F.transform("lines", lambda x: (F.length(x) >= 2 * LONG_LINE_WORDS - 1) & (_words(x) >= LONG_LINE_WORDS))})
+        "hashes": F.transform("lines", lambda x: F.xxhash64(x)), "words": F.transform("lines", _words)})
 
     def ends(i: Column) -> Column:  # whether a chunk ends with line i
         rolled = F.xxhash64(F.slice("hashes", F.greatest(i - (ROLLING_LINES - 1), F.lit(1)), F.lit(ROLLING_LINES)))
-        return ((i == F.size("lines")) | F.element_at("long", i) | F.get("long", i)
+        return ((i == F.size("lines")) | (F.element_at("words", i) >= LONG_LINE_WORDS)
+                | F.coalesce(F.get("words", i) >= LONG_LINE_WORDS, F.lit(False))
                 | (F.pmod(rolled, F.lit(MEAN_LINES)) == 0))
 
     cut = lines.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("lines")), ends))
     spans = F.zip_with(F.concat(F.array(F.lit(0)), F.slice("ends", F.lit(1), F.size("ends") - 1)), "ends",
                        lambda a, b: F.struct((a + 1).alias("first"), b.alias("last")))
-    each = cut.select("row_id", "row_text", "lines", "long", F.explode(spans).alias("s"))
-    each = each.where((F.col("s.last") > F.col("s.first")) | F.element_at("long", F.col("s.last")))
-    chunk = F.array_join(F.slice("lines", F.col("s.first"), F.col("s.last") - F.col("s.first") + 1), "\n")
-    return (each.select("row_id", "row_text", "s.first", "s.last", chunk.alias("chunk"))
-            .where(_words(F.col("chunk")) >= MIN_WORDS).withColumn("hash", F.xxhash64("chunk")))
+
+    def part(array: str, s: Column) -> Column:
+        return F.slice(array, s["first"], s["last"] - s["first"] + 1)
+
+    def removable(s: Column) -> Column:
+        words = F.aggregate(part("words", s), F.lit(0), lambda n, w: n + w)
+        return ((s["last"] > s["first"]) | (words >= LONG_LINE_WORDS)) & (words >= MIN_WORDS)
+
+    def chunk(s: Column) -> Column:
+        own = [F.array_join(part("lines", s), "\n").alias("chunk")] if with_text else []
+        return F.struct(s["first"].alias("first"), s["last"].alias("last"), F.xxhash64(part("hashes", s)).alias("hash"), *own)
+
+    # chunks are complete before they become rows, so no row carries the whole text
+    cut = cut.withColumn("spans", F.filter(spans, removable))
+    return cut.select("row_id", "row_text", F.inline(F.transform("spans", chunk)))
 
 
 def _in_set(spark: SparkSession, hashes: DataFrame, hash_col: Column) -> Column:
@@ -88,6 +99,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     chunks = line_chunks(docs, id_col, text_col)
     hashes = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     hashes = materialize(hashes, "repeated-hashes")
+    chunks = line_chunks(docs, id_col, text_col, with_text=True)
     shared = materialize(chunks.where(_in_set(docs.sparkSession, hashes, F.col("hash"))), "repeated-chunks")
     place = F.struct(F.col("row_id").isNull().alias("no_id"), "row_id", "row_text", "first")
     kept = (shared.groupBy("hash", "chunk").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("kept"))
@@ -107,7 +119,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     gone = (repeated_chunks(docs, id_col, text_col).groupBy("row_id", "row_text").agg(spans.alias("spans")))
     gone = materialize(gone, "repeated-lines")
     names = {c: free_name(docs, c) for c in ("row_id", "row_text", "spans")}
-    joined = docs.join(gone, same_row(docs, gone, id_col, text_col), "left")
+    joined = docs.join(gone.hint("shuffle_hash"), same_row(docs, gone, id_col, text_col), "left")
     joined = joined.select(*[docs[quoted(c)] for c in docs.columns], gone["spans"].alias(names["spans"]))
     text, spans = F.col(quoted(text_col)), F.col(names["spans"])
     left = F.filter(F.split(text, "\n", -1),
