@@ -193,7 +193,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """``docs`` without the rows that hold a benchmark passage."""
     found = find_benchmark_passages(docs, benchmark, id_col, text_col)
     gone = materialize(found.where("n_hit > 0").select("row_id", "row_text").distinct(), "contaminated")
-    return docs.join(gone, same_row(docs, gone, id_col, text_col), "left_anti")
+    return docs.join(gone.hint("shuffle_hash"), same_row(docs, gone, id_col, text_col), "left_anti")
 
 
 def benchmark_passages_job(spark: SparkSession, root: str) -> DataFrame:

@@ -245,7 +245,7 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     gone = materialize(groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone"))
                        .distinct(), "near-copies")
     key = F.col(quoted(id_col))
-    kept = docs.join(gone, key == F.col("_gone"), "left_anti")
+    kept = docs.join(gone.hint("shuffle_hash"), key == F.col("_gone"), "left_anti")
     if groups.groupBy(id_col).count().where(F.col(id_col).isNotNull() & (F.col("count") > 1)).isEmpty():
         return kept
     rank = free_name(docs, "_copy")
