@@ -66,6 +66,8 @@ def text_lines(html: str) -> list[tuple[str, bool]]:
             parts.append(html[at:tag.start()])
         at = tag.end()
         closing, name = tag[1], (tag[2] or "").lower()
+        if skipped == "p" and name in _BLOCKS:  # any block ends a paragraph, closed or not
+            skipped = ""
         if skipped:
             if name == skipped:
                 depth += -1 if closing else 1

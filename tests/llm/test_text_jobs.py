@@ -204,6 +204,8 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("<p></p>") == ""
     plain = "<div id='menu'>Home</div><p>" + "words of the text " * 9 + "</p><p>Short.</p>"
     assert main_text.main_text(plain).endswith("text\nShort.")
+    unclosed = "<article><p>One.<p class=advert>Buy<p>Two.<p class=notice>Wait</article>"
+    assert main_text.main_text(unclosed) == "One.\nTwo."
 
 
 def test_held_out_languages(spark):
