@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edrates.models.design import Design, Interaction, resolve
-from edrates.models.glm import right_size
+from edrates.models.glm import estimable, right_size
 from edrates.models.special import normal_two_sided, t_two_sided
 
 log = logging.getLogger(__name__)
@@ -393,6 +393,7 @@ class AdditiveFit:
     gram: np.ndarray | None = None
     row_precision: float | None = None   # precision of the per-row effect, when fitted
     row_edf: float = 0.0                 # effective df of the per-row effects
+    aliased: np.ndarray | None = None    # parametric columns that earlier ones determine
 
     @property
     def edf_total(self) -> float:
@@ -412,9 +413,13 @@ class AdditiveFit:
         return -2 * self.loglik + 2 * (self.edf_total + extra)
 
     def parametric(self) -> list[dict]:
-        """Parametric coefficients with errors, tests and exp-scale intervals."""
+        """Parametric coefficients with errors, tests and exp-scale intervals; nulls for aliased ones."""
         out = []
         for j, name in enumerate(self.design.param.columns):
+            if self.aliased is not None and self.aliased[j]:
+                out.append({"term": name, **dict.fromkeys(("estimate", "std_error", "statistic", "p_value", "ratio",
+                                                           "lower", "upper"))})
+                continue
             b = float(self.coef[j])
             se = float(math.sqrt(max(self.vcov[j, j], 0)))
             stat = b / se if se > 0 else float("nan")
@@ -523,7 +528,10 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
                 s[b.start:b.stop, b.start:b.stop] += lv_j * b.penalty
             return s
 
-        ridge = 1e-8 * np.eye(p)
+        # a column that earlier ones determine is held at zero
+        n_param = len(design.param.columns)
+        aliased = ~estimable(g[:n_param, :n_param])
+        ridge = np.diag(np.where(np.append(aliased, np.zeros(p - n_param, bool)), 1e12, 1e-8))
         beta = np.linalg.solve(g + penalty(lam) + ridge, stats["xtwz"])
         tau = None
         if row_effect:
@@ -586,7 +594,7 @@ def fit_additive(frame: DataFrame, response: str, terms: Sequence, smooths: Sequ
         return AdditiveFit(design, family, quasi, beta, v * phi, edf, lam, th,
                            float(stats["deviance"]), float(stats["pearson"]),
                            float(stats["loglik"]), n, passes + 1, converged, g,
-                           tau, float(stats["row_edf"]) if tau is not None else 0.0)
+                           tau, float(stats["row_edf"]) if tau is not None else 0.0, aliased)
     finally:
         cached.unpersist()
 

@@ -86,7 +86,7 @@ def _stats_pass(frame: DataFrame, design: Design, y_col: str, n_col: str,
             "pearson": flat[-2], "n": int(round(flat[-1]))}
 
 
-def _estimable(g: np.ndarray, tol: float = 1e-10) -> np.ndarray:
+def estimable(g: np.ndarray, tol: float = 1e-10) -> np.ndarray:
     """Columns that are not linear combinations of earlier columns (Gram-matrix test)."""
     p = g.shape[0]
     keep = np.zeros(p, dtype=bool)
@@ -132,7 +132,7 @@ class GlmFit:
 
     def table(self, quasi: bool) -> list[dict]:
         """One dict per design column: estimate, std_error, statistic, p_value, ratio and interval."""
-        scale = math.sqrt(self.phi) if quasi else 1.0
+        scale = math.sqrt(self.phi) if quasi and self.df_residual > 0 else 1.0
         out = []
         kept = np.nonzero(self.keep)[0]
         pos = {j: i for i, j in enumerate(kept)}
@@ -142,11 +142,14 @@ class GlmFit:
             if j in pos and not self.separated:
                 i = pos[j]
                 b = float(self.coef[i])
+                row.update(estimate=b, odds_ratio=math.exp(b))
+                if quasi and self.df_residual <= 0:  # no residual left to estimate the scale from
+                    out.append(row)
+                    continue
                 se = float(math.sqrt(self.cov[i, i]) * scale)
                 stat = b / se if se > 0 else float("nan")
                 pv = t_two_sided(stat, self.df_residual) if quasi else normal_two_sided(stat)
-                row.update(estimate=b, std_error=se, statistic=stat, p_value=pv,
-                           odds_ratio=math.exp(b), lower=math.exp(b - Z95 * se),
+                row.update(std_error=se, statistic=stat, p_value=pv, lower=math.exp(b - Z95 * se),
                            upper=math.exp(b + Z95 * se))
             out.append(row)
         return out
@@ -179,7 +182,7 @@ def fit_binomial(frame: DataFrame, successes: str, trials: str, terms: Sequence[
         full = np.ones(len(design.columns), dtype=bool)
         first = _stats_pass(data, design, successes, trials, full, None)
         data = right_size(data, first["n"], len(design.columns))
-        keep = _estimable(first["xtwx"])
+        keep = estimable(first["xtwx"])
         beta = np.linalg.solve(first["xtwx"][np.ix_(keep, keep)], first["xtwz"][keep])
         dev_old = None
         converged = False

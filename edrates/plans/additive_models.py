@@ -26,12 +26,11 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from edrates.functions import month_start
 from edrates.models.additive import AdditiveFit, Random, Smooth, _family_parts, fit_additive
 from edrates.models.design import Factor, Interaction, Numeric
-from edrates.models.glm import fit_binomial
-from edrates.operators.concurrent import run_together
 from edrates.operators.ids import row_numbers
 from edrates.plans.catalog import Extracts
 from edrates.plans.model_tables import admission_outcome, risk_table
 from edrates.schemas import AGE_BANDS, QUINTILES
+from edrates.sources.sinks import write_report
 
 AGE = Factor("Age", tuple(AGE_BANDS))
 DEPT = Factor("DepartmentType")
@@ -57,9 +56,12 @@ def fit_admission(rows: DataFrame, quasi: bool, type1_only: bool = False,
                         trials="total_attendances", quasi=quasi)
 
 
-def rate_rows(x: Extracts) -> DataFrame:
-    """Rate-model rows: positive population and complete context, with log offset."""
-    t = risk_table(x)
+def rate_rows(x: Extracts, table: DataFrame | None = None) -> DataFrame:
+    """Rate-model rows: positive population and complete context, with log offset.
+
+    ``table`` is the rate table if it has been built already.
+    """
+    t = risk_table(x) if table is None else table
     return (t.where((F.col("population") > 0) & F.col("oohours_pct").isNotNull()
                     & F.col("weekend_pct").isNotNull())
             .withColumns({"log_pop": F.log(F.col("population").cast("double")),
@@ -70,9 +72,15 @@ RATE_TERMS = [AGE, SEX, DEP, Numeric("oohours_pct"), Numeric("weekend_pct"),
               Interaction("Age", "Sex"), Interaction("Age", "Deprivation")]
 
 
-def fit_rate(rows: DataFrame, trend_k: int = 40) -> AdditiveFit:
-    return fit_additive(rows, "NumberOfAttendances", RATE_TERMS, [Smooth("t", k=trend_k), SEASON],
-                        [Random("HBT")], family="negbin", offset="log_pop")
+def fit_rate(rows: DataFrame, trend_k: int = 40, terms: Sequence = tuple(RATE_TERMS),
+             randoms: Sequence[Random] = (Random("HBT"),), **options) -> AdditiveFit:
+    return fit_additive(rows, "NumberOfAttendances", terms, [Smooth("t", k=trend_k), SEASON], randoms,
+                        offset="log_pop", **{"family": "negbin", **options})
+
+
+def report_fit(spark: SparkSession, name: str, fit: AdditiveFit, **measures: int) -> None:
+    """Write whether a fit finished, its passes and rows, and further ``measures``."""
+    write_report(spark, name, {"finished": int(fit.converged), "passes": fit.passes, "rows_fitted": fit.n, **measures})
 
 
 _COEF = StructType([StructField("model", StringType()), StructField("term", StringType())]
@@ -157,9 +165,11 @@ def _row_diagnostics(rows: DataFrame, fit: AdditiveFit, response: str, keys: lis
     return rows.select(*cols).mapInPandas(diag, schema)
 
 
-def _qq(diag: DataFrame) -> DataFrame:
-    """Add the normal quantile of each deviance residual's rank (Q-Q plot points)."""
-    n = diag.select(F.count(F.lit(1))).scalar()
+RESIDUAL_BINS = 50
+
+
+def _quantiles_and_bins(diag: DataFrame) -> DataFrame:
+    """Add each deviance residual's normal quantile (Q-Q plot) and its bar of the model's histogram."""
     ranked = row_numbers(diag, ["model", "deviance_residual"], "_rank")
     inv = np.vectorize(NormalDist().inv_cdf, otypes=[float])
 
@@ -167,12 +177,17 @@ def _qq(diag: DataFrame) -> DataFrame:
     def normal_quantile(p: pd.Series) -> pd.Series:
         return pd.Series(inv(p.to_numpy(dtype=float)))
 
-    counts = diag.groupBy("model").agg(F.count(F.lit(1)).alias("_n"))
-    return (ranked.join(F.broadcast(counts), "model")
-            .join(F.broadcast(ranked.groupBy("model").agg(F.min("_rank").alias("_first"))), "model")
-            .withColumn("theoretical_quantile", normal_quantile(
-                (F.col("_rank") - F.col("_first") + 0.5) / F.col("_n")))
-            .drop("_rank", "_first", "_n")).withColumn("n_model_rows", n)
+    residual = F.col("deviance_residual")
+    per_model = ranked.groupBy("model").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_rank").alias("_first"), F.min(residual).alias("_low"),
+        ((F.max(residual) - F.min(residual)) / RESIDUAL_BINS).alias("_width"))
+    place = F.least(F.floor((residual - F.col("_low")) / F.nullif("_width", F.lit(0.0))), F.lit(RESIDUAL_BINS - 1))
+    rows = (ranked.join(F.broadcast(per_model), "model")
+            .withColumn("theoretical_quantile", normal_quantile((F.col("_rank") - F.col("_first") + 0.5) / F.col("_n")))
+            .withColumn("bin", F.coalesce(place, F.lit(0)).cast("int"))
+            .withColumn("bin_start", F.col("_low") + F.col("bin") * F.col("_width")))
+    bars = rows.groupBy("model", "bin").agg(F.count(F.lit(1)).alias("bin_rows"))  # 50 rows a model
+    return rows.join(F.broadcast(bars), ["model", "bin"])
 
 
 def residual_diagnostics(x: Extracts) -> DataFrame:
@@ -189,62 +204,14 @@ def residual_diagnostics(x: Extracts) -> DataFrame:
                          r_fit, "NumberOfAttendances", ["cell"], offset="log_pop")
     both = (a.withColumn("model", F.lit("admission_binomial"))
             .unionByName(r.withColumn("model", F.lit("attendance_rate"))))
-    return _qq(both).select("model", "cell", "fitted", "response", "deviance_residual",
-                            "pearson_residual", "theoretical_quantile")
-
-
-def partial_effects(spark: SparkSession, x: Extracts) -> DataFrame:
-    """Trend, season and ranked random-effect curves with 95% bands."""
-    out = []
-    for label, fit in (("admission_binomial", fit_admission(admission_rows(x), False)),
-                       ("attendance_rate", fit_rate(rate_rows(x)))):
-        d = fit.design
-        for (spec, lo, hi, z), blk in zip(d.smooths, d.blocks):
-            grid = np.arange(math.ceil(lo), math.floor(hi) + 1, dtype=float) if spec.cyclic else \
-                np.linspace(lo, hi, 50)
-            b = d.basis(spec, lo, hi, grid) @ z
-            coef = fit.coef[blk.start:blk.stop]
-            v = fit.vcov[blk.start:blk.stop, blk.start:blk.stop]
-            eff = b @ coef
-            se = np.sqrt(np.maximum(np.einsum("ij,jk,ik->i", b, v, b), 0))
-            for xv, e, s in zip(grid, eff, se):
-                out.append((label, blk.label, f"{xv:g}", float(e), float(s),
-                            float(e - 1.96 * s), float(e + 1.96 * s), None))
-        for (spec, levels), blk in zip(d.randoms, d.blocks[len(d.smooths) + len(d.walks):]):
-            coef = fit.coef[blk.start:blk.stop]
-            se = np.sqrt(np.maximum(np.diag(fit.vcov)[blk.start:blk.stop], 0))
-            order = sorted(range(len(levels)), key=lambda i: (-coef[i], levels[i]))
-            for rank, i in enumerate(order, start=1):
-                out.append((label, blk.label, str(levels[i]), float(coef[i]), float(se[i]),
-                            float(coef[i] - 1.96 * se[i]), float(coef[i] + 1.96 * se[i]), rank))
-    schema = StructType([StructField("model", StringType()), StructField("term", StringType()),
-                         StructField("x", StringType())]
-                        + [StructField(c, DoubleType()) for c in ("effect", "std_error", "lower",
-                                                                  "upper")]
-                        + [StructField("rank", IntegerType())])
-    return spark.createDataFrame(out, schema)
+    return _quantiles_and_bins(both).select("model", "cell", "fitted", "response", "deviance_residual", "pearson_residual",
+                                            "theoretical_quantile", "bin", "bin_start", "bin_rows")
 
 
-def compare_fits(spark: SparkSession, x: Extracts) -> DataFrame:
-    """Admission odds ratios of the additive fit beside the plain GLM, joined on term."""
-    rows = admission_rows(x)
-    add = {r["term"]: r for r in fit_admission(rows, False).parametric()}
-    glm = {r["term"]: r for r in fit_binomial(rows, "admitted", "total_attendances",
-                                              [AGE, DEPT]).table(False)}
-    out = []
-    for term in sorted(set(add) | set(glm)):
-        a, g = add.get(term, {}), glm.get(term, {})
-        out.append((term, a.get("estimate"), a.get("std_error"), a.get("ratio"),
-                    g.get("estimate"), g.get("std_error"), g.get("odds_ratio")))
-    schema = StructType([StructField("term", StringType())] + [StructField(c, DoubleType()) for c in (
-        "estimate_additive", "std_error_additive", "odds_ratio_additive",
-        "estimate_glm", "std_error_glm", "odds_ratio_glm")])
-    return spark.createDataFrame(out, schema)
-
-
-def attendance_rate_model(spark: SparkSession, x: Extracts) -> DataFrame:
+def attendance_rate_model(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Rate ratios of the negative-binomial additive attendance-rate model."""
-    fit = fit_rate(rate_rows(x))
+    fit = fit_rate(rows)
+    report_fit(spark, "attendance_rate_model", fit)
     return spark.createDataFrame(_coef_rows("attendance_rate", fit), _COEF).withColumnRenamed(
         "ratio", "rate_ratio")
 
@@ -286,13 +253,14 @@ def predict_rates(spark: SparkSession, x: Extracts) -> DataFrame:
 LADDER_COVARIATES = ["Income_rate", "EMERG", "crime_rate", "drive_GP", "ALCOHOL", "DRUG", "pct_ref_self_referral"]
 
 
-def ladder_rows(x: Extracts, needed: Sequence[str] = LADDER_COVARIATES) -> DataFrame:
+def ladder_rows(x: Extracts, needed: Sequence[str] = LADDER_COVARIATES,
+                table: DataFrame | None = None) -> DataFrame:
     """Rate-model rows with the ``needed`` covariates present: all of the ladder's, so that its fits share their rows."""
     from edrates.plans.indicators import area_indicators
     extra = area_indicators(x.raw("zone_indicators"), x.raw("zone_lookup")).select(
         F.col("HB").alias("HBT"), F.col("Quintile").alias("Deprivation"), "ALCOHOL", "DRUG",
         "drive_GP")
-    rows = rate_rows(x).join(extra, ["HBT", "Deprivation"], "left")
+    rows = rate_rows(x, table).join(extra, ["HBT", "Deprivation"], "left")
     for c in needed:
         rows = rows.where(F.col(c).isNotNull())
     return rows
@@ -363,6 +331,9 @@ def attendance_scaled_effects(spark: SparkSession, x: Extracts, trend_k: int = 3
     for c, inc in INCREMENTS.items():
         b, se = coefs[c]["estimate"], coefs[c]["std_error"]
         for scale, step in (("increment", inc), ("iqr", float(iqr[c]))):
+            if b is None:
+                out.append((c, scale, step, None, None, None, None))
+                continue
             rr = math.exp(b * step)
             lo, hi = math.exp((b - 1.96 * se) * step), math.exp((b + 1.96 * se) * step)
             out.append((c, scale, step, rr, min(lo, hi), max(lo, hi), round(100 * (rr - 1), 1)))
@@ -381,65 +352,41 @@ def concurvity(spark: SparkSession, x: Extracts) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
-def basis_size_check(spark: SparkSession, x: Extracts, n_perm: int = 20, seed: int = 1) -> DataFrame:
+def neighbour_index(residuals: np.ndarray, n_perm: int, seed: int) -> tuple[float | None, float | None]:
+    """Variance from differences of neighbours over the variance of all, and its permutation p-value."""
+    spread = residuals.var(ddof=1) if len(residuals) > 1 else 0.0
+    if not spread > 0:
+        return None, None
+
+    def index(r: np.ndarray) -> float:
+        return float(np.mean(np.diff(r) ** 2) / (2 * spread))
+
+    rng, found = np.random.default_rng(seed), index(residuals)
+    return found, (1 + sum(index(rng.permutation(residuals)) <= found for _ in range(n_perm))) / (1 + n_perm)
+
+
+def basis_size_check(spark: SparkSession, x: Extracts, n_perm: int = 1000, seed: int = 1) -> DataFrame:
     """k-index of each smooth of the rate model, with a permutation p-value.
 
-    The k-index is the residual variance from differences of residuals that
-    are neighbours in the smooth's covariate over the overall residual
-    variance; values well below 1 with a small p-value suggest the basis is too
-    small.  Each permutation orders the residuals by a seeded hash instead.
+    Values well below 1 with a small p-value suggest that the basis is too small.
+    Residuals are first summed per value of the covariate, in units of their
+    standard deviation, so rows of equal value have no order to depend on; what
+    reaches the driver is a number per month.
     """
-    from edrates.operators.stats import neighbour_variance_ratio
-    rows = rate_rows(x)
-    fit = fit_rate(rows)
-    keyed = rows.withColumn("cell", F.concat_ws("|", "Month", "HBT", "Age", "Sex", "Deprivation"))
-    diag = _row_diagnostics(keyed, fit, "NumberOfAttendances", ["cell", "t", "m_num"],
-                            offset="log_pop").persist()
+    rows = rate_rows(x).persist()
     try:
+        fit = fit_rate(rows)
+        keyed = _row_diagnostics(rows, fit, "NumberOfAttendances", [s.name for s, *_ in fit.design.smooths], offset="log_pop")
+        edf = {r["term"]: r["edf"] for r in fit.smooth_table()}
         out = []
-        smooth_edf = {r["term"]: r["edf"] for r in fit.smooth_table()}
         for spec, *_ in fit.design.smooths:
-            k_obs = neighbour_variance_ratio(diag, [spec.name, "cell"], "deviance_residual")
-            perms = run_together([
-                lambda i=i: neighbour_variance_ratio(
-                    diag.withColumn("_h", F.xxhash64("cell", F.lit(seed + i))), ["_h"],
-                    "deviance_residual") for i in range(n_perm)])
-            p = (1 + sum(kp <= k_obs for kp in perms)) / (1 + n_perm)
-            out.append(("attendance_rate", f"s({spec.name})", spec.k - 1,
-                        smooth_edf[f"s({spec.name})"], k_obs, p))
+            sums = keyed.groupBy(spec.name).agg((F.sum("deviance_residual") / F.sqrt(F.count(F.lit(1)))).alias("r"))
+            residuals = np.array([r["r"] for r in sums.orderBy(spec.name).collect()], float)
+            term = f"s({spec.name})"
+            out.append(("attendance_rate", term, spec.k - 1, edf[term], *neighbour_index(residuals, n_perm, seed)))
     finally:
-        diag.unpersist()
-    schema = StructType([StructField("model", StringType()), StructField("term", StringType()),
-                         StructField("k_prime", IntegerType()), StructField("edf", DoubleType()),
-                         StructField("k_index", DoubleType()), StructField("p_value", DoubleType())])
-    return spark.createDataFrame(out, schema)
-
-
-def board_rate_ratios(spark: SparkSession, fit: AdditiveFit) -> DataFrame:
-    """Each board's random-effect rate ratio with its 95% band, from a rate fit."""
-    d = fit.design
-    out = []
-    for (spec, levels), blk in zip(d.randoms, d.blocks[len(d.smooths) + len(d.walks):]):
-        if spec.name != "HBT":
-            continue
-        coef = fit.coef[blk.start:blk.stop]
-        se = np.sqrt(np.maximum(np.diag(fit.vcov)[blk.start:blk.stop], 0))
-        out = [(lv, float(math.exp(c)), float(math.exp(c - 1.96 * s)), float(math.exp(c + 1.96 * s)))
-               for lv, c, s in zip(levels, coef, se)]
-    schema = StructType([StructField("HBT", StringType())] + [StructField(c, DoubleType()) for c in (
-        "rate_ratio", "lower", "upper")])
-    return spark.createDataFrame(out, schema)
-
-
-def board_map_table(boundaries: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Boundaries (``HBCode``, ``geometry`` as WKB) left-joined to board ratios, every board kept."""
-    return boundaries.join(ratios.withColumnRenamed("HBT", "HBCode"), "HBCode", "left")
-
-
-def board_boundaries(x: Extracts) -> DataFrame:
-    """The board list of the area table as a boundary layer; geometry is absent (null WKB)."""
-    return x.board_names().select(F.col("HBT").alias("HBCode"), "HBName",
-                                  F.lit(None).cast("binary").alias("geometry"))
+        rows.unpersist()
+    return spark.createDataFrame(out, "model string, term string, k_prime int, edf double, k_index double, p_value double")
 
 
 # ---------------------------------------------------------------- jobs
@@ -448,11 +395,6 @@ def basis_size_check_job(spark: SparkSession, root: str) -> DataFrame:
     return basis_size_check(spark, Extracts.of(spark, root))
 
 
-def board_map_table_job(spark: SparkSession, root: str) -> DataFrame:
-    x = Extracts.of(spark, root)
-    return board_map_table(board_boundaries(x), board_rate_ratios(spark, fit_rate(rate_rows(x))))
-
-
 def attendance_aic_ladder_job(spark: SparkSession, root: str) -> DataFrame:
     return attendance_aic_ladder(spark, Extracts.of(spark, root))
 
@@ -481,16 +423,8 @@ def residual_diagnostics_job(spark: SparkSession, root: str) -> DataFrame:
     return residual_diagnostics(Extracts.of(spark, root))
 
 
-def partial_effects_job(spark: SparkSession, root: str) -> DataFrame:
-    return partial_effects(spark, Extracts.of(spark, root))
-
-
-def compare_fits_job(spark: SparkSession, root: str) -> DataFrame:
-    return compare_fits(spark, Extracts.of(spark, root))
-
-
 def attendance_rate_model_job(spark: SparkSession, root: str) -> DataFrame:
-    return attendance_rate_model(spark, Extracts.of(spark, root))
+    return attendance_rate_model(spark, rate_rows(Extracts.of(spark, root)))
 
 
 def predict_rates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from edrates.models.design import Factor, Interaction
+from edrates.models.design import Factor, Interaction, Numeric
 from edrates.models.glm import cell_diagnostics, coefficient_frame, fit_binomial
 from edrates.models.special import f_upper
 from edrates.plans.catalog import Extracts
 from edrates.plans.clean import _write_and_read
-from edrates.plans.model_tables import admission_outcome, frequent_table
+from edrates.plans.indicators import area_indicators
+from edrates.plans.model_tables import admission_outcome, frequent_indicator_table, frequent_table
 from edrates.schemas import AGE_BANDS, QUINTILES
+from edrates.sources.sinks import write_report
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,7 @@ AGE_BY_DEP = Interaction("Age", "Deprivation")
 
 BASELINE_TERMS = [AGE, SEX, DEP]
 FINAL_TERMS = [AGE, DEP, SEX, BOARD, DEPT, AGE_BY_DEP]
+AREA_INDICATORS = ["Income_rate", "EMERG", "crime_rate", "drive_GP"]
 SENSITIVITY_TERMS = [AGE, DEP, SEX, BOARD, DEPT]
 LADDER = [("m0", [AGE, SEX, DEP]), ("m1", [AGE, SEX, DEP, BOARD]),
           ("m2", [AGE, SEX, DEP, BOARD, DEPT]), ("m3", [AGE, DEP, SEX, BOARD, DEPT, AGE_BY_DEP])]
@@ -65,6 +68,20 @@ def frequent_attender_glm(spark: SparkSession, table: DataFrame) -> DataFrame:
                                                 "p_value", "odds_ratio", "lower", "upper"])
 
 
+def with_all_indicators(table: DataFrame) -> DataFrame:
+    """Rows that have every area indicator."""
+    return table.dropna(subset=AREA_INDICATORS)
+
+
+def frequent_indicator_model(spark: SparkSession, table: DataFrame) -> DataFrame:
+    """Quasibinomial model of 5+ attendance on area indicators in place of the quintile, and a report of dropped cells."""
+    rows = with_all_indicators(table)
+    fit = fit_binomial(rows, "frequent", "total_patients", [AGE, SEX, *map(Numeric, AREA_INDICATORS), BOARD, DEPT])
+    write_report(spark, "frequent_indicator_model",
+                 {"finished": int(fit.converged), "rows_fitted": fit.n, "rows_dropped": table.count() - fit.n})
+    return coefficient_frame(spark, fit, True, ["term", "estimate", "std_error", "odds_ratio", "lower", "upper"])
+
+
 def frequent_glm_baseline(spark: SparkSession, table: DataFrame) -> DataFrame:
     """Age, sex and quintile model of 5+ attendance, binomial and quasibinomial errors."""
     fit = fit_binomial(table, "frequent", "total_patients", BASELINE_TERMS)
@@ -169,6 +186,14 @@ def frequent_attender_glm_job(spark: SparkSession, root: str) -> DataFrame:
     return _write_and_read(spark, coefs, "frequent_attender_glm")
 
 
+def indicator_frame(x: Extracts) -> DataFrame:
+    return frequent_indicator_table(frequent_frame(x), area_indicators(x.raw("zone_indicators"), x.raw("zone_lookup")))
+
+
+def frequent_indicator_model_job(spark: SparkSession, root: str) -> DataFrame:
+    return frequent_indicator_model(spark, indicator_frame(Extracts.of(spark, root)))
+
+
 def frequent_glm_baseline_job(spark: SparkSession, root: str) -> DataFrame:
     return frequent_glm_baseline(spark, frequent_frame(Extracts.of(spark, root)))
 

@@ -27,8 +27,8 @@ from edrates.plans.indicators import AREA_INDICATORS_CTE, BOARD_INDICATORS_CTE,
 from edrates.plans.population import joint_population, latest_year, zone_population_bands
 from edrates.plans.sql_common import AGE_SQL, ZONE_BANDS_CTE, month_date_sql
 from edrates.schemas import ADMITTED_BROAD, ADMITTED_NARROW, QUINTILES, SEXES
-from edrates.session import new_output_dir, shared_dir
-from edrates.sources.sinks import write_table
+from edrates.session import shared_dir
+from edrates.sources.sinks import write_report
 
 log = logging.getLogger(__name__)
 
@@ -272,8 +272,7 @@ def report_table(table: DataFrame, key: list[str], context: list[str], name: str
     report = {"table": name, "n_rows": stats["n_rows"], "duplicate_keys": stats["dup"],
               **{f"null_{c}": stats[c] for c in context}}
     log.info("model table %s: %s", name, report)
-    write_table(table.sparkSession.createDataFrame(list(report.items())[1:], "measure string, n long"),
-                new_output_dir(table.sparkSession, f"{name}-report"))
+    write_report(table.sparkSession, name, {k: v for k, v in report.items() if k != "table"})
     return report
 
 

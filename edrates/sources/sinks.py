@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from edrates.session import new_output_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
@@ -23,3 +25,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     else:
         writer.format(fmt).save(path)
     return path
+
+
+def write_report(spark: SparkSession, name: str, measures: dict[str, int]) -> str:
+    """Write the ``measures`` of a run (measure, n) beside its results and return the path."""
+    return write_table(spark.createDataFrame(list(measures.items()), "measure string, n long"),
+                       new_output_dir(spark, f"{name}-report"))
