@@ -1,10 +1,13 @@
-"""Quality rules for documents: text statistics and a band of n-gram perplexity per language.
+"""Quality rules for documents: text statistics and limits of n-gram perplexity per language.
 
-The language model is over symbols, not words: bytes fold into 32 classes (the
-letters regardless of case, space, digits, punctuation, other signs), so four
-symbols have one of 2**20 codes.  Spark counts the codes over all texts; a
-language's model is its sorted codes with their counts, whose size has that
-bound whatever the corpus holds, and it can go to every task.
+Two language models judge a text.  The one over words tells senseless word order:
+hashed words and word pairs are counted over all texts, in tables that grow with
+the corpus and never leave Spark, and documents get their counts by joins.
+
+The one over symbols tells odd spelling, also of words that occur nowhere else:
+bytes fold into 32 classes (the letters regardless of case, space, digits,
+punctuation, other signs), so four symbols have one of 2**20 codes.  A language's
+model is its sorted codes with their counts, which can go to every task.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edrates.llm.tables import free_name, materialize, quoted, read_table
-from edrates.llm.text_arrays import (SPACE_BYTES, TextSlice, find_words, repeated, span_hashes,
+from edrates.llm.text_arrays import (SPACE_BYTES, TextSlice, find_words, mix, repeated, span_hashes,
                                      sums_by_text, text_of, text_slices, window_hashes)
 
 MIN_WORDS = 50
@@ -26,6 +29,9 @@ MAX_REPEATED_PERCENT = 50
 BAND_WIDTH = 4.0
 #: Least distance of a limit from the middle half, in nats per symbol.
 BAND_LEAST = 0.05
+#: Occurrences that a word's unseen followers count for together, and how many followers share them.
+UNSEEN_WEIGHT = 1.0
+UNSEEN_WORDS = 1 << 20
 ORDER = 4
 _BITS = 5
 _CODES = 1 << (ORDER * _BITS)
@@ -191,6 +197,51 @@ def _surprise(piece: TextSlice, langs: np.ndarray, table_of) -> np.ndarray:
     return out
 
 
+def word_grams(docs: DataFrame) -> DataFrame:
+    """Word pairs and their first words in each text of ``docs`` (key, lang, text): gram, key, n.
+
+    ``gram`` is a hash of language and words; its lowest bit is set for pairs.
+    """
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            langs = batch.column(1).cast(pa.large_string()).fill_null("\0")
+            own = next(text_slices(langs, langs.nbytes + 1), None)
+            if own is None:
+                continue
+            salts = span_hashes(own.data, own.bounds[:-1], own.bounds[1:])
+            for piece in text_slices(batch.column(2)):
+                words = find_words(piece, ~SPACE_BYTES)
+                hashes = span_hashes(piece.data, words.starts, words.ends, fold_case=True)
+                at, pairs = window_hashes(hashes, words.offsets, 2)
+                text = piece.first + np.tile(text_of(words.offsets)[at], 2)
+                gram = mix(np.concatenate([hashes[at], pairs]) + salts[text]) & ~np.uint64(1)
+                gram[len(at):] |= np.uint64(1)
+                _, first, n = np.unique(mix(gram + mix(text.astype(np.uint64))) & ~np.uint64(1) | gram & np.uint64(1),
+                                        return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(gram[first].view(np.int64)), pa.array(keys[text[first]]), pa.array(n.astype(np.int32))],
+                    names=["gram", "key", "n"])
+
+    return docs.select("key", "lang", "text").mapInArrow(grams, "gram long, key long, n int")
+
+
+def word_surprise(docs: DataFrame) -> DataFrame:
+    """Mean negative log probability of each text's words after the word before: key, surprise.
+
+    A text is judged by all others: its own occurrences don't count.
+    """
+    grams = word_grams(docs)
+    counts = materialize(grams.groupBy("gram").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("texts"))
+                         .where("texts > 1").drop("texts"), "word-grams")
+    others = F.coalesce(F.col("total") - F.col("n"), F.lit(0))
+    pair = F.col("gram").bitwiseAND(1) == 1
+    term = F.when(pair, -F.log(others + UNSEEN_WEIGHT / UNSEEN_WORDS)).otherwise(F.log(others + UNSEEN_WEIGHT))
+    return (grams.join(counts.hint("shuffle_merge"), "gram", "left").groupBy("key")
+            .agg((F.sum(F.col("n") * term) / F.sum(F.when(pair, F.col("n")))).alias("surprise")))
+
+
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -231,23 +282,37 @@ def judge(docs: DataFrame, name: str = "quality", carry: list[str] | None = None
     ``base_failed``: fewer than 50 words, or over half of the words in repeated
     three-word windows.  ``kept``: not failed, and the perplexity lies in the band
     of the document's language.  The band reaches from the middle half of the
-    language's documents ``band_width`` quartile distances down and up.  A null or
-    empty text has no words and fails; a null language is a language of its own.
+    language's documents ``band_width`` quartile distances down and up.  The word
+    order may surprise more than the upper quartile by ``band_width`` distances
+    from the median to it; text that others repeat surprises little, so there is
+    no lower limit.  A null or empty text has no words and fails; a null language
+    is a language of its own.
     """
-    band, lang = free_name(docs, "_band"), free_name(docs, "_lang")
+    band, lang, key = (free_name(docs, n) for n in ("_band", "_lang", "_key"))
     carried = [F.col(quoted(c)) for c in (docs.columns if carry is None else carry)]
-    scored = materialize(measure(docs, name).select(*carried, F.col("lang").alias(lang), name), "quality")
+    plain = [F.col(quoted(f.name)) for f in docs.schema if f.dataType.typeName() not in ("map", "variant")]
+    row_key = F.xxhash64(*plain)  # rows that share it are equal, and so is their word order
+    order = materialize(word_surprise(docs.select(row_key.alias("key"), "lang", "text")), "word-order")
+    order = order.select(F.col("key").alias(f"{key}_order"), "surprise")
+    scored = measure(docs.withColumn(key, row_key), name).select(*carried, F.col("lang").alias(lang), key, name)
     m, band_lang = F.col(quoted(name)), f"{lang}_band"
+    scored = scored.join(order, F.col(key) == F.col(f"{key}_order"), "left")
+    scored = materialize(scored.withColumn(name, m.withField("word_surprise", order["surprise"]))
+                         .select(*carried, lang, name), "quality")
     scored = scored.withColumn(name, m.withField(
         "base_failed", (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])))
-    spread = F.greatest((F.col("q")[1] - F.col("q")[0]) * band_width, F.lit(band_least))
+    q, w = F.col("q"), F.col("w")
+    spread = F.greatest((q[1] - q[0]) * band_width, F.lit(band_least))
     bands = materialize(
         scored.where(~m["base_failed"]).groupBy(F.col(lang).alias(band_lang))
-        .agg(F.percentile_approx(m["log_perplexity"], [0.25, 0.75], 1000).alias("q"))
-        .select(band_lang, F.struct((F.col("q")[0] - spread).alias("low"), (F.col("q")[1] + spread).alias("high")).alias(band)),
+        .agg(F.percentile_approx(m["log_perplexity"], [0.25, 0.75], 1000).alias("q"),
+             F.percentile_approx(m["word_surprise"], [0.5, 0.75], 1000).alias("w"))
+        .select(band_lang, F.struct(
+            (q[0] - spread).alias("low"), (q[1] + spread).alias("high"),
+            (w[1] + F.greatest((w[1] - w[0]) * band_width, F.lit(band_least))).alias("order_high")).alias(band)),
         "quality-bands")
     b = F.col(band)
-    inside = m["log_perplexity"].between(b["low"], b["high"])
+    inside = m["log_perplexity"].between(b["low"], b["high"]) & (m["word_surprise"] <= b["order_high"])
     return (scored.join(bands, F.col(lang).eqNullSafe(F.col(band_lang)), "left")
             .withColumn(name, m.withField("low", b["low"]).withField("high", b["high"])
                         .withField("kept", ~m["base_failed"] & F.coalesce(inside, F.lit(False))))

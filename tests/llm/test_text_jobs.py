@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -73,6 +74,32 @@ def test_quality_statistics(docs, rows):
     assert all(r.text and len(WORD.findall(r.text)) >= 50 for r in kept.collect())
 
 
+def test_shuffled_words_are_no_text(spark):
+    """Invented texts of fixed phrases; the last has the same words in random order."""
+    rng = random.Random(8)
+    phrases = [sentence(rng, 6) for _ in range(40)]
+    texts = [" ".join(rng.choices(phrases, k=20)) for _ in range(80)]
+    words = " ".join(rng.sample(phrases, 20)).split()
+    rng.shuffle(words)
+    table = spark.createDataFrame([*enumerate(texts), (80, " ".join(words))], "doc_id long, text string")
+    judged = quality.judge(table.withColumn("lang", F.lit("x"))).where("not quality.base_failed")
+    kept = {r.doc_id: r.kept for r in judged.select("doc_id", "quality.kept").collect()}
+    assert len(kept) > 40 and not kept.pop(80) and all(kept.values())
+
+
+def test_word_order_is_judged_by_other_texts(spark):
+    texts = ["a b a b c", "A b d", "a b", None, "e"]
+    docs = spark.createDataFrame([(i, "x", t) for i, t in enumerate(texts)], "key long, lang string, text string")
+    pairs = [list(zip(t.lower().split(), t.lower().split()[1:])) if t else [] for t in texts]
+    expected = {}
+    for i, own in enumerate(pairs):
+        rest = [p for k, other in enumerate(pairs) if k != i for p in other]
+        if own:
+            expected[i] = sum(math.log(sum(p[0] == x for p in rest) + 1) - math.log(rest.count((x, y)) + 2**-20)
+                              for x, y in own) / len(own)
+    assert {r.key: r.surprise for r in quality.word_surprise(docs).collect()} == pytest.approx(expected)
+
+
 def test_model_is_a_distribution():
     rng = np.random.default_rng(1)
     codes = np.unique(rng.integers(0, 1 << 20, 5000))
