@@ -1,10 +1,10 @@
 """Removal of line passages that repeat across documents.
 
-A text's lines are cut into chunks where a hash rolling over the last lines says
-so.  The cuts depend on nearby content only, so a passage is cut alike wherever it
-stands and whatever precedes it.  A line that is a passage by its own length is a
-chunk by itself.  Of chunks with equal bytes the first stays: the one in the
-document with the smallest id, and there the topmost.
+Two neighbouring lines that stand together in several places, and long single
+lines, are anchors.  Each leads to its first place: in the document with the
+smallest id, and there the topmost.  From an anchor the match with that document is
+extended line by line both ways, so a passage is found whole wherever it begins and
+ends.  Passages with enough words are cut out everywhere but at the first place.
 """
 
 from __future__ import annotations
@@ -18,13 +18,9 @@ from pyspark.sql import functions as F
 
 from edrates.llm.tables import free_name, materialize, quoted, read_table, same_row, with_row_key
 
-#: Lines that the rolling hash covers.
-ROLLING_LINES = 2
-#: One in so many lines ends a chunk.
-MEAN_LINES = 4
-#: Shorter chunks are never removed: single stock phrases are no passages.
+#: Shorter passages are never removed: single stock phrases are no passages.
 MIN_WORDS = 20
-#: A line of so many words is a chunk of its own.
+#: A line of so many words is a passage by itself.
 LONG_LINE_WORDS = 50
 _SET_BITS = 24
 
@@ -34,40 +30,24 @@ def _words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def line_chunks(docs: DataFrame, id_col: str, text_col: str, with_text: bool = False) -> DataFrame:
-    """Chunks that may be removed: row_id, row_text, ``first`` and ``last`` line (from 1), ``hash``, maybe ``chunk``.
+def line_anchors(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Pairs of neighbouring lines that aren't both empty, and long lines: row_id, row_text, ``first`` line (from 1), ``hash``."""
+    lines = with_row_key(docs, id_col, text_col).select(
+        "row_id", "row_text", F.split(F.col(quoted(text_col)), "\n", -1).alias("lines")).where("lines is not null")
+    lines = lines.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
+    empty = F.xxhash64(F.lit(""))
+    # no function of one line looks into another array: that array would be built anew for each line
+    pairs = F.zip_with("hashes", F.slice("hashes", F.lit(2), F.size("hashes")), lambda a, b: F.when(
+        b.isNotNull() & ((a != empty) | (b != empty)), F.xxhash64(a, b)))
+    singles = F.transform("lines", lambda x: F.when(_words(x) >= LONG_LINE_WORDS, F.xxhash64(x)))
 
-    They have two lines or more, or one long line, and at least ``MIN_WORDS`` words.
-    """
-    text = F.col(quoted(text_col))
-    lines = with_row_key(docs, id_col, text_col).select("row_id", "row_text", F.split(text, "\n", -1).alias("lines"))
-    lines = lines.where("lines is not null").withColumns({
-        "hashes": F.transform("lines", lambda x: F.xxhash64(x)), "words": F.transform("lines", _words)})
-
-    def ends(i: Column) -> Column:  # whether a chunk ends with line i
-        rolled = F.xxhash64(F.slice("hashes", F.greatest(i - (ROLLING_LINES - 1), F.lit(1)), F.lit(ROLLING_LINES)))
-        return ((i == F.size("lines")) | (F.element_at("words", i) >= LONG_LINE_WORDS)
-                | F.coalesce(F.get("words", i) >= LONG_LINE_WORDS, F.lit(False))
-                | (F.pmod(rolled, F.lit(MEAN_LINES)) == 0))
-
-    cut = lines.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("lines")), ends))
-    spans = F.zip_with(F.concat(F.array(F.lit(0)), F.slice("ends", F.lit(1), F.size("ends") - 1)), "ends",
-                       lambda a, b: F.struct((a + 1).alias("first"), b.alias("last")))
-
-    def part(array: str, s: Column) -> Column:
-        return F.slice(array, s["first"], s["last"] - s["first"] + 1)
+    def placed(hashes: Column) -> Column:
+        return F.transform(hashes, lambda h, i: F.struct((i + 1).alias("first"), h.alias("hash")))
 
-    def removable(s: Column) -> Column:
-        words = F.aggregate(part("words", s), F.lit(0), lambda n, w: n + w)
-        return ((s["last"] > s["first"]) | (words >= LONG_LINE_WORDS)) & (words >= MIN_WORDS)
-
-    def chunk(s: Column) -> Column:
-        own = [F.array_join(part("lines", s), "\n").alias("chunk")] if with_text else []
-        return F.struct(s["first"].alias("first"), s["last"].alias("last"), F.xxhash64(part("hashes", s)).alias("hash"), *own)
-
-    # chunks are complete before they become rows, so no row carries the whole text
-    cut = cut.withColumn("spans", F.filter(spans, removable))
-    return cut.select("row_id", "row_text", F.inline(F.transform("spans", chunk)))
+    anchors = F.concat(placed(pairs), placed(singles))
+    # anchors are complete before they become rows, so no row carries the whole text
+    found = lines.withColumn("anchors", F.filter(anchors, lambda a: a["hash"].isNotNull()))
+    return found.select("row_id", "row_text", F.inline("anchors"))
 
 
 def _in_set(spark: SparkSession, hashes: DataFrame, hash_col: Column) -> Column:
@@ -90,22 +70,72 @@ def _in_set(spark: SparkSession, hashes: DataFrame, hash_col: Column) -> Column:
     return may_hold(hash_col)
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Chunks to remove: row_id, row_text, ``first`` and ``last`` line.
-
-    Only chunks whose hash occurs more than once move with their text, to be
-    compared byte by byte.
+def common_passages(text: str, kept: str, shift: int, anchors: list[int]) -> list[tuple[int, int]]:
+    """First and last lines (from 1) of passages of ``text`` that stand in ``kept``, ``shift`` lines further up."""
+    own, other = text.split("\n"), kept.split("\n")
+    stop = min(len(own), len(other) + shift)
+    spans, end = [], 0
+    for at in sorted(anchors):
+        first = last = at - 1
+        if first < end or first >= stop or own[first] != other[first - shift]:
+            continue
+        while first > max(0, shift) and own[first - 1] == other[first - 1 - shift]:
+            first -= 1
+        while last + 1 < stop and own[last + 1] == other[last + 1 - shift]:
+            last += 1
+        end = last + 1
+        while first and first < last and not own[first]:  # keeps what comes before and after apart
+            first += 1
+        words = sum(len(line.split()) for line in own[first:end])
+        if words >= (MIN_WORDS if last > first else LONG_LINE_WORDS):
+            spans.append((first + 1, end))
+    return spans
+
+
+def _passages(*columns: str) -> Column:
+    """``common_passages`` over columns of texts, shifts and anchors."""
+
+    @F.arrow_udf("array<struct<first: int, last: int>>")
+    def found(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+        for batch in batches:
+            spans = [common_passages(*(value.as_py() for value in row)) for row in zip(*batch)]
+            yield pa.array([[{"first": a, "last": b} for a, b in row] for row in spans], kind)
+
+    return found(*columns)
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Passages to remove: row_id, row_text, ``first`` and ``last`` line; they may overlap.
+
+    Only texts that share an anchor move, once for each pair of different texts, to
+    be compared byte by byte.
     """
-    chunks = line_chunks(docs, id_col, text_col)
-    hashes = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    spark = docs.sparkSession
+    anchors = line_anchors(docs, id_col, text_col)
+    hashes = anchors.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     hashes = materialize(hashes, "repeated-hashes")
-    chunks = line_chunks(docs, id_col, text_col, with_text=True)
-    shared = materialize(chunks.where(_in_set(docs.sparkSession, hashes, F.col("hash"))), "repeated-chunks")
+    shared = materialize(anchors.where(_in_set(spark, hashes, F.col("hash"))), "repeated-anchors")
     place = F.struct(F.col("row_id").isNull().alias("no_id"), "row_id", "row_text", "first")
-    kept = (shared.groupBy("hash", "chunk").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("kept"))
-            .where("n > 1").drop("n"))
-    return (shared.withColumn("place", place).join(kept, ["hash", "chunk"])
-            .where(~F.col("place").eqNullSafe(F.col("kept"))).select("row_id", "row_text", "first", "last"))
+    kept = shared.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n")
+    matches = materialize(
+        shared.withColumn("place", place).join(kept, "hash").where(~F.col("place").eqNullSafe(F.col("kept")))
+        .select("row_id", "row_text", F.col("kept")["row_text"].alias("kept_text"),
+                (F.col("first") - F.col("kept")["first"]).alias("shift"), "first"), "repeated-matches")
+
+    match = ["row_text", "kept_text", "shift"]
+    pairs = matches.groupBy(*match).agg(F.collect_set("first").alias("anchors"))
+    needed = matches.select(F.explode(F.array("row_text", "kept_text")).alias("hash")).distinct()
+    texts = docs.select(F.xxhash64(F.col(quoted(text_col))).alias("hash"), F.col(quoted(text_col)).alias("text"))
+    texts = materialize(texts.where("text is not null").where(_in_set(spark, needed, F.col("hash")))
+                        .dropDuplicates(["hash"]), "repeated-texts")
+    own = texts.select(F.col("hash").alias("row_text"), F.col("text").alias("own"))
+    other = texts.select(F.col("hash").alias("kept_text"), F.col("text").alias("other"))
+    spans = (pairs.join(own, "row_text").join(other, "kept_text")
+             .select(*match, _passages("own", "other", "shift", "anchors").alias("spans")).where("size(spans) > 0"))
+    spans = materialize(spans, "repeated-spans")
+    return (matches.select("row_id", *match).distinct().join(spans, match)
+            .select("row_id", "row_text", F.inline("spans")))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -116,7 +146,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines (its text is then empty).  Rows equal in id and text are one document.
     """
     spans = F.array_sort(F.collect_set(F.struct("first", "last")))
-    gone = (repeated_chunks(docs, id_col, text_col).groupBy("row_id", "row_text").agg(spans.alias("spans")))
+    gone = (repeated_passages(docs, id_col, text_col).groupBy("row_id", "row_text").agg(spans.alias("spans")))
     gone = materialize(gone, "repeated-lines")
     names = {c: free_name(docs, c) for c in ("row_id", "row_text", "spans")}
     joined = docs.join(gone.hint("shuffle_hash"), same_row(docs, gone, id_col, text_col), "left")
@@ -126,8 +156,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     lambda x, i: ~F.exists(spans, lambda s: (i + 1).between(s["first"], s["last"])))
     columns = {text_col: F.when(spans.isNull(), text).otherwise(F.array_join(left, "\n"))}
     if count_name:
-        removed = F.aggregate(spans, F.lit(0), lambda n, s: n + s["last"] - s["first"] + 1)
-        columns[count_name] = F.coalesce(removed, F.lit(0)).cast("long")
+        removed = F.size(F.split(text, "\n", -1)) - F.size(left)
+        columns[count_name] = F.when(spans.isNull(), 0).otherwise(removed).cast("long")
     return joined.withColumns(columns).drop(names["spans"])
 
 

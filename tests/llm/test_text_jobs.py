@@ -187,6 +187,26 @@ def test_repeated_passages_stay_once(spark):
         assert out[i].gone >= (1 if i % 2 == 0 else 10)
 
 
+def test_short_passages_go_whole(spark):
+    """Passages of 2 to 10 lines of 10 words, each in three documents; the shortest has too few words."""
+    rng = random.Random(12)
+    passages = ["\n".join(sentence(rng, words) for _ in range(lines)) for lines, words in [(2, 9)] + [(n, 10) for n in range(2, 11)]]
+    parts = [(sentence(rng, 8), p, sentence(rng, 7)) for _ in range(3) for p in passages]
+    data = spark.createDataFrame([(i, "\n".join(p)) for i, p in enumerate(parts)], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(data).collect()}
+    for i, (head, passage, tail) in enumerate(parts):
+        stays = i < len(passages) or i % len(passages) == 0
+        assert out[i] == "\n".join([head, passage, tail] if stays else [head, tail])
+
+
+def test_match_reaches_over_a_stock_pair():
+    """The middle of the passage also stands elsewhere, so only its ends have anchors here."""
+    lines = [f"line {k} of the passage" for k in range(8)]
+    text, kept = "\n".join(["own", *lines, "end"]), "\n".join(["x", "y", *lines])
+    assert line_dedup.common_passages(text, kept, -1, [2, 7]) == [(2, 9)]
+    assert line_dedup.common_passages("a b\n" * 20 + "c", "a b\n" * 20 + "c", 1, [2]) == [(2, 20)]
+
+
 def test_mix_meets_its_targets(docs, rows):
     sizes = defaultdict(int)
     for r in rows:
