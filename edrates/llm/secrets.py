@@ -2,8 +2,8 @@
 
 A worklist starts with the text itself.  Every layer is scanned, then searched for
 percent escapes, character escapes, base64 and compressed data; what they hold goes
-on the list as a new layer, unless it has been seen.  A finding in a layer is
-reported at the place in the original text that it was decoded from.
+on the list as a new layer, unless the same place has given the same text before.  A
+finding in a layer is reported at the place in the original text that it was decoded from.
 """
 
 from __future__ import annotations
@@ -134,15 +134,15 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     """Findings in the plain text, and those of all layers, each in order."""
     text = text or ""
     base = sorted(scan(text))
-    found, seen = set(base), {hash(text)}
+    found, seen = set(base), {(hash(text), (0, len(text)))}
     work = [(text, lambda a, b: (a, b))]
     while work:
         layer, outer = work.pop()
         for plain, place in _layers(layer):
-            if hash(plain) in seen:
-                continue
-            seen.add(hash(plain))
             where = lambda a, b, place=place, outer=outer: outer(*place(a, b))
+            if not plain or (known := (hash(plain), where(0, len(plain)))) in seen:
+                continue
+            seen.add(known)
             for start, kind, end in scan(plain):
                 start, end = where(start, end)
                 found.add((start, kind, end))

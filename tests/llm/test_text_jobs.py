@@ -281,6 +281,14 @@ def test_secrets_under_layers():
     assert secrets.find_secrets(None) == ([], [])
 
 
+def test_repeated_encoded_secret_is_found_at_each_place():
+    """The credential is made up."""
+    plain = 'password="abcdefghij1234567"'
+    for text in (base64.b64encode(plain.encode()).decode(), plain.replace("=", "%3D")):
+        found = secrets.find_secrets(f"{text}\n{text}\n{text}")[1]
+        assert [start // (len(text) + 1) for start, _, _ in found] == [0, 1, 2]
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(1, "http://b.a/x", "a\r\n"), (2, None, "b\r\n\r\n"), (3, "u\nv", "\r\n\r\nWARC/1.1\r\n\r\n"),
              (None, "http://b", "b\r\n\r\n"), (5, "q://é", None), (6, "q://é", ""), (7, "q://é", "ü" * 70_000)]
