@@ -37,7 +37,17 @@ _ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb
                          "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related "
                          "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+
+
+def _is_hidden(attributes: str) -> bool:
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if (name == "hidden" or name == "aria-hidden" and value.strip().lower() == "true"
+                or name == "style" and _HIDDEN_STYLE.search(value)):
+            return True
+    return False
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
@@ -47,7 +57,7 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
         return False
     labels = " ".join("".join(found) for found in _LABELS.findall(attributes))
     return not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", labels).lower())) \
-        or bool(_HIDDEN.search(re.sub(r"\b(?:class|id)\s*=\s*(?:\"[^\"]*\"|'[^']*')", "", attributes)))
+        or _is_hidden(attributes)
 
 
 def text_lines(html: str) -> list[tuple[str, bool]]:

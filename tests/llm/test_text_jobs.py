@@ -255,6 +255,14 @@ def test_main_text():
     assert main_text.main_text(unclosed) == "One.\nTwo."
 
 
+def test_only_hidden_elements_are_skipped():
+    page = "<article><div {}>Text of the page.</div></article>"
+    for shown in ("style='overflow:hidden'", 'data-x="hidden"', "aria-hidden=false", 'title="display:none"'):
+        assert main_text.main_text(page.format(shown)) == "Text of the page."
+    for gone in ("hidden", 'hidden=""', "aria-hidden='true'", 'style="color:red; display: none"', "style=visibility:hidden"):
+        assert main_text.main_text(page.format(gone)) == ""
+
+
 def test_held_out_languages(spark):
     """Four invented languages, told apart by documents that did not train."""
     rng = random.Random(3)
