@@ -1,24 +1,28 @@
-"""Quality rules for documents: text statistics and limits of n-gram perplexity per language.
+"""Quality rules for documents: text statistics and limits of word perplexity per language.
 
-Two language models judge a text.  The one over words tells senseless word order:
-hashed words and word pairs are counted over all texts, in tables that grow with
-the corpus and never leave Spark, and documents get their counts by joins.
+The language model is a modified Kneser-Ney bigram model over hashed words, counted
+over all texts.  It grows with the corpus and lives in sorted arrays of hashes, dealt
+over tasks by hash (see ``block_counts``): each block of texts asks for the counts of the
+word pairs and words that it holds, and scores its texts with them.  A text is
+judged by all others: its own occurrences are taken out of every count.
 
-The one over symbols tells odd spelling, also of words that occur nowhere else:
-bytes fold into 32 classes (the letters regardless of case, space, digits,
-punctuation, other signs), so four symbols have one of 2**20 codes.  A language's
-model is its sorted codes with their counts, which can go to every task.
+Two measures come of it.  ``log_perplexity`` judges each word after the word before it,
+``word_choice`` by itself, by the number of different words that it follows.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from edrates.llm.block_counts import answered, in_key_order, pack, part_count, unpack, with_answers
 from edrates.llm.tables import free_name, materialize, quoted, read_table
 from edrates.llm.text_arrays import (SPACE_BYTES, TextSlice, find_words, mix, repeated, span_hashes,
                                      sums_by_text, text_of, text_slices, window_hashes)
@@ -27,126 +31,15 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Quartile distances between a language's middle half and the limits of its band.
 BAND_WIDTH = 4.0
-#: Least distance of a limit from the middle half, in nats per symbol.
-BAND_LEAST = 0.05
-#: Occurrences that a word's unseen followers count for together, and how many followers share them.
-UNSEEN_WEIGHT = 1.0
-UNSEEN_WORDS = 1 << 20
-ORDER = 4
-_BITS = 5
-_CODES = 1 << (ORDER * _BITS)
-#: Languages whose count tables a task holds at once before it passes on partial counts.
-_TABLES_AT_ONCE = 8
-
-
-def _symbol_classes() -> np.ndarray:
-    """Class of each byte: 0 space, 1-26 letters, 27 digits, 28 punctuation, 29 and 30 other signs, 31 first byte beyond ASCII."""
-    out = np.full(256, 29)
-    out[np.flatnonzero(SPACE_BYTES)] = 0
-    for k in range(26):
-        out[[0x41 + k, 0x61 + k]] = 1 + k
-    out[0x30:0x3A] = 27
-    out[[ord(c) for c in ".,;:'\"-?()"]] = 28
-    out[[ord(c) for c in "!"]] = 30
-    out[0x80:0xC0] = 1 + np.arange(64) % 26  # what tells accented letters apart
-    out[0xC0:] = 31
-    return out.astype(np.int32)
-
-
-_CLASSES = _symbol_classes()
+#: Least distance of a limit from the middle half, in nats per word.
+BAND_LEAST = 0.25
+#: Bytes of text whose word pairs are counted together before they leave a task.
+BLOCK_BYTES = 1 << 23
+#: Hashes keep 48 bits: at 10**11 different pairs, one in 3,000 shares its counts with another.
+_SHORT = np.uint64(16)
 _SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 
 
-def _codes(piece: TextSlice) -> np.ndarray:
-    """Code of the four symbols from each byte on; the last three of a text run over its end."""
-    symbols = np.append(_CLASSES[piece.data], np.zeros(ORDER - 1, np.int32))
-    code = np.zeros(len(piece.data), np.int32)
-    for k in range(ORDER):
-        code = code << _BITS | symbols[k:k + len(code)]
-    return code
-
-
-def _rows_by_language(langs: np.ndarray, piece: TextSlice) -> Iterator[tuple[str | None, np.ndarray]]:
-    own = langs[piece.first:piece.first + piece.size]
-    for lang in dict.fromkeys(own.tolist()):
-        yield lang, np.flatnonzero(own == lang)
-
-
-def count_codes(docs: DataFrame) -> DataFrame:
-    """Occurrences of each code per language over all texts: lang, code, n."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables: dict[str | None, np.ndarray] = {}
-
-        def passed_on(lang: str | None) -> pa.RecordBatch:
-            table = tables.pop(lang)
-            code = np.flatnonzero(table)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(code), pa.string()), pa.array(code.astype(np.int32)),
-                 pa.array(table[code])], names=["lang", "code", "n"])
-
-        for batch in batches:
-            langs = np.array(batch.column(0).to_pylist(), object)
-            for piece in text_slices(batch.column(1)):
-                code, lengths = _codes(piece), np.diff(piece.bounds)
-                whole = np.ones(len(code) + 1, bool)
-                for k in range(1, ORDER):
-                    whole[np.maximum(piece.bounds[1:] - k, -1)] = False
-                for lang, rows in _rows_by_language(langs, piece):
-                    own = np.zeros(piece.size, bool)
-                    own[rows] = True
-                    found = np.bincount(code[np.repeat(own, lengths) & whole[:-1]], minlength=_CODES)
-                    if lang in tables:
-                        tables[lang] += found
-                    else:
-                        if len(tables) >= _TABLES_AT_ONCE:
-                            yield passed_on(next(iter(tables)))
-                        tables[lang] = found
-        for lang in list(tables):
-            yield passed_on(lang)
-
-    counted = docs.select("lang", "text").mapInArrow(count, "lang string, code int, n long")
-    return counted.groupBy("lang", "code").agg(F.sum("n").alias("n"))
-
-
-def log_probabilities(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney log probability of the last symbol of every code, seen or not."""
-    table = np.zeros(_CODES)
-    table[codes] = counts
-    orders = [table.reshape([1 << _BITS] * ORDER)]
-    while orders[0].ndim > 1:  # shorter windows count the different symbols seen before them
-        orders.insert(0, (orders[0] > 0).sum(axis=0).astype(float))
-    p = np.full(1 << _BITS, 1 / (1 << _BITS))
-    for seen in orders:
-        once, twice, thrice, four = (float((seen == k).sum()) for k in (1, 2, 3, 4))
-        share = once / (once + 2 * twice) if once else 0.5
-        off = [k - (k + 1) * share * more / less if less and more else k / 2
-               for k, less, more in ((1, once, twice), (2, twice, thrice), (3, thrice, four))]
-        discount = np.choose(np.minimum(seen, 3).astype(int), [0, *(min(max(d, 0.1), k) for k, d in enumerate(off, 1))])
-        total = seen.sum(axis=-1, keepdims=True)
-        spare = discount.sum(axis=-1, keepdims=True)
-        p = np.where(total > 0, (seen - discount + spare * p) / np.maximum(total, 1), p)
-    return np.log(np.maximum(p, 1e-12)).astype(np.float32).ravel()
-
-
-def fit_models(docs: DataFrame) -> dict[str | None, tuple[np.ndarray, np.ndarray]]:
-    """Sorted codes and their counts by language (null is a language of its own)."""
-    found = count_codes(docs).toArrow()
-    lang, code, n = (found.column(k) for k in range(3))
-    code, n = code.to_numpy(), n.to_numpy()
-    index = lang.combine_chunks().dictionary_encode() if len(found) else pa.array([], pa.string()).dictionary_encode()
-    index = index.combine_chunks() if isinstance(index, pa.ChunkedArray) else index
-    names = index.dictionary.to_pylist()
-    own = index.indices.fill_null(len(names)).to_numpy(zero_copy_only=False)
-    models = {}
-    for k, name in enumerate([*names, None]):
-        rows = np.flatnonzero(own == k)
-        if len(rows):
-            rows = rows[np.argsort(code[rows])]
-            models[name] = code[rows], n[rows]
-    return models
-
-
 def _statistics(piece: TextSlice) -> dict[str, np.ndarray]:
     words = find_words(piece, ~SPACE_BYTES)
     hashes = span_hashes(piece.data, words.starts, words.ends)
@@ -180,143 +73,233 @@ def _statistics(piece: TextSlice) -> dict[str, np.ndarray]:
     }
 
 
-def _surprise(piece: TextSlice, langs: np.ndarray, table_of) -> np.ndarray:
-    """Mean negative log probability per symbol, NaN for texts too short to have one."""
-    code = _codes(piece)
-    out = np.full(piece.size, np.nan)
-    lengths = np.diff(piece.bounds)
-    for lang, rows in _rows_by_language(langs, piece):
-        own = np.zeros(piece.size, bool)
-        own[rows] = True
-        total = np.zeros(int(lengths[rows].sum()) + 1)
-        np.cumsum(table_of(lang)[code[np.repeat(own, lengths)]], out=total[1:])
-        ends = np.cumsum(lengths[rows])
-        long = lengths[rows] >= ORDER
-        starts, ends = (ends - lengths[rows])[long], ends[long] - (ORDER - 1)
-        out[rows[long]] = (total[starts] - total[ends]) / (ends - starts)
-    return out
+@dataclass(frozen=True)
+class Discounts:
+    """What the model takes from counts of one, two and three or more, and from the least counts of words by themselves."""
 
+    pairs: tuple[float, float, float]
+    words: float
+    n_pairs: int
+    n_words: int
 
-def word_grams(docs: DataFrame) -> DataFrame:
-    """Word pairs and their first words in each text of ``docs`` (key, lang, text): gram, key, n.
+    @staticmethod
+    def of(pairs: dict[int, int], words: dict[int, int]) -> "Discounts":
+        """From the number of pairs (words) with each count from 1 to 4; key 0 has all."""
+        n = [pairs.get(k, 0) for k in range(5)]
+        share = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
+        off = [min(max(k - (k + 1) * share * n[k + 1] / n[k], 0.1), k) if n[k] and n[k + 1] else k / 2 for k in (1, 2, 3)]
+        once, twice = words.get(1, 0), words.get(2, 0)
+        return Discounts(tuple(off), once / (once + 2 * twice) if once else 0.5, n[0], words.get(0, 0))
 
-    ``gram`` is a hash of language and words; its lowest bit is set for pairs.
-    """
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Texts of ``docs`` (key, lang, text) as places in a block's list of words: block, n_pairs, n_words, keys, words, places."""
+
+    def block(keys: list[np.ndarray], hashes: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
+        words, places = np.unique(np.concatenate(hashes), return_inverse=True)
+        lengths = np.concatenate(sizes)
+        columns = [[int.from_bytes(os.urandom(7))], [max(len(places) - len(lengths), 0)], [len(words)],
+                   [pack([np.concatenate(keys), lengths])], [pack([words.view(np.int64)])], [pack([places])]]
+        types = [pa.int64()] * 3 + [pa.binary()] * 3
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                          names=["block", "n_pairs", "n_words", "texts", "words", "places"])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, hashes, sizes, held = [], [], [], 0
         for batch in batches:
-            keys = batch.column(0).to_numpy()
-            langs = batch.column(1).cast(pa.large_string()).fill_null("\0")
-            own = next(text_slices(langs, langs.nbytes + 1), None)
-            if own is None:
+            own = batch.column(0).to_numpy()
+            langs = next(text_slices(batch.column(1).cast(pa.large_string()).fill_null("\0"), 1 << 60), None)
+            if langs is None:
                 continue
-            salts = span_hashes(own.data, own.bounds[:-1], own.bounds[1:])
+            salts = span_hashes(langs.data, langs.bounds[:-1], langs.bounds[1:])
             for piece in text_slices(batch.column(2)):
                 words = find_words(piece, ~SPACE_BYTES)
-                hashes = span_hashes(piece.data, words.starts, words.ends, fold_case=True)
-                at, pairs = window_hashes(hashes, words.offsets, 2)
-                text = piece.first + np.tile(text_of(words.offsets)[at], 2)
-                gram = mix(np.concatenate([hashes[at], pairs]) + salts[text]) & ~np.uint64(1)
-                gram[len(at):] |= np.uint64(1)
-                _, first, n = np.unique(mix(gram + mix(text.astype(np.uint64))) & ~np.uint64(1) | gram & np.uint64(1),
-                                        return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram[first].view(np.int64)), pa.array(keys[text[first]]), pa.array(n.astype(np.int32))],
-                    names=["gram", "key", "n"])
+                of_text = salts[piece.first + text_of(words.offsets)]
+                hashes.append(mix(span_hashes(piece.data, words.starts, words.ends, fold_case=True) + of_text) >> _SHORT)
+                keys.append(own[piece.first:piece.first + piece.size])
+                sizes.append(np.diff(words.offsets))
+                held += len(piece.data)
+                if held >= BLOCK_BYTES:
+                    yield block(keys, hashes, sizes)
+                    keys, hashes, sizes, held = [], [], [], 0
+        if keys:
+            yield block(keys, hashes, sizes)
+
+    return materialize(docs.select("key", "lang", "text").mapInArrow(
+        blocks, "block long, n_pairs long, n_words long, texts binary, words binary, places binary"), "word-blocks")
+
+
+class _Pairs:
+    """Word pairs of a block: which words they are, where they stand, and each distinct one's hash in ascending order."""
+
+    def __init__(self, texts: bytes, words: bytes, places: bytes):
+        self.keys, self.lengths = unpack(texts, 2)
+        self.words = unpack(words, 1)[0].view(np.uint64)
+        at = unpack(places, 1)[0]
+        ends = np.cumsum(self.lengths)
+        inner = np.ones(len(at), bool)
+        inner[ends[self.lengths > 0] - 1] = False
+        first = np.flatnonzero(inner)
+        self.text = np.repeat(np.arange(len(self.lengths)), self.lengths)[first]
+        pairs, pair = np.unique(at[first] * (len(self.words) + 1) + at[first + 1], return_inverse=True)
+        left, right = pairs // (len(self.words) + 1), pairs % (len(self.words) + 1)
+        hashes = mix(self.words[left] * np.uint64(0x9E3779B97F4A7C15) + self.words[right]) >> _SHORT
+        self.hashes, of_hash = np.unique(hashes, return_inverse=True)  # pairs that share a hash are one pair
+        self.pair = of_hash[pair]
+        self.left, self.right = np.zeros((2, len(self.hashes)), np.int64)
+        self.left[of_hash], self.right[of_hash] = left, right
+        self.times = np.bincount(self.pair, minlength=len(self.hashes))
+
+
+def _word_sums(block: _Pairs, counts: np.ndarray, new: np.ndarray) -> list[np.ndarray]:
+    """Per word of a block: its followers' occurrences, its new followers seen once, twice and more, its new predecessors."""
+    size = len(block.words)
+    followers = [np.bincount(block.left[(new > 0) & seen], minlength=size) for seen in (counts == 1, counts == 2, counts > 2)]
+    return [np.bincount(block.left, block.times, size).astype(np.int64), *followers,
+            np.bincount(block.right[new > 0], minlength=size)]
+
+
+def _surprises(block: _Pairs, counts: np.ndarray, words: list[np.ndarray], model: Discounts) -> np.ndarray:
+    """Mean negative log probabilities of each text's words after the word before and by themselves; NaN without pairs."""
+    held, of_held, own = np.unique(block.text * max(len(counts), 1) + block.pair, return_inverse=True, return_counts=True)
+    text, pair = held // max(len(counts), 1), held % max(len(counts), 1)
+    left, right = block.left[pair], block.right[pair]
+    before, after = counts[pair], counts[pair] - own  # in all texts, in all but this one
+
+    def in_text(word: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """Sum of ``value`` over the text's pairs with the same word."""
+        _, group = np.unique(text * (len(block.words) + 1) + word, return_inverse=True)
+        return np.bincount(group, value, len(held))[group]
+
+    off = np.array([0.0, *model.pairs])
+    total, once, twice, more, preceded = (w[k] for w, k in zip(words, (left, left, left, left, right)))
+    spare = once * off[1] + twice * off[2] + more * off[3]
+    spare = spare + in_text(left, off[np.minimum(after, 3)] - off[np.minimum(before, 3)])
+    total = total - in_text(left, own)
+    gone = after == 0
+    preceded = preceded - in_text(right, gone)
+    kinds = np.maximum(model.n_pairs - np.bincount(text, gone, len(block.lengths))[text], 1)
+    alone = (np.maximum(preceded - model.words, 0) + model.words * model.n_words / (model.n_words + 1)) / kinds
+    seen = (np.maximum(after - off[np.minimum(after, 3)], 0) + spare * alone) / np.maximum(total, 1)
+    logs = -np.log(np.stack([np.where(total > 0, seen, alone), alone]))
+    n = np.bincount(text, own, len(block.lengths))
+    with np.errstate(invalid="ignore"):
+        return np.stack([np.bincount(text, own * p, len(block.lengths)) / n for p in logs])
+
+
+def _counted(answers: DataFrame) -> dict[int, int]:
+    """Number of keys with each small count, summed over the parts (five rows)."""
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in unpack(data.as_py(), 2)], names=["k", "n"])
 
-    return docs.select("key", "lang", "text").mapInArrow(grams, "gram long, key long, n int")
+    rows = answers.where("block is null").select("answer").mapInArrow(opened, "k long, n long")
+    return {r["k"]: r["n"] for r in rows.groupBy("k").agg(F.sum("n").alias("n")).collect()}
 
 
-def word_surprise(docs: DataFrame) -> DataFrame:
-    """Mean negative log probability of each text's words after the word before: key, surprise.
+def _small_counts(values: np.ndarray) -> list[np.ndarray]:
+    found = np.bincount(np.minimum(values, 5), minlength=6)
+    return [np.arange(5), np.concatenate([[found[1:].sum()], found[1:5]])]
 
-    A text is judged by all others: its own occurrences don't count.
-    """
-    grams = word_grams(docs)
-    counts = materialize(grams.groupBy("gram").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("texts"))
-                         .where("texts > 1").drop("texts"), "word-grams")
-    others = F.coalesce(F.col("total") - F.col("n"), F.lit(0))
-    pair = F.col("gram").bitwiseAND(1) == 1
-    term = F.when(pair, -F.log(others + UNSEEN_WEIGHT / UNSEEN_WORDS)).otherwise(F.log(others + UNSEEN_WEIGHT))
-    return (grams.join(counts.hint("shuffle_merge"), "gram", "left").groupBy("key")
-            .agg((F.sum(F.col("n") * term) / F.sum(F.when(pair, F.col("n")))).alias("surprise")))
 
+def word_perplexity(docs: DataFrame) -> DataFrame:
+    """How each text of ``docs`` (key, lang, text) reads to a model of all others: key, log_perplexity, word_choice.
 
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-
+    Both are in nats per word, and null for texts of fewer than two words.
+    """
+    blocks = _blocks(docs)
+    n_pairs, n_words = blocks.agg(F.sum("n_pairs"), F.sum("n_words")).first()
+    n_pairs, n_words = n_pairs or 0, n_words or 0
+    content = F.struct("texts", "words", "places")
+
+    def pairs_of(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
+        block = _Pairs(**row)
+        return block.hashes, [block.times]
+
+    pair_answers = answered(blocks.select("block", content), pairs_of, n_pairs, lambda t: _small_counts(t[1]))
+    known = with_answers(blocks, pair_answers).withColumnRenamed("answers", "pair_answers")
+    pair_parts, word_parts = part_count(n_pairs), part_count(n_words)
+
+    def words_of(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
+        found = row.pop("pair_answers")
+        block = _Pairs(**row)
+        return block.words, _word_sums(block, *in_key_order(block.hashes, found, pair_parts, 2))
+
+    word_answers = answered(known.select("block", F.struct("texts", "words", "places", "pair_answers")), words_of, n_words,
+                            lambda t: _small_counts(t[5]))
+    pairs, words = _counted(pair_answers), _counted(word_answers)
+    model = Discounts.of(pairs, words)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.column(0):
+                row = row.as_py()
+                of_pairs, of_words = row.pop("pair_answers"), row.pop("answers")
+                block = _Pairs(**row)
+                counts, _ = in_key_order(block.hashes, of_pairs, pair_parts, 2)
+                *sums, _ = in_key_order(block.words, of_words, word_parts, 6)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block.keys), *[pa.array(c, from_pandas=True) for c in _surprises(block, counts, sums, model)]],
+                    names=["key", "log_perplexity", "word_choice"])
 
-def measure(docs: DataFrame, name: str = "measures") -> DataFrame:
-    """``docs`` with a struct of text statistics and ``log_perplexity`` under the document's language."""
-    models = docs.sparkSession.sparkContext.broadcast(fit_models(docs))
-    kind = f"struct<{', '.join(f'{m}: long' for m in _MEASURES)}, log_perplexity: double>"
+    return (with_answers(known, word_answers).select(F.struct("texts", "words", "places", "pair_answers", "answers"))
+            .mapInArrow(scored, "key long, log_perplexity double, word_choice double"))
 
-    @F.arrow_udf(kind)
-    def measured(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        tables: dict[str | None, np.ndarray] = {}
 
-        def table_of(lang: str | None) -> np.ndarray:
-            if lang not in tables:
-                if len(tables) >= _TABLES_AT_ONCE:
-                    tables.pop(next(iter(tables)))
-                tables[lang] = log_probabilities(*models.value.get(lang, (np.zeros(0, int), np.zeros(0))))
-            return tables[lang]
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-        for text, lang in batches:
-            langs = np.array(lang.to_pylist(), object)
-            parts = [[*_statistics(piece).values(), _surprise(piece, langs, table_of)]
-                     for piece in text_slices(text)]
-            columns = [np.concatenate(c) for c in zip(*parts)] or [np.zeros(0, np.int64)] * 5 + [np.zeros(0)]
-            arrays = [pa.array(c.astype(np.int64)) for c in columns[:-1]]
-            arrays.append(pa.array(columns[-1], from_pandas=True))
-            yield pa.StructArray.from_arrays(arrays, names=[*_MEASURES, "log_perplexity"])
 
-    return docs.withColumn(name, measured(F.col("text"), F.col("lang")))
+@F.arrow_udf(StructType([StructField(m, LongType()) for m in _MEASURES]))
+def _measured(text: pa.Array) -> pa.Array:
+    parts = [list(_statistics(piece).values()) for piece in text_slices(text)]
+    columns = [np.concatenate(c) for c in zip(*parts)] or [np.zeros(0)] * len(_MEASURES)
+    return pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=list(_MEASURES))
 
 
 def judge(docs: DataFrame, name: str = "quality", carry: list[str] | None = None,
           band_width: float = BAND_WIDTH, band_least: float = BAND_LEAST) -> DataFrame:
-    """``docs`` (with ``text`` and ``lang``) and a struct with statistics and verdict of each row.
+    """Rows of ``docs`` (with ``text`` and ``lang``) and a struct with statistics and verdict of each.
 
-    ``carry`` names the columns that the result keeps, all by default.
+    ``carry`` names the columns that the result keeps, all by default; the struct takes
+    the place of a column of its name.
 
     ``base_failed``: fewer than 50 words, or over half of the words in repeated
-    three-word windows.  ``kept``: not failed, and the perplexity lies in the band
-    of the document's language.  The band reaches from the middle half of the
-    language's documents ``band_width`` quartile distances down and up.  The word
-    order may surprise more than the upper quartile by ``band_width`` distances
-    from the median to it; text that others repeat surprises little, so there is
-    no lower limit.  A null or empty text has no words and fails; a null language
-    is a language of its own.
+    three-word windows.  ``kept``: not failed, and both measures of perplexity lie in the
+    band of the document's language, which reaches ``band_width`` quartile distances
+    beyond the middle half of the language's documents.  Only ``word_choice`` has a lower
+    limit: a text of which there are copies is easily foreseen, but not worse for it.
+    A null or empty text has no words and fails; a null language is a language of its own.
     """
-    band, lang, key = (free_name(docs, n) for n in ("_band", "_lang", "_key"))
-    carried = [F.col(quoted(c)) for c in (docs.columns if carry is None else carry)]
+    carried = [c for c in (docs.columns if carry is None else carry) if c.lower() != name.lower()]
+    values = F.struct(*[F.col(quoted(c)).alias(f"c{k}") for k, c in enumerate(carried)]) if carried else F.lit(None)
     plain = [F.col(quoted(f.name)) for f in docs.schema if f.dataType.typeName() not in ("map", "variant")]
-    row_key = F.xxhash64(*plain)  # rows that share it are equal, and so is their word order
-    order = materialize(word_surprise(docs.select(row_key.alias("key"), "lang", "text")), "word-order")
-    order = order.select(F.col("key").alias(f"{key}_order"), "surprise")
-    scored = measure(docs.withColumn(key, row_key), name).select(*carried, F.col("lang").alias(lang), key, name)
-    m, band_lang = F.col(quoted(name)), f"{lang}_band"
-    scored = scored.join(order, F.col(key) == F.col(f"{key}_order"), "left")
-    scored = materialize(scored.withColumn(name, m.withField("word_surprise", order["surprise"]))
-                         .select(*carried, lang, name), "quality")
-    scored = scored.withColumn(name, m.withField(
-        "base_failed", (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])))
-    q, w = F.col("q"), F.col("w")
-    spread = F.greatest((q[1] - q[0]) * band_width, F.lit(band_least))
-    bands = materialize(
-        scored.where(~m["base_failed"]).groupBy(F.col(lang).alias(band_lang))
-        .agg(F.percentile_approx(m["log_perplexity"], [0.25, 0.75], 1000).alias("q"),
-             F.percentile_approx(m["word_surprise"], [0.5, 0.75], 1000).alias("w"))
-        .select(band_lang, F.struct(
-            (q[0] - spread).alias("low"), (q[1] + spread).alias("high"),
-            (w[1] + F.greatest((w[1] - w[0]) * band_width, F.lit(band_least))).alias("order_high")).alias(band)),
-        "quality-bands")
-    b = F.col(band)
-    inside = m["log_perplexity"].between(b["low"], b["high"]) & (m["word_surprise"] <= b["order_high"])
-    return (scored.join(bands, F.col(lang).eqNullSafe(F.col(band_lang)), "left")
-            .withColumn(name, m.withField("low", b["low"]).withField("high", b["high"])
-                        .withField("kept", ~m["base_failed"] & F.coalesce(inside, F.lit(False))))
-            .drop(band, lang, band_lang))
+    rows = docs.select(F.xxhash64(*plain).alias("key"), "lang", "text", values.alias("carried"))
+    reads = materialize(word_perplexity(rows).groupBy("key").agg(  # rows that share a key are equal, and so are their values
+        F.first("log_perplexity").alias("log_perplexity"), F.first("word_choice").alias("word_choice")), "perplexity")
+    scored = rows.select("key", "lang", "carried", _measured("text").alias("m")).join(reads, "key", "left")
+    m = F.col("m")
+    failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+    scored = materialize(scored.select("lang", "carried", m.withField("base_failed", failed).withField(
+        "log_perplexity", F.col("log_perplexity")).withField("word_choice", F.col("word_choice")).alias("m")), "quality")
+
+    def limits(q: str) -> tuple:
+        low, high = F.col(q)[0], F.col(q)[1]
+        reach = F.greatest((high - low) * band_width, F.lit(band_least))
+        return low - reach, high + reach
+
+    bands = scored.where(~m["base_failed"]).groupBy(F.col("lang").alias("band_lang")).agg(
+        *[F.percentile_approx(m[c], [0.25, 0.75], 1000).alias(c) for c in ("log_perplexity", "word_choice")])
+    bands = materialize(bands.select("band_lang", limits("log_perplexity")[1].alias("highest"),
+                                     limits("word_choice")[0].alias("choice_low"), limits("word_choice")[1].alias("choice_high")),
+                        "quality-bands")
+    inside = (m["log_perplexity"] <= F.col("highest")) & m["word_choice"].between(F.col("choice_low"), F.col("choice_high"))
+    verdict = m.withField("kept", ~m["base_failed"] & F.coalesce(inside, F.lit(False)))
+    for limit in ("highest", "choice_low", "choice_high"):
+        verdict = verdict.withField(limit, F.col(limit))
+    return (scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
+            .select(*[F.col("carried")[f"c{k}"].alias(c) for k, c in enumerate(carried)], verdict.alias(name)))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
@@ -330,5 +313,6 @@ def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
     judged = judge(read_table(spark, root, "documents"), "quality", carry=["doc_id", "lang"])
     q = F.col("quality")
     return judged.select("doc_id", *[q[m].alias(m) for m in _MEASURES], q["base_failed"].alias("base_failed"),
-                         q["kept"].alias("kept"), "lang", F.exp(q["log_perplexity"]).alias("perplexity"),
-                         F.exp(q["low"]).alias("lowest"), F.exp(q["high"]).alias("highest"))
+                         q["kept"].alias("kept"), "lang", *[F.exp(q[c]).alias(n) for c, n in (
+                             ("log_perplexity", "perplexity"), ("highest", "highest"), ("word_choice", "word_perplexity"),
+                             ("choice_low", "word_lowest"), ("choice_high", "word_highest"))])

@@ -87,24 +87,40 @@ def test_shuffled_words_are_no_text(spark):
     assert len(kept) > 40 and not kept.pop(80) and all(kept.values())
 
 
-def test_word_order_is_judged_by_other_texts(spark):
-    texts = ["a b a b c", "A b d", "a b", None, "e"]
-    docs = spark.createDataFrame([(i, "x", t) for i, t in enumerate(texts)], "key long, lang string, text string")
-    pairs = [list(zip(t.lower().split(), t.lower().split()[1:])) if t else [] for t in texts]
-    expected = {}
-    for i, own in enumerate(pairs):
-        rest = [p for k, other in enumerate(pairs) if k != i for p in other]
-        if own:
-            expected[i] = sum(math.log(sum(p[0] == x for p in rest) + 1) - math.log(rest.count((x, y)) + 2**-20)
-                              for x, y in own) / len(own)
-    assert {r.key: r.surprise for r in quality.word_surprise(docs).collect()} == pytest.approx(expected)
-
-
-def test_model_is_a_distribution():
-    rng = np.random.default_rng(1)
-    codes = np.unique(rng.integers(0, 1 << 20, 5000))
-    p = np.exp(quality.log_probabilities(codes, rng.integers(1, 9, len(codes))).astype(float)).reshape(-1, 32)
-    assert np.allclose(p.sum(axis=1), 1, atol=1e-5)
+def kneser_ney(texts: list[list[str]], own: int) -> tuple[float, float] | None:
+    """Mean surprise of a text's words after the word before and by themselves, from all other texts' pairs."""
+    pairs = [list(zip(t, t[1:])) for t in texts]
+    whole = Counter(p for other in pairs for p in other)
+    rest = Counter(p for k, other in enumerate(pairs) if k != own for p in other)
+    n = [len(whole), *[sum(c == k for c in whole.values()) for k in (1, 2, 3, 4)]]
+    share = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
+    off = [0, *[min(max(k - (k + 1) * share * n[k + 1] / n[k], 0.1), k) if n[k] and n[k + 1] else k / 2 for k in (1, 2, 3)]]
+    into = Counter(right for _, right in whole)
+    once, twice = (sum(c == k for c in into.values()) for k in (1, 2))
+    off_word = once / (once + 2 * twice) if once else 0.5
+    logs = []
+    for left, right in pairs[own]:
+        before = sum(r == right for _, r in rest)
+        alone = (max(before - off_word, 0) + off_word * len(into) / (len(into) + 1)) / max(len(rest), 1)
+        followers = {r: c for (l, r), c in rest.items() if l == left}
+        seen = followers.get(right, 0)
+        spare = sum(off[min(c, 3)] for c in followers.values())
+        p = (max(seen - off[min(seen, 3)], 0) + spare * alone) / sum(followers.values()) if followers else alone
+        logs.append((-math.log(p), -math.log(alone)))
+    return tuple(np.mean(logs, axis=0)) if logs else None
+
+
+def test_perplexity_is_that_of_a_model_of_the_other_texts(spark):
+    rng = random.Random(4)
+    texts = ["a b a b c", "A b d", "a b", None, "e", "", "a b", *[" ".join(rng.choices("abcdefgh", k=30)) for _ in range(12)]]
+    docs = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "key long, lang string, text string")
+    words = [(t or "").lower().split() for t in texts]
+    for table in (docs.coalesce(1), docs.repartition(5)):  # one block, and several
+        found = {r.key: (r.log_perplexity, r.word_choice) for r in quality.word_perplexity(table).collect()}
+        assert len(found) == len(texts)
+        for i in range(len(texts)):
+            expected = kneser_ney(words, i)
+            assert found[i] == (pytest.approx(expected) if expected else (None, None))
 
 
 def test_simhash_groups(docs, rows):
