@@ -7,7 +7,7 @@ Each part merges its runs with a heap, sums up the values of equal keys, and ans
 every run with the sums of its own keys, in their order.  So blocks learn the
 corpus-wide counts of what they hold, and no task ever needs the whole table.
 
-The number of parts grows with the number of keys (see ``part_count``).
+The number of parts grows with the number of keys (see ``Radix``).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import heapq
 import math
 import struct
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -112,18 +113,27 @@ def merge_runs(runs: Sequence[bytes]) -> Iterator[list[np.ndarray]]:
         limit = max(_MERGE_KEYS, 2 * held)
 
 
-def part_count(total_keys: int) -> int:
-    return max(math.ceil(math.sqrt(total_keys / KEYS_OF_ONE_PART)), total_keys // MOST_KEYS_A_PART, 1)
+@dataclass(frozen=True)
+class Radix:
+    """Which of ``parts`` a key goes to: by its hash, or by range if keys are hashes of ``hash_bits`` bits already."""
 
+    parts: int
+    hash_bits: int | None = None
 
-def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order that sorts keys by part, each part's keys staying sorted, and the bounds of the parts in it."""
-    part = ((mix(keys) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1))
+    @staticmethod
+    def of(total_keys: int, hash_bits: int | None = None) -> "Radix":
+        """Enough parts for the keys of all runs."""
+        return Radix(max(math.ceil(math.sqrt(total_keys / KEYS_OF_ONE_PART)), total_keys // MOST_KEYS_A_PART, 1), hash_bits)
 
+    def deal(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Order that sorts ascending keys by part, each part's keys staying sorted, and the bounds of the parts in it."""
+        top = mix(keys) >> np.uint64(32) if self.hash_bits is None else keys >> np.uint64(self.hash_bits - 32)
+        part = (top * np.uint64(self.parts) >> np.uint64(32)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        return order, np.searchsorted(part[order], np.arange(self.parts + 1))
 
-def answered(blocks: DataFrame, split: Callable[[bytes], tuple[np.ndarray, list[np.ndarray]]], total_keys: int,
+
+def answered(blocks: DataFrame, split: Callable[[bytes], tuple[np.ndarray, list[np.ndarray]]], radix: Radix,
              extra: Callable[[list[np.ndarray]], list[np.ndarray]] | None = None) -> DataFrame:
     """Corpus-wide sums for each block's run: block, answers (part, values), as a written table.
 
@@ -133,13 +143,11 @@ def answered(blocks: DataFrame, split: Callable[[bytes], tuple[np.ndarray, list[
     them together.  ``extra`` may derive from a part's totals two integer columns, which
     come as rows of a null block.
     """
-    parts = part_count(total_keys)
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, data in zip(batch.column(0), batch.column(1)):
                 keys, values = split(data.as_py())
-                order, bounds = _dealt(keys, parts)
+                order, bounds = radix.deal(keys)
                 full = np.flatnonzero(np.diff(bounds))
                 runs = [pack_run(keys[o], [v[o] for v in values]) for o in
                         (order[bounds[p]:bounds[p + 1]] for p in full)]
@@ -175,9 +183,9 @@ def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
     return blocks.join(found, "block", "left").withColumn("answers", F.coalesce("answers", none))
 
 
-def in_key_order(keys: np.ndarray, answers: Sequence[dict], parts: int, width: int) -> list[np.ndarray]:
+def in_key_order(keys: np.ndarray, answers: Sequence[dict], radix: Radix, width: int) -> list[np.ndarray]:
     """The answers' columns for a block's ascending keys."""
-    order, _ = _dealt(keys, parts)
+    order, _ = radix.deal(keys)
     out = [np.zeros(len(keys), np.int64) for _ in range(width)]
     opened = [unpack(a["answer"], width) for a in sorted(answers, key=lambda a: a["part"])]
     for column, found in zip(out, zip(*opened)):

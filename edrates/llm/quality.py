@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from edrates.llm.block_counts import answered, in_key_order, pack, part_count, unpack, with_answers
-from edrates.llm.tables import free_name, materialize, quoted, read_table
+from edrates.llm.block_counts import Radix, answered, in_key_order, pack, unpack, with_answers
+from edrates.llm.tables import free_name, materialize, materialize_in_buckets, quoted, read_table
 from edrates.llm.text_arrays import (SPACE_BYTES, TextSlice, find_words, mix, repeated, span_hashes,
                                      sums_by_text, text_of, text_slices, window_hashes)
 
@@ -35,8 +35,9 @@ BAND_WIDTH = 4.0
 BAND_LEAST = 0.25
 #: Bytes of text whose word pairs are counted together before they leave a task.
 BLOCK_BYTES = 1 << 23
-#: Hashes keep 48 bits: at 10**11 different pairs, one in 3,000 shares its counts with another.
-_SHORT = np.uint64(16)
+#: Bits of a hash: at 10**11 different pairs, one in 3,000 shares its counts with another.
+_HASH_BITS = 48
+_SHORT = np.uint64(64 - _HASH_BITS)
 _SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 
 
@@ -96,7 +97,11 @@ def _blocks(docs: DataFrame) -> DataFrame:
     """Texts of ``docs`` (key, lang, text) as places in a block's list of words: block, n_pairs, n_words, keys, words, places."""
 
     def block(keys: list[np.ndarray], hashes: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
-        words, places = np.unique(np.concatenate(hashes), return_inverse=True)
+        words, places, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        order = np.argsort(-times, kind="stable")  # frequent words get small numbers, which take less room
+        rank = np.zeros(len(words), np.int64)
+        rank[order] = np.arange(len(words))
+        words, places = words[order], rank[places]
         lengths = np.concatenate(sizes)
         columns = [[int.from_bytes(os.urandom(7))], [max(len(places) - len(lengths), 0)], [len(words)],
                    [pack([np.concatenate(keys), lengths])], [pack([words.view(np.int64)])], [pack([places])]]
@@ -125,8 +130,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if keys:
             yield block(keys, hashes, sizes)
 
-    return materialize(docs.select("key", "lang", "text").mapInArrow(
-        blocks, "block long, n_pairs long, n_words long, texts binary, words binary, places binary"), "word-blocks")
+    return materialize_in_buckets(docs.select("key", "lang", "text").mapInArrow(
+        blocks, "block long, n_pairs long, n_words long, texts binary, words binary, places binary"), "word-blocks", "block")
 
 
 class _Pairs:
@@ -134,8 +139,9 @@ class _Pairs:
 
     def __init__(self, texts: bytes, words: bytes, places: bytes):
         self.keys, self.lengths = unpack(texts, 2)
-        self.words = unpack(words, 1)[0].view(np.uint64)
-        at = unpack(places, 1)[0]
+        by_rank = unpack(words, 1)[0].view(np.uint64)
+        self.words, place = np.unique(by_rank, return_inverse=True)
+        at = place[unpack(places, 1)[0]]
         ends = np.cumsum(self.lengths)
         inner = np.ones(len(at), bool)
         inner[ends[self.lengths > 0] - 1] = False
@@ -213,21 +219,20 @@ def word_perplexity(docs: DataFrame) -> DataFrame:
     n_pairs, n_words = blocks.agg(F.sum("n_pairs"), F.sum("n_words")).first()
     n_pairs, n_words = n_pairs or 0, n_words or 0
     content = F.struct("texts", "words", "places")
+    pair_radix, word_radix = Radix.of(n_pairs, _HASH_BITS), Radix.of(n_words, _HASH_BITS)
 
     def pairs_of(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         block = _Pairs(**row)
         return block.hashes, [block.times]
 
-    pair_answers = answered(blocks.select("block", content), pairs_of, n_pairs, lambda t: _small_counts(t[1]))
+    pair_answers = answered(blocks.select("block", content), pairs_of, pair_radix, lambda t: _small_counts(t[1]))
     known = with_answers(blocks, pair_answers).withColumnRenamed("answers", "pair_answers")
-    pair_parts, word_parts = part_count(n_pairs), part_count(n_words)
-
     def words_of(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         found = row.pop("pair_answers")
         block = _Pairs(**row)
-        return block.words, _word_sums(block, *in_key_order(block.hashes, found, pair_parts, 2))
+        return block.words, _word_sums(block, *in_key_order(block.hashes, found, pair_radix, 2))
 
-    word_answers = answered(known.select("block", F.struct("texts", "words", "places", "pair_answers")), words_of, n_words,
+    word_answers = answered(known.select("block", F.struct("texts", "words", "places", "pair_answers")), words_of, word_radix,
                             lambda t: _small_counts(t[5]))
     pairs, words = _counted(pair_answers), _counted(word_answers)
     model = Discounts.of(pairs, words)
@@ -238,8 +243,8 @@ def word_perplexity(docs: DataFrame) -> DataFrame:
                 row = row.as_py()
                 of_pairs, of_words = row.pop("pair_answers"), row.pop("answers")
                 block = _Pairs(**row)
-                counts, _ = in_key_order(block.hashes, of_pairs, pair_parts, 2)
-                *sums, _ = in_key_order(block.words, of_words, word_parts, 6)
+                counts, _ = in_key_order(block.hashes, of_pairs, pair_radix, 2)
+                *sums, _ = in_key_order(block.words, of_words, word_radix, 6)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(block.keys), *[pa.array(c, from_pandas=True) for c in _surprises(block, counts, sums, model)]],
                     names=["key", "log_perplexity", "word_choice"])

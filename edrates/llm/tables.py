@@ -25,6 +25,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_in_buckets(df: DataFrame, name: str, key: str) -> DataFrame:
+    """As ``materialize``, but dealt into buckets by ``key``, so that joins on it leave these rows where they are.
+
+    Buckets need an entry in the catalog while the table is opened; it goes again, the files stay.
+    """
+    spark, path = df.sparkSession, new_output_dir(df.sparkSession, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.format("parquet").bucketBy(buckets, key).option("compression", "zstd").option("path", path).saveAsTable(table))
+    kept = spark.table(table)
+    spark.sql(f"DROP TABLE {quoted(table)}")
+    return kept
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or the first of ``name_1``, ``name_2``... that ``df`` doesn't have yet."""
     taken = {c.lower() for c in df.columns}

@@ -26,7 +26,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edrates.llm.block_counts import answered, in_key_order, pack, part_count, unpack, with_answers
+from edrates.llm.block_counts import Radix, answered, in_key_order, pack, unpack, with_answers
 from edrates.llm.tables import materialize, quoted, read_table
 
 #: Bytes of text whose pairs are counted together before they leave a task.
@@ -181,7 +181,7 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, id_
     table = materialize(texts.mapInArrow(blocks, f"block long, n_pairs long, rows array<{row}>, pairs binary, links binary"),
                         "token-links")
     total = table.agg(F.sum("n_pairs")).first()[0] or 0
-    parts = part_count(total)
+    radix = Radix.of(total)
 
     def pairs_of(data: bytes) -> tuple[np.ndarray, list[np.ndarray]]:
         pairs, n = unpack(data, 2)
@@ -197,7 +197,7 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, id_
             for data in batch.column(0):
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in unpack(data.as_py(), 2)], names=["a", "n"])
 
-    answers = answered(table.select("block", "pairs"), pairs_of, total, best)
+    answers = answered(table.select("block", "pairs"), pairs_of, radix, best)
     highest = (answers.where("block is null").select("answer").mapInArrow(opened, "a long, n long")
                .groupBy("a").agg(F.max("n").alias("n")).toArrow())  # one row for each id of A at most
     most = np.zeros(1 << 20, np.int64)
@@ -209,7 +209,7 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, id_
         offsets, sums = [0], [np.zeros((2, 0), np.int64)]
         for size, data, linked, answer in zip(rows, pairs, links, answers):
             keys, _ = pairs_of(data.as_py())
-            docs_with, _ = in_key_order(keys, answer.as_py(), parts, 2)
+            docs_with, _ = in_key_order(keys, answer.as_py(), radix, 2)
             text, pair, times = unpack(linked.as_py(), 3)
             is_best = docs_with == best_counts.value[(keys >> np.uint64(32)).astype(np.int64)]
             found = np.zeros((2, size.as_py()), np.int64)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from edrates.llm import block_counts
 
@@ -31,7 +32,8 @@ def test_merge(monkeypatch):
     assert list(block_counts.merge_runs([])) == []
 
 
-def test_answers(spark, monkeypatch):
+@pytest.mark.parametrize("hash_bits", [None, 63])
+def test_answers(spark, hash_bits):
     rng = np.random.default_rng(2)
     runs = [made_run(rng, 400) for _ in range(5)]
     runs.append(runs[0])
@@ -42,15 +44,15 @@ def test_answers(spark, monkeypatch):
         keys, values = block_counts.unpack(packed, 2)
         return keys.view(np.uint64), [values]
 
-    total = 10 ** 6
-    answers = block_counts.answered(blocks, split, total)
+    radix = block_counts.Radix.of(10 ** 6, hash_bits)
+    answers = block_counts.answered(blocks, split, radix)
     rows = {r.block: r for r in block_counts.with_answers(blocks, answers).collect()}
     sums, firsts = Counter(), Counter()
     for keys, values in runs:
         for k, v in zip(keys.tolist(), values.tolist()):
             sums[k] += v
     for i, (keys, _) in enumerate(runs):
-        found, first = block_counts.in_key_order(keys, [a.asDict() for a in rows[i].answers], block_counts.part_count(total), 2)
+        found, first = block_counts.in_key_order(keys, [a.asDict() for a in rows[i].answers], radix, 2)
         assert found.tolist() == [sums[k] for k in keys.tolist()]
         for k in keys[first > 0].tolist():
             firsts[k] += 1
