@@ -19,6 +19,8 @@ MAX_EPOCHS = 2.0
 SEED = 7
 #: Parts of a source's seeded order; only the part at the cut is looked at document by document.
 _PARTS = 4096
+#: Share of a source's target that may be missed so that the document at its cut stays whole.
+MAX_MISS = 0.01
 
 
 def word_count(text: Column) -> Column:
@@ -61,7 +63,9 @@ def plan_mix(sized: DataFrame, seed: int = SEED, **shares) -> DataFrame:
 
     A source repeats all its documents ``floor(target / source_size)`` times.  The
     words still missing come from one more repetition of its documents in a seeded
-    order; the document at the cut gives only the words that are left.  The result
+    order.  The document at the cut is taken whole or not at all, whichever is nearer,
+    unless that misses the target by more than ``MAX_MISS``; only then it gives just the
+    words that are left.  Documents of equal key share one place in the order.  The result
     has a row per source with that cut, so it never grows with the documents.
     """
     placed = sized.withColumns({"place": _order(F.col("key"), seed)})
@@ -72,23 +76,28 @@ def plan_mix(sized: DataFrame, seed: int = SEED, **shares) -> DataFrame:
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = targets.withColumn("epochs", epochs.cast("long")).withColumn(
         "rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
+    full = (F.col("source_size") > 0) & (F.col("rest") >= F.col("source_size"))  # what is left rounds to one more repetition
+    targets = targets.withColumns({"epochs": F.col("epochs") + full.cast("long"), "rest": F.when(full, 0).otherwise(F.col("rest"))})
 
     same = F.col("source").eqNullSafe(F.col("t_source"))
     t = targets.withColumnRenamed("source", "t_source")
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     at = (parts.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
           .join(t, same).where("before <= rest and rest < before + size")
-          .select("t_source", "part", (F.col("rest") - F.col("before")).alias("left")))
+          .select("t_source", "part", (F.col("rest") - F.col("before")).alias("left"),
+                  (F.col("target") * MAX_MISS).alias("miss")))
     at = materialize(at, "mix-cut-parts")
 
     # documents of equal place share what is left between them
     ties = (placed.join(at.withColumnRenamed("part", "t_part"), same & (F.col("part") == F.col("t_part")))
-            .groupBy("source", "part", "place", "left").agg(F.sum("size").alias("size")))
+            .groupBy("source", "part", "place", "left", "miss").agg(F.sum("size").alias("size")))
     upto = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    taken, missing = F.col("left") - F.col("before"), F.col("before") + F.col("size") - F.col("left")
+    share = (F.when((missing <= taken) & (missing <= F.col("miss")), 1.0).when(taken <= F.col("miss"), 0.0)
+             .when(missing <= F.col("miss"), 1.0).otherwise(taken / F.col("size")))
     cut = (ties.withColumn("before", F.coalesce(F.sum("size").over(upto), F.lit(0)))
            .where("before <= left and left < before + size")
-           .select(F.col("source").alias("c_source"), "part", F.col("place"),
-                   ((F.col("left") - F.col("before")) / F.col("size")).alias("share")))
+           .select(F.col("source").alias("c_source"), "part", F.col("place"), share.alias("share")))
     out = t.join(cut, F.col("t_source").eqNullSafe(F.col("c_source")), "left").drop("c_source")
     return materialize(out.select("t_source", "source_size", "target", "epochs",
                                   F.struct("part", "place", "share").alias("cut")), "mix-plan")
@@ -112,13 +121,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 seed: int = SEED, **shares) -> DataFrame:
     """The mixed corpus: a row of ``docs`` for each repetition, numbered from 1.
 
-    The last repetition of the document at a source's cut holds its first words
-    only.  Documents without words add nothing to any target and are left out.
+    The last repetition of the document at a source's cut may hold its first words
+    only (see ``plan_mix``).  Documents without words add nothing to any target and are left out.
     """
     names = {n: free_name(docs, n) for n in ("key", "source", "size", "extra", "epochs")}
     text = F.col(quoted(text_col))
     sized = docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("row"),
-                        F.col(quoted(id_col)).alias("key"), F.col(quoted(source_col)).alias("source"),
+                        F.xxhash64(quoted(id_col), quoted(text_col)).alias("key"), F.col(quoted(source_col)).alias("source"),
                         word_count(text).alias("size"))
     plan = plan_mix(materialize(sized.drop("row"), "document-sizes"), seed, **shares)
     taken = document_shares(sized, plan, seed).where("size > 0")
@@ -139,8 +148,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
     docs = read_table(spark, root, "documents")
-    sized = materialize(docs.select(F.col("doc_id").alias("key"), "source", word_count(F.col("text")).alias("size")),
+    sized = materialize(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "source", word_count(F.col("text")).alias("size")),
                         "document-sizes")
     shares = document_shares(sized, plan_mix(sized))
-    return shares.select(F.col("key").alias("doc_id"), "size", "source_size", "target",
+    return shares.select("doc_id", "size", "source_size", "target",
                          (F.col("epochs") * F.col("size") + F.col("extra")).alias("taken"), "source")

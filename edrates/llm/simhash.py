@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edrates.llm.components import component_roots
-from edrates.llm.tables import free_name, materialize, quoted, read_table
+from edrates.llm.tables import materialize, quoted, read_table, same_row, with_row_key
 from edrates.llm.text_arrays import LOWER, SPACE_BYTES, find_words, text_slices
 
 SHINGLE_WORDS = 4
@@ -214,6 +214,18 @@ def fingerprint_links(codes: DataFrame, max_bits: int = MAX_BITS, node_size: int
     return spread.select("mask", "pattern", "code").mapInArrow(link, "a long, b long")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Fingerprint of every row (row_id, row_text, code), and the group of every fingerprint (code, root, component_id)."""
+    coded = materialize(with_row_key(docs, id_col, text_col).select(
+        "row_id", "row_text", fingerprint(F.col(quoted(text_col)), shingle_words).alias("code")), "fingerprints")
+    smallest = materialize(coded.groupBy("code").agg(F.min("row_id").alias("id")), "fingerprint-ids")
+    roots = component_roots(fingerprint_links(smallest.select("code"), max_bits))
+    member = (smallest.join(roots.withColumnRenamed("node", "code"), "code", "left")
+              .withColumn("root", F.coalesce("root", "code")))
+    named = member.groupBy("root").agg(F.min("id").alias("component_id"))
+    return coded, materialize(member.join(named, "root").select("code", "root", "component_id"), "fingerprint-groups")
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Fingerprint and group of every row: ``id_col``, ``code`` (long), ``component_id``.
@@ -222,35 +234,24 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     fingerprint 0 and are linked like any other; rows with a null id are grouped
     but never name a group, so a group of such rows only has a null component.
     """
-    coded = materialize(docs.select(F.col(quoted(id_col)).alias("id"),
-                                    fingerprint(F.col(quoted(text_col)), shingle_words).alias("code")),
-                        "fingerprints")
-    smallest = materialize(coded.groupBy("code").agg(F.min("id").alias("id")), "fingerprint-ids")
-    roots = component_roots(fingerprint_links(smallest.select("code"), max_bits))
-    member = (smallest.join(roots.withColumnRenamed("node", "code"), "code", "left")
-              .withColumn("root", F.coalesce("root", "code")))
-    named = member.groupBy("root").agg(F.min("id").alias("component_id"))
-    classes = materialize(member.join(named, "root").select("code", "component_id"), "fingerprint-groups")
-    return coded.join(classes, "code").select(F.col("id").alias(id_col), "code", "component_id")
+    coded, classes = _grouped(docs, id_col, text_col, shingle_words, max_bits)
+    return coded.join(classes, "code").select(F.col("row_id").alias(id_col), "code", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one row of each group of near copies: the one with the smallest id.
+    """``docs`` with one row of each group of near copies: the one with the smallest id, null ids last.
 
-    Rows with a null id stay, since nothing tells which row of their group they are.
-    Rows that repeat an id are one document; one of them stays.
+    Rows are told apart by id and text, so texts that share an id are documents of
+    their own; a hash of the text decides between them.  Of rows that repeat both, one stays.
     """
-    groups = near_copy_groups(docs, id_col, text_col, shingle_words, max_bits)
-    gone = materialize(groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone"))
-                       .distinct(), "near-copies")
-    key = F.col(quoted(id_col))
-    kept = docs.join(gone.hint("shuffle_hash"), key == F.col("_gone"), "left_anti")
-    if groups.groupBy(id_col).count().where(F.col(id_col).isNotNull() & (F.col("count") > 1)).isEmpty():
-        return kept
-    rank = free_name(docs, "_copy")
-    numbered = kept.where(key.isNotNull()).dropDuplicates([id_col])
-    return numbered.unionByName(kept.where(key.isNull())).drop(rank)
+    coded, classes = _grouped(docs, id_col, text_col, shingle_words, max_bits)
+    order = F.struct(F.col("row_id").isNull().alias("last"), "row_id", "row_text")
+    first = materialize(coded.join(classes, "code").groupBy("root").agg(F.min(order).alias("r"))
+                        .select("r.row_id", "r.row_text"), "first-copies")
+    kept = docs.join(first.hint("shuffle_hash"), same_row(docs, first, id_col, text_col), "left_semi")
+    repeated = coded.groupBy("row_id", "row_text").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates([id_col, text_col])
 
 
 def simhash_groups_job(spark: SparkSession, root: str) -> DataFrame:

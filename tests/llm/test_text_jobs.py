@@ -241,10 +241,31 @@ def test_mix_meets_its_targets(docs, rows):
     for r in mixing.mix_sources(docs).collect():
         taken[r.source] += len(WORD.findall(r.text))
     for s in names:
-        assert abs(taken[s] - (2 * sizes[s] if s in full else level * weight[s])) <= 3
+        target = 2 * sizes[s] if s in full else level * weight[s]
+        assert abs(taken[s] - target) <= max(3, mixing.MAX_MISS * target)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_texts_whole(spark):
+    """Invented sources of ten-word texts: all taken but for a rounding error, and cut between two texts."""
+    rows = [(None if i % 3 else i, f"{i} " + "w " * 9, "a" if i < 100 else "b") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    whole = mixing.mix_sources(docs.where("source = 'a'"), total_share=0.99986).collect()
+    assert sorted(r.text for r in whole) == sorted(r[1] for r in rows[:100])
+    some = mixing.mix_sources(docs, weights=(1.0,), total_share=0.403)
+    assert {r.text for r in some.collect()} <= {r[1] for r in rows}
+    sizes = {r.source: r["count"] for r in some.groupBy("source").count().collect()}
+    assert all(abs(10 * n - 0.403 * 2000) <= mixing.MAX_MISS * 806 for n in sizes.values())
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    rng = random.Random(6)
+    one, other, third = (sentence(rng, 80) for _ in range(3))
+    rows = [(1, one), (1, other), (1, other), (2, other), (None, third), (None, third), (None, one)]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert ordered(kept) == ordered([(1, one), (1, other), (None, third)])
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.ORG/es/1?x#y", "https://example.org/en/12", "example.org/es/", None, "x://org", "x://b.com/fr/",
             "x://notcom/fr/", "x://com/de/?q", "http://example.org/en/2", "x://..org/", "x://example.org/en/1"]
