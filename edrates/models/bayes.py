@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edrates.models.additive import AdditiveFit, _family_parts, binomial_row_modes
+from edrates.models.grouped import with_effects
 
 Z95 = 1.96
 
@@ -44,7 +45,7 @@ def information_criteria(frame: DataFrame, fit: AdditiveFit, response: str,
                          nodes: int = 15) -> dict:
     """WAIC (with p_waic) and DIC (with p_D = effective df) of a fit over ``frame``."""
     design, beta, vcov, family, theta = fit.design, fit.coef, fit.vcov, fit.family, fit.theta
-    tau = fit.row_precision
+    tau, grouped = fit.row_precision, getattr(fit, "group", None) is not None
     t, w = np.polynomial.hermite.hermgauss(nodes)
     w = w / math.sqrt(math.pi)
 
@@ -57,8 +58,13 @@ def information_criteria(frame: DataFrame, fit: AdditiveFit, response: str,
             y = pdf[response].to_numpy(dtype=float)
             m = pdf[trials].to_numpy(dtype=float) if trials else np.ones(len(pdf))
             off = pdf[offset].to_numpy(dtype=float) if offset else np.zeros(len(pdf))
-            mean = x @ beta + off
+            mean = x @ beta + off + pdf["group_effect"].to_numpy(dtype=float)
+            if grouped:  # the level's effect moves against the other coefficients and has a spread of its own
+                known = pdf["group_spread"].notna().to_numpy()
+                x[known] -= np.array(pdf.loc[known, "group_shift"].tolist()).reshape(-1, x.shape[1])
             var = np.maximum(np.einsum("ij,jk,ik->i", x, vcov, x), 0)
+            if grouped:
+                var = var + pdf["group_spread"].fillna(0.0).to_numpy()
             if tau is not None:
                 u, w_mode = binomial_row_modes(mean, y, m, tau)
                 mean = mean + u
@@ -76,8 +82,8 @@ def information_criteria(frame: DataFrame, fit: AdditiveFit, response: str,
         yield pd.DataFrame({"idx": np.arange(3, dtype=np.int32), "val": acc})
 
     cols = list(dict.fromkeys([response] + ([trials] if trials else []) + ([offset] if offset else [])
-                              + design.inputs))
-    rows = (frame.select(*cols).mapInPandas(sums, "idx int, val double").groupBy("idx")
+                              + design.inputs + ([fit.group.name] if grouped else [])))
+    rows = (with_effects(frame.select(*cols), fit, spreads=grouped).mapInPandas(sums, "idx int, val double").groupBy("idx")
             .agg(F.sum("val").alias("val")).collect())
     v = {r["idx"]: r["val"] for r in rows}
     lppd, p_waic, ll_mean = v.get(0, 0.0), v.get(1, 0.0), v.get(2, 0.0)
