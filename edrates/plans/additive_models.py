@@ -26,6 +26,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from edrates.functions import month_start
 from edrates.models.additive import AdditiveFit, Random, Smooth, _family_parts, fit_additive
 from edrates.models.design import Factor, Interaction, Numeric
+from edrates.models.grouped import GroupedFit, fit_grouped, with_effects
 from edrates.operators.ids import row_numbers
 from edrates.plans.catalog import Extracts
 from edrates.plans.model_tables import admission_outcome, risk_table
@@ -36,6 +37,7 @@ AGE = Factor("Age", tuple(AGE_BANDS))
 DEPT = Factor("DepartmentType")
 SEX = Factor("Sex")
 DEP = Factor("Deprivation", tuple(QUINTILES))
+SITE = "TreatmentLocation"
 SEASON = Smooth("m_num", k=12, cyclic=True, lower=1.0, upper=12.0)
 
 
@@ -49,11 +51,10 @@ def admission_rows(x: Extracts, type1_only: bool = False) -> DataFrame:
 
 
 def fit_admission(rows: DataFrame, quasi: bool, type1_only: bool = False,
-                  trend_k: int = 30) -> AdditiveFit:
+                  trend_k: int = 30) -> GroupedFit:
     terms = [AGE] if type1_only else [AGE, DEPT]
-    return fit_additive(rows, "admitted", terms, [Smooth("t", k=trend_k), SEASON],
-                        [Random("TreatmentLocation")], family="binomial",
-                        trials="total_attendances", quasi=quasi)
+    return fit_grouped(rows, "admitted", terms, [Smooth("t", k=trend_k), SEASON], SITE,
+                       trials="total_attendances", quasi=quasi)
 
 
 def rate_rows(x: Extracts, table: DataFrame | None = None) -> DataFrame:
@@ -152,7 +153,7 @@ def _row_diagnostics(rows: DataFrame, fit: AdditiveFit, response: str, keys: lis
             y = pdf[response].to_numpy(dtype=float)
             m = pdf[trials].to_numpy(dtype=float) if trials else np.ones(len(pdf))
             off = pdf[offset].to_numpy(dtype=float) if offset else np.zeros(len(pdf))
-            mean, w, _, dev, pear, _ = _family_parts(family, y, m, xm @ beta + off, theta)
+            mean, w, _, dev, pear, _ = _family_parts(family, y, m, xm @ beta + pdf["group_effect"].to_numpy() + off, theta)
             res = pdf[keys].copy()
             res["fitted"] = mean / m if trials else mean
             res["response"] = y / m if trials else y
@@ -161,8 +162,9 @@ def _row_diagnostics(rows: DataFrame, fit: AdditiveFit, response: str, keys: lis
             yield res[[f.name for f in schema.fields]]
 
     cols = list(dict.fromkeys(keys + [response] + ([trials] if trials else [])
-                              + ([offset] if offset else []) + design.inputs))
-    return rows.select(*cols).mapInPandas(diag, schema)
+                              + ([offset] if offset else []) + design.inputs
+                              + ([fit.group.name] if isinstance(fit, GroupedFit) else [])))
+    return with_effects(rows.select(*cols), fit).mapInPandas(diag, schema)
 
 
 RESIDUAL_BINS = 50

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edrates.models.additive import AdditiveFit
+from edrates.models.additive import AdditiveFit, Smooth
 from edrates.models.design import Factor, Interaction
-from edrates.plans.additive_models import (AGE, INDICATORS, RATE_TERMS, SEX, TIMING, admission_rows,
+from edrates.models.grouped import GroupedFit, fit_grouped
+from edrates.operators.ids import row_numbers
+from edrates.plans.additive_models import (AGE, INDICATORS, RATE_TERMS, SEASON, SEX, TIMING, admission_rows,
                                            attendance_rate_model, fit_admission, fit_rate, ladder_rows, rate_rows,
                                            report_fit)
 from edrates.plans.catalog import Extracts
 from edrates.plans.clean import _write_and_read
 from edrates.plans.glm_models import (frequent_attender_glm, frequent_frame, frequent_indicator_model, indicator_frame,
                                       with_all_indicators)
-from edrates.plans.hierarchical_models import (admission_hierarchical_model, fit_hierarchical_rate,
+from edrates.plans.hierarchical_models import (admission_hierarchical_model, fit_final, fit_hierarchical_rate,
                                                hierarchical_rows)
 from edrates.plans.model_tables import admission_cohort, admission_outcome, risk_table
 
@@ -83,27 +86,66 @@ def _effects(label: str, fit: AdditiveFit) -> list[tuple]:
     return out
 
 
+_EFFECTS = ("model string, term string, x string, effect double, std_error double, lower double, upper double, rank int")
+
+
+def ranked_levels(label: str, fit: GroupedFit, ascending: bool = False) -> DataFrame:
+    """Effects of the levels that were eliminated from a fit, ranked, in the columns of ``_effects``."""
+    effect = F.col("effect")
+    ranked = row_numbers(fit.group.ranked(fit.vcov), [effect.asc() if ascending else effect.desc(), F.col("level")], "rank")
+    reach = 1.96 * F.col("std_error")
+    return ranked.select(F.lit(label).alias("model"), F.lit(f"s({fit.group.name})").alias("term"), F.col("level").alias("x"),
+                         "effect", "std_error", (effect - reach).alias("lower"), (effect + reach).alias("upper"),
+                         F.col("rank").cast("int").alias("rank"))
+
+
 def partial_effects(spark: SparkSession, x: Extracts) -> DataFrame:
     """Trend, season and ranked site or board effects of the additive and the hierarchical models."""
     rates = rate_rows(x).persist()
+    admissions = {"admission_binomial": fit_admission(admission_rows(x), False),
+                  "admission_hierarchical": fit_final(hierarchical_rows(x))}
     try:
-        out = (_effects("admission_binomial", fit_admission(admission_rows(x), False))
-               + _effects("attendance_rate", fit_rate(rates))
-               + _effects("attendance_rate_hierarchical", fit_hierarchical_rate(rates)))
+        out = _effects("attendance_rate", fit_rate(rates)) + _effects("attendance_rate_hierarchical", fit_hierarchical_rate(rates))
     finally:
         rates.unpersist()
-    return spark.createDataFrame(out, "model string, term string, x string, effect double, std_error double, lower double, "
-                                      "upper double, rank int")
+    for label, fit in admissions.items():
+        out += _effects(label, fit)
+    curves = spark.createDataFrame(out, _EFFECTS)
+    for label, fit in admissions.items():
+        curves = curves.unionByName(ranked_levels(label, fit))
+    return curves
+
+
+def admission_effect_curves(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Trend, season and site effects of the final admission model on the logit scale, with 95% bands.
+
+    ``rows`` are its model rows.  A trend value belongs to a month and is named by the
+    days since the first month over 30, rounded; sites are ranked from the lowest
+    effect on.
+    """
+    fit = fit_final(rows)
+    report_fit(spark, "admission_effect_curves", fit)
+    months = [r.Month for r in rows.select("Month").distinct().orderBy("Month").collect()]
+    start = dt.date(months[0] // 100, months[0] % 100, 1) if months else None
+    names = {str(m): str(round((dt.date(m // 100, m % 100, 1) - start).days / 30)) for m in months}
+    kinds = {"f(Month)": "trend", "f(m_num)": "season"}
+    curves = [(kinds[term], names[at] if kinds[term] == "trend" else f"{float(at):g}", mean, lower, upper, None)
+              for _, term, at, mean, _, lower, upper, _ in _effects("", fit)]
+    sites = ranked_levels("", fit, ascending=True)
+    return spark.createDataFrame(curves, "effect string, level string, mean double, lower double, upper double, rank int").unionByName(
+        sites.select(F.lit("site").alias("effect"), F.col("x").alias("level"), F.col("effect").alias("mean"), "lower", "upper", "rank"))
 
 
 def compare_fits(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """The rate model by negative-binomial likelihood and by Poisson quasi-likelihood, joined on term.
+    """The rate model fitted in two ways, joined on term: board effects as columns of one system, or eliminated from it.
 
     Smooth and board effects have their effective df, other terms one each.
     """
     rows = rows.persist()
     try:
-        fits = {"likelihood": fit_rate(rows), "quasi": fit_rate(rows, family="poisson", quasi=True)}
+        fits = {"whole": fit_rate(rows),
+                "eliminated": fit_grouped(rows, "NumberOfAttendances", RATE_TERMS, [Smooth("t", k=40), SEASON], "HBT",
+                                          family="negbin", offset="log_pop")}
     finally:
         rows.unpersist()
     columns = ("estimate", "std_error", "ratio", "lower", "upper", "edf")
@@ -158,6 +200,10 @@ def partial_effects_job(spark: SparkSession, root: str) -> DataFrame:
     return partial_effects(spark, Extracts.of(spark, root))
 
 
+def admission_effect_curves_job(spark: SparkSession, root: str) -> DataFrame:
+    return admission_effect_curves(spark, _write_and_read(spark, hierarchical_rows(Extracts.of(spark, root)), "admission_rows"))
+
+
 def compare_fits_job(spark: SparkSession, root: str) -> DataFrame:
     return compare_fits(spark, rate_rows(Extracts.of(spark, root)))
 
