@@ -8,8 +8,6 @@ cell.  Every fit runs the distributed IRLS of ``edrates.models.glm``.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
@@ -25,8 +23,6 @@ from edrates.plans.model_tables import admission_outcome, frequent_indicator_tab
 from edrates.schemas import AGE_BANDS, QUINTILES
 from edrates.sources.sinks import write_report
 
-log = logging.getLogger(__name__)
-
 AGE = Factor("Age", tuple(AGE_BANDS))
 DEP = Factor("Deprivation", tuple(QUINTILES))
 SEX = Factor("Sex")
@@ -49,21 +45,21 @@ def frequent_frame(x: Extracts) -> DataFrame:
 
 
 def report_dropped_cells(x: Extracts) -> int:
-    """Log how many snapshot cells with patients lack a model value (one aggregation)."""
+    """Write how many snapshot cells with patients lack a model value (one aggregation)."""
     freq = x.frequency()
     valid = (F.col("Age").isNotNull() & F.col("Sex").isin("Male", "Female")
              & F.col("Deprivation").isin(QUINTILES) & F.col("HBT").isNotNull()
              & F.col("DepartmentType").isNotNull())
     row = freq.where(F.col("total_patients") > 0).agg(
         F.count_if(~F.coalesce(valid, F.lit(False))).alias("dropped")).first()
-    log.info("frequent-attender model: %d snapshot cells dropped for missing values",
-             row["dropped"])
+    write_report(x.spark, "frequent_attender_cells", {"cells_dropped_for_nulls": int(row["dropped"])})
     return int(row["dropped"])
 
 
 def frequent_attender_glm(spark: SparkSession, table: DataFrame) -> DataFrame:
     """Final quasibinomial model of 5+ attendance: age by quintile, sex, board, department type."""
     fit = fit_binomial(table, "frequent", "total_patients", FINAL_TERMS)
+    write_report(spark, "frequent_attender_glm", {"finished": int(fit.converged), "passes": fit.iterations, "rows_fitted": fit.n})
     return coefficient_frame(spark, fit, True, ["term", "estimate", "std_error", "statistic",
                                                 "p_value", "odds_ratio", "lower", "upper"])
 

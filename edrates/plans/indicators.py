@@ -33,7 +33,7 @@ def area_indicators(zone_indicators: DataFrame, lookup: DataFrame) -> DataFrame:
             .agg(total("Total_population").cast("double").alias("quintile_population"),
                  total("Working_age_population").cast("double")
                  .alias("quintile_working_age_population"),
-                 F.count("Data_Zone").alias("n_data_zones"),
+                 F.count_distinct("Data_Zone").alias("n_data_zones"),
                  *[total(c).cast("double").alias(c) for c in INDICATOR_COUNT_COLUMNS],
                  *[weighted_mean(c, w).alias(c) for c in INDICATOR_MEAN_COLUMNS]))
 

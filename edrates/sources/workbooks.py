@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from edrates.schemas import SCHEMAS
+from edrates.session import new_output_dir
+from edrates.sources.sinks import write_table
 
 _M = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _R = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -78,15 +80,19 @@ def sheet_rows(content: bytes, sheet: str | int = 1) -> list[list[str | None]]:
     return rows
 
 
-def read_workbooks(spark: SparkSession, folder: str, name: str, sheet: str | int = 1,
-                   skip: int = 0, columns: Sequence[str] | None = None,
-                   null_tokens: Sequence[str] = ("*", ":"), glob: str = "*.xlsx") -> DataFrame:
-    """Read every workbook in ``folder`` into table ``name``'s declared schema.
+def workbook_files(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """The workbooks of a folder: path, content."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
+
+
+def parse_workbooks(files: DataFrame, name: str, sheet: str | int = 1, skip: int = 0, columns: Sequence[str] | None = None,
+                    null_tokens: Sequence[str] = ("*", ":")) -> DataFrame:
+    """Read every workbook in ``files`` (path, content) into table ``name``'s declared schema.
 
     ``skip`` rows are dropped above the header row.  With ``columns`` the sheet
     columns are taken by position and named by that list; otherwise header
     texts are matched to the declared column names.  A ``release`` column gives
-    the source file of each row.
+    the source file of each row.  A task holds the rows of one workbook at a time.
     """
     schema = SCHEMAS[name]
     fields = [f.name for f in schema.fields]
@@ -96,41 +102,43 @@ def read_workbooks(spark: SparkSession, folder: str, name: str, sheet: str | int
 
     def parse(batches):
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 rows = sheet_rows(bytes(content), sheet)[skip:]
                 if not rows:
                     continue
-                header = [(h or "").strip() for h in rows[0]]
-                names = positional or header
+                names = positional or [(h or "").strip() for h in rows[0]]
                 where = {n: i for i, n in enumerate(names) if n in fields}
+                out = []
                 for k, r in enumerate(rows[1:], start=1):
-                    if not any(v not in (None, "") for v in r):
-                        continue
-                    rec = {"release": path, "row_number": k}
-                    for f in fields:
-                        i = where.get(f)
-                        rec[f] = r[i] if i is not None and i < len(r) else None
-                    out.append(rec)
-            yield pd.DataFrame(out, columns=[f.name for f in raw_schema.fields])
-
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-             .select("path", "content"))
+                    if any(v not in (None, "") for v in r):
+                        places = (where.get(f) for f in fields)
+                        out.append((path, k, *[r[i] if i is not None and i < len(r) else None for i in places]))
+                yield pd.DataFrame(out, columns=[f.name for f in raw_schema.fields])
+
     text = files.mapInPandas(parse, raw_schema)
     cols = [F.col("release"), F.col("row_number")]
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
-        if f.dataType.typeName() == "string":
-            cols.append(c.alias(f.name))
-        else:
+        if f.dataType.typeName() != "string":
             cleaned = F.when(F.trim(c).isin(list(null_tokens)), None).otherwise(F.trim(c))
-            cols.append(cleaned.try_cast(f.dataType).alias(f.name))
+            c = cleaned.try_cast(f.dataType)
+        cols.append(c.alias(f.name))
     return text.select(*cols)
 
 
-def load_workbook_releases(spark: SparkSession, density_folder: str, indicator_folder: str,
-                           density_sheet: str | int = 1, indicator_sheet: str | int = 1,
-                           skip: int = 0) -> tuple[DataFrame, DataFrame]:
-    """The area-density and zone-indicator tables of two folders of workbook releases."""
-    return (read_workbooks(spark, density_folder, "area_density", density_sheet, skip),
-            read_workbooks(spark, indicator_folder, "zone_indicators", indicator_sheet, skip))
+def read_workbooks(spark: SparkSession, folder: str, name: str, sheet: str | int = 1,
+                   skip: int = 0, columns: Sequence[str] | None = None,
+                   null_tokens: Sequence[str] = ("*", ":"), glob: str = "*.xlsx") -> DataFrame:
+    """The workbooks of a folder as one table; see ``parse_workbooks``."""
+    return parse_workbooks(workbook_files(spark, folder, glob), name, sheet, skip, columns, null_tokens)
+
+
+def load_workbook_releases(density_files: DataFrame, indicator_files: DataFrame, density_sheet: str | int = 1,
+                           indicator_sheet: str | int = 1, skip: int = 0) -> dict[str, DataFrame]:
+    """Load the workbooks (path, content) of both reference tables and write each as a typed table; returns the written tables."""
+    loaded = {}
+    for name, files, sheet in (("area_density", density_files, density_sheet), ("zone_indicators", indicator_files, indicator_sheet)):
+        rows = parse_workbooks(files, name, sheet, skip)
+        table = write_table(rows, new_output_dir(files.sparkSession, f"{name}-release"))
+        loaded[name] = files.sparkSession.read.schema(rows.schema).parquet(table)
+    return loaded

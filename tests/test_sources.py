@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edrates.plans.clean import clean_sites
+from edrates.plans.site_registry import register_sites, with_site_ids
 from edrates.sources import read_csv_extract, read_extract, write_table
 from edrates.sources.workbooks import read_workbooks, sheet_rows
 from tests.workbook_fixture import workbook_bytes
@@ -74,6 +75,29 @@ def test_csv_site_list_round_trip(spark):
     assert [s["is_open"] for s in sites] == [True, False]
 
 
+def test_csv_files_may_order_their_columns_differently(spark):
+    # made-up lookup rows; the second file lacks a column and has one too many
+    d = tempfile.mkdtemp(prefix="csv+ ")
+    for name, text in {"a": "DataZone,HB,CA,SIMD2020V2CountryQuintile\nZ1,B1,C1,3\n", "c": "",
+                       "b": 'SIMD2020V2CountryQuintile,Note,HB,DataZone\n*,x,"B ""2"", é",Z2\n5,y, B3,Z3\n'}.items():
+        with open(os.path.join(d, f"{name}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = {tuple(r) for r in read_csv_extract(spark, d, "zone_lookup").collect()}
+    assert rows == {("Z1", "B1", "C1", 3), ("Z2", 'B "2", é', None, None), ("Z3", " B3", None, 5)}
+
+
+def test_site_ids_last(spark):
+    """Made-up sites: loads in order give the same ids as one load, and known sites keep theirs."""
+    sites = spark.createDataFrame([("b", 1), ("a", 1), ("c", 2), ("A", 3), ("d", 3)], "TreatmentLocation string, first_month int")
+    base = tempfile.mkdtemp(prefix="registry-")
+    once = {tuple(r) for r in register_sites(f"{base}/once", 0, sites).collect()}
+    for load in range(4):
+        ids = register_sites(f"{base}/monthly", load, sites.where(F.col("first_month") <= min(load + 1, 3)))
+    assert {tuple(r) for r in ids.collect()} == once == {(1, "a"), (2, "b"), (3, "c"), (4, "A"), (5, "d")}
+    table = spark.createDataFrame([("d",), ("x",)], "TreatmentLocation string")
+    assert {tuple(r) for r in with_site_ids(table, ids).collect()} == {("d", 5), ("x", None)}
+
+
 def test_write_table_never_overwrites(spark, sf0001):
     df = read_extract(spark, sf0001, "area_density")
     out = os.path.join(tempfile.mkdtemp(prefix="sink-"), "t")
