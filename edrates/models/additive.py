@@ -282,22 +282,32 @@ def _bb_loglik(y, m, mu, rho):
             - _lgamma(a) - _lgamma(b) + _lgamma(a + b))
 
 
-def binomial_row_modes(eta0, y, m, tau, iters: int = 30, tol: float = 1e-10):
+def binomial_row_modes(eta0, y, m, tau, iters: int = 100, tol: float = 1e-10):
     """Mode of each row's effect ``u ~ N(0, 1/tau)`` under ``Binomial(m, logit^-1(eta0 + u))``.
 
-    The log-posterior of ``u`` is concave, so Newton steps from zero converge;
-    rows are solved together as arrays.  Returns the modes and the binomial
+    The log-posterior of ``u`` is concave, so its slope has one root.  Newton steps may jump
+    to and fro across it; one that leaves the range known to hold the root halves that range
+    instead.  Rows are solved together as arrays.  Returns the modes and the binomial
     weight ``m mu (1 - mu)`` at them.
     """
+
+    def mean(u):
+        return np.clip(1 / (1 + np.exp(-np.clip(eta0 + u, -700, 700))), 1e-10, 1 - 1e-10)
+
     u = np.zeros_like(eta0)
+    reach = (y - m * mean(u)) / tau
+    low, high = np.minimum(reach, 0.0), np.maximum(reach, 0.0)
     for _ in range(iters):
-        mu = np.clip(1 / (1 + np.exp(-(eta0 + u))), 1e-10, 1 - 1e-10)
-        w = m * mu * (1 - mu)
-        step = (y - m * mu - tau * u) / (w + tau)
-        u = u + np.clip(step, -5.0, 5.0)
-        if np.max(np.abs(step), initial=0.0) < tol:
+        mu = mean(u)
+        slope = y - m * mu - tau * u
+        low, high = np.where(slope > 0, u, low), np.where(slope < 0, u, high)
+        new = u + np.clip(slope / (m * mu * (1 - mu) + tau), -5.0, 5.0)
+        new = np.where((new < low) | (new > high) | (new == low) & (slope < 0) | (new == high) & (slope > 0), (low + high) / 2, new)
+        moved = np.max(np.abs(new - u), initial=0.0)
+        u = new
+        if moved < tol:
             break
-    mu = np.clip(1 / (1 + np.exp(-(eta0 + u))), 1e-10, 1 - 1e-10)
+    mu = mean(u)
     return u, m * mu * (1 - mu)
 
 

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from edrates.models.additive import (Random, Smooth, bspline, cyclic_bspline, fit_additive)
+from edrates.models.additive import (Random, Smooth, binomial_row_modes, bspline, cyclic_bspline, fit_additive)
 from edrates.models.design import Factor
 from edrates.models.glm import fit_binomial
 
@@ -191,3 +191,12 @@ def test_row_effect_only_for_binomial(spark):
     df = _overdispersed(spark, n_t=2)
     with pytest.raises(ValueError):
         fit_additive(df, "y", [Factor("g")], family="poisson", row_effect=True)
+
+
+@pytest.mark.parametrize("tau", [1e-3, 1.0, 1e4])
+def test_row_modes_are_found_from_any_start(tau):
+    start, share = (a.ravel() for a in np.meshgrid(np.linspace(-8, 8, 161), [0.0, 0.1, 0.5, 0.9, 1.0]))
+    trials = np.full(len(start), 500.0)
+    modes, weight = binomial_row_modes(start, share * trials, trials, tau)
+    slope = share * trials - trials / (1 + np.exp(-(start + modes))) - tau * modes
+    np.testing.assert_allclose(slope / (weight + tau), 0, atol=1e-6)
