@@ -1,15 +1,21 @@
 """Removal of line passages that repeat across documents.
 
-Two neighbouring lines that stand together in several places, and long single
-lines, are anchors.  Each leads to its first place: in the document with the
-smallest id, and there the topmost.  From an anchor the match with that document is
-extended line by line both ways, so a passage is found whole wherever it begins and
-ends.  Passages with enough words are cut out everywhere but at the first place.
+Rolling hashes over the hashes of neighbouring lines cut each text into chunks, whose
+borders depend on the lines beside them only, so a passage gives the same chunks
+wherever it stands.  A repeated chunk leads to its first place: in the document with
+the smallest id, and there the topmost.  From it the match with that document is
+compared byte by byte and extended line by line both ways, so a passage is found whole.
+
+A passage of few lines may hold no whole chunk.  So what chunks left is searched again
+by the shortest windows of lines, from each line on and up to each line, that have enough
+words for a passage: whatever repeats and is long enough consists of such windows.
+Passages are cut out everywhere but at the first place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,37 +23,77 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edrates.llm.tables import free_name, materialize, quoted, read_table, same_row, with_row_key
+from edrates.llm.text_arrays import SPACE_BYTES, TextSlice, find_words, run_hashes, span_hashes, text_of, text_slices
 
 #: Shorter passages are never removed: single stock phrases are no passages.
 MIN_WORDS = 20
 #: A line of so many words is a passage by itself.
 LONG_LINE_WORDS = 50
+#: Lines of a chunk, on average.
+CHUNK_LINES = 4
 _SET_BITS = 24
 
 
-def _words(line: Column) -> Column:
-    """Words of a line, counted by its spaces."""
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+@dataclass
+class LineRuns:
+    """Runs of lines of a slice's texts: lines ``starts..ends``, counted over the slice; text k has lines ``offsets[k]..offsets[k + 1]``."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    chunk: np.ndarray
+    offsets: np.ndarray
+
+
+def line_runs(piece: TextSlice) -> LineRuns:
+    """The chunks and the shortest windows that have enough words for a passage, in the order of their texts."""
+    breaks = np.flatnonzero(piece.data == 10)
+    starts, ends = np.sort(np.append(breaks + 1, piece.bounds[:-1])), np.sort(np.append(breaks, piece.bounds[1:]))
+    offsets = np.searchsorted(breaks, piece.bounds) + np.arange(len(piece.bounds))
+    lines = span_hashes(piece.data, starts, ends)
+    words = np.append(0, np.cumsum(np.diff(np.searchsorted(find_words(piece, ~SPACE_BYTES).starts, np.append(starts, len(piece.data))))))
+    at = np.arange(len(lines))
+    text_end = offsets[1:][text_of(offsets)]
+
+    border = np.append(run_hashes(lines, at[:-1], at[:-1] + 2) % np.uint64(CHUNK_LINES) == 0, True)
+    border[offsets[1:] - 1] = True
+    chunk_ends = np.flatnonzero(border) + 1
+    chunks = np.append(0, chunk_ends[:-1]), chunk_ends
+    whole = (words[chunks[1]] - words[chunks[0]] >= MIN_WORDS) & (chunks[1] - chunks[0] > 1)
+
+    # the fewest lines with enough words, two at least: from each line on, and up to each line
+    own = np.diff(words)
+    reach = np.maximum(np.searchsorted(words, words[:-1] + MIN_WORDS), at + 2)
+    back = np.minimum(np.searchsorted(words, words[1:] - MIN_WORDS, "right") - 1, at - 1)
+    onward, upward = (own > 0) & (reach <= text_end), (own > 0) & (back >= offsets[:-1][text_of(offsets)])
+    upward[upward] = (own[back[upward]] > 0) & (reach[back[upward]] != at[upward] + 1)
+    long_lines = own >= LONG_LINE_WORDS
+    first = np.concatenate([chunks[0][whole], at[onward], back[upward], at[long_lines]])
+    last = np.concatenate([chunks[1][whole], reach[onward], at[upward] + 1, at[long_lines] + 1])
+    order = np.argsort(first, kind="stable")
+    return LineRuns(first[order], last[order], run_hashes(lines, first, last)[order], (np.arange(len(first)) < whole.sum())[order], offsets)
 
 
 def line_anchors(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Pairs of neighbouring lines that aren't both empty, and long lines: row_id, row_text, ``first`` line (from 1), ``hash``."""
-    lines = with_row_key(docs, id_col, text_col).select(
-        "row_id", "row_text", F.split(F.col(quoted(text_col)), "\n", -1).alias("lines")).where("lines is not null")
-    lines = lines.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    empty = F.xxhash64(F.lit(""))
-    # no function of one line looks into another array: that array would be built anew for each line
-    pairs = F.zip_with("hashes", F.slice("hashes", F.lit(2), F.size("hashes")), lambda a, b: F.when(
-        b.isNotNull() & ((a != empty) | (b != empty)), F.xxhash64(a, b)))
-    singles = F.transform("lines", lambda x: F.when(_words(x) >= LONG_LINE_WORDS, F.xxhash64(x)))
+    """Runs of lines that may repeat: row_id, row_text, ``first`` and ``last`` line (from 1), ``hash``, whether it is a ``chunk``."""
 
-    def placed(hashes: Column) -> Column:
-        return F.transform(hashes, lambda h, i: F.struct((i + 1).alias("first"), h.alias("hash")))
-
-    anchors = F.concat(placed(pairs), placed(singles))
-    # anchors are complete before they become rows, so no row carries the whole text
-    found = lines.withColumn("anchors", F.filter(anchors, lambda a: a["hash"].isNotNull()))
-    return found.select("row_id", "row_text", F.inline("anchors"))
+    @F.arrow_udf("array<struct<first: int, last: int, hash: long, chunk: boolean>>")
+    def anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            parts = []
+            for piece in text_slices(column):
+                runs = line_runs(piece)
+                text = np.searchsorted(runs.offsets, runs.starts, "right") - 1
+                top = runs.offsets[text]
+                fields = [pa.array((runs.starts - top + 1).astype(np.int32)), pa.array((runs.ends - top).astype(np.int32)),
+                          pa.array(runs.hashes.view(np.int64)), pa.array(runs.chunk)]
+                rows = pa.StructArray.from_arrays(fields, names=["first", "last", "hash", "chunk"])
+                parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(runs.starts, runs.offsets).astype(np.int32)), rows))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct(
+                [("first", pa.int32()), ("last", pa.int32()), ("hash", pa.int64()), ("chunk", pa.bool_())])))
+
+    rows = with_row_key(docs, id_col, text_col)
+    return rows.select("row_id", "row_text", anchors(F.col(quoted(text_col))).alias("runs")).select("row_id", "row_text", F.inline("runs"))
 
 
 def _in_set(spark: SparkSession, hashes: DataFrame, hash_col: Column) -> Column:
@@ -86,7 +132,7 @@ def common_passages(text: str, kept: str, shift: int, anchors: list[int]) -> lis
         end = last + 1
         while first and first < last and not own[first]:  # keeps what comes before and after apart
             first += 1
-        words = sum(len(line.split()) for line in own[first:end])
+        words = sum(len(line.encode().split()) for line in own[first:end])  # bytes split at ASCII white space only
         if words >= (MIN_WORDS if last > first else LONG_LINE_WORDS):
             spans.append((first + 1, end))
     return spans
@@ -105,29 +151,25 @@ def _passages(*columns: str) -> Column:
     return found(*columns)
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Passages to remove: row_id, row_text, ``first`` and ``last`` line; they may overlap.
+def _place() -> Column:
+    """Where an anchor stands, in the order in which places are preferred; rows without an id come last."""
+    return F.struct(F.col("row_id").isNull().alias("no_id"), "row_id", "row_text", "first")
+
 
-    Only texts that share an anchor move, once for each pair of different texts, to
-    be compared byte by byte.
+def _compared(docs: DataFrame, text_col: str, anchors: DataFrame, kept: DataFrame) -> DataFrame:
+    """Passages around ``anchors`` that also stand at the anchors' first places: row_id, row_text, ``first`` and ``last`` line.
+
+    Only texts that share an anchor move, once for each pair of different texts.
     """
-    spark = docs.sparkSession
-    anchors = line_anchors(docs, id_col, text_col)
-    hashes = anchors.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    hashes = materialize(hashes, "repeated-hashes")
-    shared = materialize(anchors.where(_in_set(spark, hashes, F.col("hash"))), "repeated-anchors")
-    place = F.struct(F.col("row_id").isNull().alias("no_id"), "row_id", "row_text", "first")
-    kept = shared.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n")
     matches = materialize(
-        shared.withColumn("place", place).join(kept, "hash").where(~F.col("place").eqNullSafe(F.col("kept")))
+        anchors.join(kept, "hash").where(~_place().eqNullSafe(F.col("kept")))
         .select("row_id", "row_text", F.col("kept")["row_text"].alias("kept_text"),
                 (F.col("first") - F.col("kept")["first"]).alias("shift"), "first"), "repeated-matches")
-
     match = ["row_text", "kept_text", "shift"]
     pairs = matches.groupBy(*match).agg(F.collect_set("first").alias("anchors"))
     needed = matches.select(F.explode(F.array("row_text", "kept_text")).alias("hash")).distinct()
     texts = docs.select(F.xxhash64(F.col(quoted(text_col))).alias("hash"), F.col(quoted(text_col)).alias("text"))
-    texts = materialize(texts.where("text is not null").where(_in_set(spark, needed, F.col("hash")))
+    texts = materialize(texts.where("text is not null").where(_in_set(docs.sparkSession, needed, F.col("hash")))
                         .dropDuplicates(["hash"]), "repeated-texts")
     own = texts.select(F.col("hash").alias("row_text"), F.col("text").alias("own"))
     other = texts.select(F.col("hash").alias("kept_text"), F.col("text").alias("other"))
@@ -138,6 +180,24 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .select("row_id", "row_text", F.inline("spans")))
 
 
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Passages to remove: row_id, row_text, ``first`` and ``last`` line; they may overlap."""
+    anchors = line_anchors(docs, id_col, text_col)
+    hashes = anchors.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    hashes = materialize(hashes, "repeated-hashes")
+    shared = materialize(anchors.where(_in_set(docs.sparkSession, hashes, F.col("hash"))), "repeated-anchors")
+    # written, so that a hash with very many places is dealt anew in the joins and can be split there
+    kept = materialize(shared.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(_place()).alias("kept")).where("n > 1")
+                       .drop("n"), "repeated-places")
+    by_chunk = materialize(_compared(docs, text_col, shared.where("chunk"), kept), "repeated-chunks")
+
+    found = by_chunk.groupBy("row_id", "row_text").agg(F.collect_set(F.struct("first", "last")).alias("found"))
+    windows = shared.where("not chunk").alias("w").join(
+        found.alias("f"), F.expr("w.row_id <=> f.row_id and w.row_text = f.row_text"), "left").where(
+        "found is null or not exists(found, s -> s.first <= w.first and w.last <= s.last)").select("w.*")
+    return by_chunk.unionByName(_compared(docs, text_col, windows, kept))
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         count_name: str | None = None) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text_col``; ``count_name`` adds the number of lines removed.

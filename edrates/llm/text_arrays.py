@@ -89,6 +89,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Rolling hash of each run ``starts..ends`` of neighbouring items, from the items' hashes."""
+    powers, inverses = _powers(1 << max(19, int(len(hashes) + 1).bit_length()))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum((hashes | np.uint64(1)) * powers[:len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 @dataclass
 class Words:
     """Byte spans of the words of a slice; text k has words ``offsets[k]`` to ``offsets[k + 1]``."""

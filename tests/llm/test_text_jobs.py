@@ -215,6 +215,38 @@ def test_short_passages_go_whole(spark):
         assert out[i] == "\n".join([head, passage, tail] if stays else [head, tail])
 
 
+def test_passage_whose_parts_stand_elsewhere(spark):
+    """Four lines of six words in three documents, while each pair of them also stands in an earlier one."""
+    rng = random.Random(13)
+    lines = [sentence(rng, 6) for _ in range(4)]
+    texts = ["\n".join([sentence(rng, 5), *lines[i:i + 2], sentence(rng, 5)]) for i in range(3)]
+    ends = [(sentence(rng, 5), sentence(rng, 5)) for _ in range(3)]
+    texts += ["\n".join([head, *lines, tail]) for head, tail in ends]
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(data).collect()}
+    assert [out[i] for i in range(4)] == texts[:4] and [out[4], out[5]] == ["\n".join(e) for e in ends[1:]]
+
+
+def test_every_repeated_window_goes(spark):
+    """Documents pieced together from few lines, against a search of all runs of lines in plain Python."""
+    rng = random.Random(14)
+    stock = ["", *(sentence(rng, rng.choice([2, 5, 9, 14, 55])) for _ in range(25))]
+    texts = ["\n".join(rng.choice(stock) if rng.random() < 0.3 else line for line in (stock * 2)[at:at + rng.randint(1, 12)])
+             for at in (rng.randrange(26) for _ in range(60))]
+    seen, must = {}, set()
+    for doc, text in enumerate(texts):
+        lines = text.split("\n")
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                words = sum(len(WORD.findall(line)) for line in lines[a:b])
+                if lines[a] and words >= (20 if b - a > 1 else 50):
+                    if seen.setdefault(tuple(lines[a:b]), (doc, a)) != (doc, a):
+                        must |= {(doc, i) for i in range(a, b) if lines[i]}
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    gone = {(r.row_id, i - 1) for r in line_dedup.repeated_passages(data).collect() for i in range(r.first, r.last + 1)}
+    assert must and {(doc, i) for doc, i in gone if texts[doc].split("\n")[i]} == must
+
+
 def test_match_reaches_over_a_stock_pair():
     """The middle of the passage also stands elsewhere, so only its ends have anchors here."""
     lines = [f"line {k} of the passage" for k in range(8)]
