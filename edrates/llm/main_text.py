@@ -9,6 +9,7 @@ where it ends; the lines in between are the main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -23,8 +24,8 @@ WINDOW_LINES = 3
 SURGE_SHARE = 0.2
 
 _RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|object|select)\b"
-                  r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>")
+                  r"(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>|<[!?][^>]*>")
 _LABELS = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements that lay out a page as blocks of text.
 _BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure "
@@ -36,6 +37,14 @@ _ASIDE = frozenset("nav footer aside form menu dialog button".split())
 _ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                          "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related "
                          "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that part the article from the rest of the page; others may stand within it.
+_BORDERS = frozenset("nav footer header form".split())
+#: Before a word of the list above these tell of the page's layout, as in "no-sidebar".
+_LAYOUT_WORDS = frozenset("no not has with without".split())
+#: Words that also have another sense, and what follows them if they mean a part of the page.
+_SHARE_WORDS = frozenset("share social".split())
+_SHARE_PARTS = frozenset("bar bars block box button buttons container icon icons item items link links list media menu nav "
+                         "panel section tools widget widgets wrap wrapper".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
@@ -50,53 +59,102 @@ def _is_hidden(attributes: str) -> bool:
     return False
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _ASIDE or name == "header" and not in_article:
-        return True
-    if not attributes or name in ("html", "body", "main", "article"):
+def _marks_aside(label: str) -> bool:
+    """Whether a class name, id or role stands for a part of the page without article text."""
+    words = [w for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", label).lower()) if w]
+    if not words or words[0] in _LAYOUT_WORDS:
         return False
-    labels = " ".join("".join(found) for found in _LABELS.findall(attributes))
-    return not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", labels).lower())) \
-        or _is_hidden(attributes)
+    return any(word in _ASIDE_WORDS and (word not in _SHARE_WORDS or after is None or after in _SHARE_PARTS)
+               for word, after in zip(words, [*words[1:], None]))
+
+
+def _labelled_aside(attributes: str) -> bool:
+    return any(_marks_aside(label) for found in _LABELS.findall(attributes) for label in "".join(found).split())
+
+
+def _asides(tags: list[re.Match]) -> dict[int, tuple[int, int]]:
+    """Elements without article text: by the number of their first tag, that of the first tag after them and where they end.
+
+    An element that isn't closed ends with the one around it, a paragraph at the next block, and a
+    list item at the next item.  What holds the page's first article is not left out for its name.
+    """
+    ends: dict[int, tuple[int, int]] = {}
+    open_end = (len(tags), len(tags[0].string) if tags else 0)
+    opened: list[tuple[str, int]] = []
+    count: Counter[str] = Counter()
+    labelled: list[int] = []
+    article_seen = False
+
+    def close(name: str, at: int, whole: bool) -> None:
+        while True:
+            last, start = opened.pop()
+            count[last] -= 1
+            if start in ends:
+                ends[start] = (at + 1, tags[at].end()) if whole and last == name else (at, tags[at].start())
+                if labelled and labelled[-1] == start:
+                    labelled.pop()
+            if last == name:
+                return
+
+    for at, tag in enumerate(tags):
+        closing, name = tag[1], (tag[2] or "").lower()
+        if not name or name in _VOID:
+            continue
+        if closing:
+            if count[name]:
+                close(name, at, True)
+            continue
+        if name in _BLOCKS and count["p"]:
+            close("p", at, False)
+        if name in ("li", "dt", "dd") and opened and opened[-1][0] == name:
+            close(name, at, False)
+        if name in ("article", "main"):
+            if not article_seen and not _labelled_aside(tag[3]):
+                article_seen = True
+                for start in labelled:
+                    del ends[start]
+                labelled.clear()
+        elif name in _ASIDE or name == "header" and not count["article"] + count["main"] or (
+                tag[3] and name not in ("html", "body") and _is_hidden(tag[3])):
+            ends[at] = open_end
+        elif tag[3] and name not in ("html", "body") and _labelled_aside(tag[3]):
+            ends[at] = open_end
+            labelled.append(at)
+        opened.append((name, at))
+        count[name] += 1
+    return ends
 
 
 def text_lines(html: str) -> list[tuple[str, bool]]:
-    """A line of text per block element, and whether it lies in an article; empty lines for what was left out."""
+    """A line of text per block element, and whether it lies in an article; empty lines for what parts the page."""
     html = _RAW.sub(" ", html)
+    tags = list(_TAG.finditer(html))
+    asides = _asides(tags)
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
-    article, skipped, depth, at = 0, "", 0, 0
+    article, number, at = 0, 0, 0
 
     def end_line() -> None:
         lines.append((" ".join(unescape("".join(parts)).split()), article > 0))
         parts.clear()
 
-    for tag in _TAG.finditer(html):
-        if not skipped:
-            parts.append(html[at:tag.start()])
-        at = tag.end()
+    while number < len(tags):
+        tag = tags[number]
+        parts.append(html[at:tag.start()])
         closing, name = tag[1], (tag[2] or "").lower()
-        if skipped == "p" and name in _BLOCKS:  # any block ends a paragraph, closed or not
-            skipped = ""
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
-        if name in _BLOCKS:
+        if name in _BLOCKS or number in asides:
             end_line()
         elif name == "br":
             parts.append(" ")
         if name in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
-        elif name and not closing and name not in _VOID and _is_aside(name, tag[3], article > 0):
-            if name not in _BLOCKS:
-                end_line()
-            lines += [("", False)] * WINDOW_LINES
-            skipped, depth = name, 1
-    if not skipped:
-        parts.append(html[at:])
+        if number in asides:
+            if name in _BORDERS:
+                lines += [("", False)] * WINDOW_LINES
+            number, at = asides[number]
+        else:
+            at, number = tag.end(), number + 1
+    parts.append(html[at:])
     end_line()
     return lines
 

@@ -13,6 +13,7 @@ import bz2
 import lzma
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -38,6 +39,9 @@ _OPENERS: tuple[tuple[bytes, Callable], ...] = (
     (b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78\x01", zlib.decompressobj),
     (b"\x78\x9c", zlib.decompressobj), (b"\x78\xda", zlib.decompressobj),
     (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor))
+_SIGN = re.compile("[/_-]")
+#: Bytes of text, long enough for a secret's value.
+_READABLE = re.compile(rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xf4][\x80-\xbf]{1,3}){12,}")
 _PIECE_BYTES = 1 << 20
 _OVERLAP = 4096
 
@@ -100,15 +104,44 @@ def _opened(data: bytes) -> Iterator[bytes]:
         return  # not compressed data after all, or cut off
 
 
-def _from_base64(run: str) -> Iterator[str]:
-    """Texts that a base64 run holds, none if it decodes to anything but text or compressed data."""
+def _base64_bytes(run: str) -> bytes:
     run = run.replace("-", "+").replace("_", "/")
-    data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
-    compressed = any(data.startswith(head) for head, _ in _OPENERS)
+    return base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
+
+
+def _is_packed(data: bytes) -> bool:
+    return data.startswith(tuple(head for head, _ in _OPENERS))
+
+
+def _from_base64(run: str) -> Iterator[tuple[str, int, int]]:
+    """Texts that a base64 run holds, and where in the run; none if it decodes to anything but text or compressed data.
+
+    ``/``, ``-`` and ``_`` are base64 signs, but may also stand before the data, as in a web
+    address.  So if the whole run holds nothing, data may begin after any of them.  Beginnings that
+    are a multiple of four signs apart share one decoding, so the work grows with the run's length only.
+    """
+    data = _base64_bytes(run)
+    packed, whole = _is_packed(data), False
     for piece in _opened(data):
-        text = piece.decode("utf-8", "ignore" if compressed else "replace")
-        if compressed or text and all(c.isprintable() or c in "\t\n\r" for c in text) and "�" not in text:
-            yield text
+        text = piece.decode("utf-8", "ignore" if packed else "replace")
+        if packed or text and all(c.isprintable() or c in "\t\n\r" for c in text) and "�" not in text:
+            whole = True
+            yield text, 0, len(run)
+    starts = [] if whole else [m.end() for m in _SIGN.finditer(run)]
+    for shift in range(4):
+        own = [(start - shift) // 4 * 3 for start in starts if start % 4 == shift]
+        if not own:
+            continue
+        data = _base64_bytes(run[shift:])
+        for at in own:
+            if _is_packed(data[at:at + 6]):
+                for piece in _opened(data[at:]):
+                    yield piece.decode("utf-8", "ignore"), shift + at // 3 * 4, len(run)
+        for readable in _READABLE.finditer(data):
+            k = bisect_left(own, readable.start())
+            if k < len(own) and own[k] + MIN_VALUE <= readable.end():
+                yield (data[own[k]:readable.end()].decode("utf-8", "ignore"), shift + own[k] // 3 * 4,
+                       min(len(run), shift - (-readable.end() * 4 // 3)))
 
 
 def _layers(text: str) -> Iterator[tuple[str, Callable[[int, int], tuple[int, int]]]]:
@@ -126,8 +159,8 @@ def _layers(text: str) -> Iterator[tuple[str, Callable[[int, int], tuple[int, in
             plain, places = _unescaped(text[start:end], pattern, decode)
             yield plain, lambda a, b, places=places, start=start: (start + places[a][0], start + places[b - 1][1])
     for run in _RUN.finditer(text):
-        for plain in _from_base64(run[0]):
-            yield plain, lambda a, b, span=run.span(): span
+        for plain, start, end in _from_base64(run[0]):
+            yield plain, lambda a, b, span=(run.start() + start, run.start() + end): span
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:

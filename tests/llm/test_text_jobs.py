@@ -8,6 +8,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -324,6 +325,26 @@ def test_main_text():
     assert main_text.main_text(unclosed) == "One.\nTwo."
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='no-sidebar'><article><p>Text.</p></article></div>", "Text."),
+    ("<div class='social-science share-price'><p>Text.</p></div>", "Text."),
+    ("<div class='related-page'><main><p>Text.</p></main></div><div class='related'><article>More</article></div>", "Text."),
+    ("<ul><li class=share><a>x</a> y<li>Item</ul><p>Text.</p>", "Item\nText."),
+    ("<div><ul><li class=share>x</ul></div><p>Text.</p>", "Text."),
+    ("<h1>Head</h1><div class=ad>Buy</div><p>" + "long " * 60 + "</p><div class=share-bar>s</div><p>End.</p>",
+     "Head\n" + ("long " * 60).strip() + "\nEnd.")])
+def test_names_of_elements_lose_no_text(page, text):
+    """Made-up pages whose wrappers, unclosed items or adverts stand around article text."""
+    assert main_text.main_text(page) == text
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.perf_counter()
+    for page in ("<a " * 350_000, "<script " * 130_000, "<div class=ad>" * 70_000 + "<article>x"):
+        main_text.main_text(page)
+    assert time.perf_counter() - start < 30
+
+
 def test_only_hidden_elements_are_skipped():
     page = "<article><div {}>Text of the page.</div></article>"
     for shown in ("style='overflow:hidden'", 'data-x="hidden"', "aria-hidden=false", 'title="display:none"'):
@@ -358,6 +379,17 @@ def test_secrets_under_layers():
     assert secrets.find_secrets(None) == ([], [])
 
 
+def test_encoded_secrets_in_paths():
+    """Made-up credentials behind signs that base64 uses too."""
+    plain = 'password="abcdefghij1234567"'
+    for data in (plain.encode(), gzip.compress(plain.encode())):
+        packed = base64.b64encode(data).decode().rstrip("=")
+        for head in ("https://h.org/path/", "id_", "a-b-cd/", "x/y_z/"):
+            found = secrets.find_secrets(f"{head}{packed} end")[1]
+            assert [(start, kind) for start, kind, _ in found] == [(len(head), 0)] and found[0][2] <= len(head + packed)
+    assert secrets.find_secrets("a/path/of_many-words/that/hold_nothing/" * 50_000) == ([], [])
+
+
 def test_repeated_encoded_secret_is_found_at_each_place():
     """The credential is made up."""
     plain = 'password="abcdefghij1234567"'
