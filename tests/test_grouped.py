@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from edrates.models.additive import Random, Smooth, fit_additive
+from edrates.models.additive import Random, Smooth, fit_additive, resolve_additive
 from edrates.models.bayes import information_criteria
-from edrates.models.design import Factor
+from edrates.models.design import Factor, Numeric
 from edrates.models.grouped import fit_grouped, with_effects
+from edrates.models.rows import DesignRows, coded
 
 
 def admissions(spark, sites: int, months: int, spread: float = 0.4, row_spread: float = 0.0, seed: int = 1):
@@ -64,3 +68,31 @@ def test_one_level_and_no_spread(spark):
     df, _ = admissions(spark, 6, 20, spread=0.0)
     fit = fit_grouped(df, "y", [Factor("g")], [], "site", trials="n")
     assert fit.group.edf < 3 and abs(fit.coef[1] - 0.5) < 0.1
+
+
+def test_passes_do_not_grow_with_the_sites(spark):
+    level = F.col("id") % 3000
+    noise = F.hash("id") % 7
+    rows = spark.range(90_000).select(
+        F.concat(F.lit("s"), level).alias("site"), (F.col("id") % 2).cast("string").alias("g"),
+        (F.lit(60) + (level * 37) % 41 + noise).alias("y"), F.lit(200).alias("n"))
+    fit = fit_grouped(rows, "y", [Factor("g")], [], "site", trials="n")
+    assert fit.converged and fit.passes <= 9 and fit.group.edf > 1000
+
+
+def test_a_chunk_of_design_rows_equals_the_laid_out_design(spark):
+    rng = np.random.default_rng(3)
+    frame = pd.DataFrame({"g": rng.choice(["a", "b", "c"], 400), "t": rng.integers(0, 20, 400).astype(float),
+                          "x": rng.normal(size=400), "site": rng.choice(["p", "q", "r"], 400)})
+    design = resolve_additive(spark.createDataFrame(frame), [Factor("g"), Numeric("x")], [Smooth("t", k=6)], ())
+    table, w = pa.Table.from_pandas(frame), rng.uniform(size=400)
+    whole, found = design.matrix(frame), DesignRows(design, table)
+    beta = rng.normal(size=whole.shape[1])
+    np.testing.assert_allclose(found.times(beta), whole @ beta, atol=1e-12)
+    np.testing.assert_allclose(found.summed(w), whole.T @ w, atol=1e-10)
+    np.testing.assert_allclose(found.gram(w), (whole * w[:, None]).T @ whole, atol=1e-10)
+    for name in ("site", "x"):  # few levels, and one a row
+        level, names = coded(table, name)
+        wanted = np.zeros((len(names), len(beta)))
+        np.add.at(wanted, level, whole * w[:, None])
+        np.testing.assert_allclose(found.summed_by(level, len(names), w), wanted, atol=1e-10)
