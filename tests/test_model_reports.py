@@ -10,6 +10,7 @@ import pytest
 from edrates.models.additive import fit_additive
 from edrates.models.design import Factor, Numeric
 from edrates.models.glm import fit_binomial
+from edrates.plans import additive_models
 from edrates.plans.additive_models import neighbour_index
 from edrates.plans.glm_models import frequent_indicator_model
 from edrates.plans.model_reports import BASELINE_BOARD, attendance_indicator_model, board_map_table, board_rate_ratios
@@ -95,3 +96,28 @@ def test_neighbour_index_sees_a_missed_curve():
     index, p = neighbour_index(noise * 0.3 + np.sin(np.arange(100) / 8), 200, 1)
     assert index < 0.5 and p < 0.01
     assert neighbour_index(np.ones(3), 10, 1) == (None, None)
+
+
+def counted(df):
+    """The rows of ``df``, and an accumulator of how many were worked out."""
+    built = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), built
+
+
+def test_residuals_build_their_rows_once(spark, rate_table, monkeypatch):
+    cells = [(202001 + t, site, "Type 1" if site < "c" else "Type 3", age, 20 + (7 * t + ord(site)) % 11, 100, float(t), float(t + 1))
+             for t in range(12) for site in "abcd" for age in ("18-24", "75 plus")]
+    admissions, built_cells = counted(spark.createDataFrame(
+        cells, "Month int, TreatmentLocation string, DepartmentType string, Age string, admitted long, total_attendances long, "
+               "t double, m_num double"))
+    rates, built_rates = counted(rate_table.selectExpr("*", "CAST(t AS INT) AS Month"))
+    monkeypatch.setattr(additive_models, "admission_rows", lambda x: admissions)
+    monkeypatch.setattr(additive_models, "rate_rows", lambda x: rates)
+    assert additive_models.residual_diagnostics(None).count() == len(cells) + rate_table.count()
+    assert (built_cells.value, built_rates.value) == (len(cells), rate_table.count())
