@@ -121,3 +121,10 @@ def test_residuals_build_their_rows_once(spark, rate_table, monkeypatch):
     monkeypatch.setattr(additive_models, "rate_rows", lambda x: rates)
     assert additive_models.residual_diagnostics(None).count() == len(cells) + rate_table.count()
     assert (built_cells.value, built_rates.value) == (len(cells), rate_table.count())
+
+
+def test_predictions_build_their_rows_once(spark, rate_table, monkeypatch):
+    rows, built = counted(rate_table)
+    monkeypatch.setattr(additive_models, "rate_rows", lambda x: rows)
+    assert additive_models.predict_rates(spark, None).count() > 0
+    assert built.value == rate_table.count()
