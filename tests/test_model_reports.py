@@ -128,3 +128,10 @@ def test_predictions_build_their_rows_once(spark, rate_table, monkeypatch):
     monkeypatch.setattr(additive_models, "rate_rows", lambda x: rows)
     assert additive_models.predict_rates(spark, None).count() > 0
     assert built.value == rate_table.count()
+
+
+def test_scaled_effects_build_their_rows_once(spark, rate_table, monkeypatch):
+    rows, built = counted(rate_table)
+    monkeypatch.setattr(additive_models, "ladder_rows", lambda x, needed: rows)
+    assert additive_models.attendance_scaled_effects(spark, None).count() == 8
+    assert built.value == rate_table.count()
