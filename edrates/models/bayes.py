@@ -62,7 +62,7 @@ def information_criteria(frame: DataFrame, fit: AdditiveFit, response: str,
             if grouped:  # the level's effect moves against the other coefficients and has a spread of its own
                 known = pdf["group_spread"].notna().to_numpy()
                 x[known] -= np.array(pdf.loc[known, "group_shift"].tolist()).reshape(-1, x.shape[1])
-            var = np.maximum(np.einsum("ij,jk,ik->i", x, vcov, x), 0)
+            var = np.maximum(((x @ vcov) * x).sum(axis=1), 0)
             if grouped:
                 var = var + pdf["group_spread"].fillna(0.0).to_numpy()
             if tau is not None:

@@ -12,7 +12,9 @@ from edrates.models.design import Factor, Numeric
 from edrates.models.glm import fit_binomial
 from edrates.plans import additive_models
 from edrates.plans.additive_models import neighbour_index
+from edrates.plans.catalog import Extracts
 from edrates.plans.glm_models import frequent_indicator_model
+from edrates.plans.hierarchical_models import hierarchical_rows
 from edrates.plans.model_reports import BASELINE_BOARD, attendance_indicator_model, board_map_table, board_rate_ratios
 
 BOARD_RATIOS = {"A": 0.5, BASELINE_BOARD: 1.0, "Z": 1.6}
@@ -110,6 +112,20 @@ def counted(df):
     return df.mapInArrow(count, df.schema), built
 
 
+def test_predictions_build_their_rows_once(spark, rate_table, monkeypatch):
+    rows, built = counted(rate_table)
+    monkeypatch.setattr(additive_models, "rate_rows", lambda x: rows)
+    assert additive_models.predict_rates(spark, None).count() > 0
+    assert built.value == rate_table.count()
+
+
+def test_scaled_effects_build_their_rows_once(spark, rate_table, monkeypatch):
+    rows, built = counted(rate_table)
+    monkeypatch.setattr(additive_models, "ladder_rows", lambda x, needed: rows)
+    assert additive_models.attendance_scaled_effects(spark, None).count() == 8
+    assert built.value == rate_table.count()
+
+
 def test_residuals_build_their_rows_once(spark, rate_table, monkeypatch):
     cells = [(202001 + t, site, "Type 1" if site < "c" else "Type 3", age, 20 + (7 * t + ord(site)) % 11, 100, float(t), float(t + 1))
              for t in range(12) for site in "abcd" for age in ("18-24", "75 plus")]
@@ -123,15 +139,7 @@ def test_residuals_build_their_rows_once(spark, rate_table, monkeypatch):
     assert (built_cells.value, built_rates.value) == (len(cells), rate_table.count())
 
 
-def test_predictions_build_their_rows_once(spark, rate_table, monkeypatch):
-    rows, built = counted(rate_table)
-    monkeypatch.setattr(additive_models, "rate_rows", lambda x: rows)
-    assert additive_models.predict_rates(spark, None).count() > 0
-    assert built.value == rate_table.count()
-
-
-def test_scaled_effects_build_their_rows_once(spark, rate_table, monkeypatch):
-    rows, built = counted(rate_table)
-    monkeypatch.setattr(additive_models, "ladder_rows", lambda x, needed: rows)
-    assert additive_models.attendance_scaled_effects(spark, None).count() == 8
-    assert built.value == rate_table.count()
+def test_admission_rows_read_the_extracts_once(spark, sf0001):
+    rows = hierarchical_rows(Extracts(spark, sf0001))
+    assert rows.count() > 0
+    assert not [f for f in rows.inputFiles() if "ae_" in f]
