@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,10 @@ class LineRuns:
     chunk: np.ndarray
     offsets: np.ndarray
 
+    def where(self, kept: np.ndarray) -> LineRuns:
+        """The flagged runs only."""
+        return LineRuns(self.starts[kept], self.ends[kept], self.hashes[kept], self.chunk[kept], self.offsets)
+
 
 def line_runs(piece: TextSlice) -> LineRuns:
     """The chunks and the shortest windows that have enough words for a passage, in the order of their texts."""
@@ -74,8 +79,11 @@ def line_runs(piece: TextSlice) -> LineRuns:
     return LineRuns(first[order], last[order], run_hashes(lines, first, last)[order], (np.arange(len(first)) < whole.sum())[order], offsets)
 
 
-def line_anchors(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Runs of lines that may repeat: row_id, row_text, ``first`` and ``last`` line (from 1), ``hash``, whether it is a ``chunk``."""
+def line_anchors(docs: DataFrame, id_col: str, text_col: str, among: Broadcast | None = None) -> DataFrame:
+    """Runs of lines that may repeat: row_id, row_text, ``first`` and ``last`` line (from 1), ``hash``, whether it is a ``chunk``.
+
+    ``among``, a set of ``_hash_set``, leaves out runs whose hashes aren't in it before they leave Python.
+    """
 
     @F.arrow_udf("array<struct<first: int, last: int, hash: long, chunk: boolean>>")
     def anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -83,6 +91,8 @@ def line_anchors(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             parts = []
             for piece in text_slices(column):
                 runs = line_runs(piece)
+                if among is not None:
+                    runs = runs.where(_may_hold(among.value, runs.hashes))
                 text = np.searchsorted(runs.offsets, runs.starts, "right") - 1
                 top = runs.offsets[text]
                 fields = [pa.array((runs.starts - top + 1).astype(np.int32)), pa.array((runs.ends - top).astype(np.int32)),
@@ -96,22 +106,31 @@ def line_anchors(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.select("row_id", "row_text", anchors(F.col(quoted(text_col))).alias("runs")).select("row_id", "row_text", F.inline("runs"))
 
 
-def _in_set(spark: SparkSession, hashes: DataFrame, hash_col: Column) -> Column:
-    """Whether a hash may be among ``hashes``, by a bit set of fixed size (2 MB)."""
+def _hash_set(spark: SparkSession, hashes: DataFrame) -> Broadcast:
+    """A bit set of fixed size (2 MB) that tells which hashes may be among ``hashes``."""
     place = F.shiftrightunsigned("hash", 64 - _SET_BITS)
     rows = (hashes.select(F.shiftright(place, 6).alias("at"), F.expr(
         f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - _SET_BITS}) % 64 as int))").alias("bit"))
         .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
     packed = np.zeros(1 << (_SET_BITS - 6), np.int64)
     packed[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
-    shared = spark.sparkContext.broadcast(packed)
+    return spark.sparkContext.broadcast(packed)
+
+
+def _may_hold(packed: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Flags the ``hashes`` (unsigned) that may be in a bit set."""
+    at = hashes >> np.uint64(64 - _SET_BITS)
+    bits = packed[(at >> np.uint64(6)).astype(np.int64)].view(np.uint64)
+    return (bits >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _in_set(hashes: Broadcast, hash_col: Column) -> Column:
+    """Whether a hash may be in a set of ``_hash_set``."""
 
     @F.arrow_udf("boolean")
     def may_hold(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            at = column.to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(64 - _SET_BITS)
-            bits = shared.value[(at >> np.uint64(6)).astype(np.int64)].view(np.uint64)
-            yield pa.array((bits >> (at & np.uint64(63)) & np.uint64(1)).astype(bool))
+            yield pa.array(_may_hold(hashes.value, column.to_numpy(zero_copy_only=False).view(np.uint64)))
 
     return may_hold(hash_col)
 
@@ -169,23 +188,20 @@ def _compared(docs: DataFrame, text_col: str, anchors: DataFrame, kept: DataFram
     pairs = matches.groupBy(*match).agg(F.collect_set("first").alias("anchors"))
     needed = matches.select(F.explode(F.array("row_text", "kept_text")).alias("hash")).distinct()
     texts = docs.select(F.xxhash64(F.col(quoted(text_col))).alias("hash"), F.col(quoted(text_col)).alias("text"))
-    texts = materialize(texts.where("text is not null").where(_in_set(docs.sparkSession, needed, F.col("hash")))
+    texts = materialize(texts.where("text is not null").where(_in_set(_hash_set(docs.sparkSession, needed), F.col("hash")))
                         .dropDuplicates(["hash"]), "repeated-texts")
     own = texts.select(F.col("hash").alias("row_text"), F.col("text").alias("own"))
     other = texts.select(F.col("hash").alias("kept_text"), F.col("text").alias("other"))
     spans = (pairs.join(own, "row_text").join(other, "kept_text")
              .select(*match, _passages("own", "other", "shift", "anchors").alias("spans")).where("size(spans) > 0"))
-    spans = materialize(spans, "repeated-spans")
     return (matches.select("row_id", *match).distinct().join(spans, match)
             .select("row_id", "row_text", F.inline("spans")))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages to remove: row_id, row_text, ``first`` and ``last`` line; they may overlap."""
-    anchors = line_anchors(docs, id_col, text_col)
-    hashes = anchors.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    hashes = materialize(hashes, "repeated-hashes")
-    shared = materialize(anchors.where(_in_set(docs.sparkSession, hashes, F.col("hash"))), "repeated-anchors")
+    hashes = line_anchors(docs, id_col, text_col).groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    shared = materialize(line_anchors(docs, id_col, text_col, _hash_set(docs.sparkSession, hashes)), "repeated-anchors")
     # written, so that a hash with very many places is dealt anew in the joins and can be split there
     kept = materialize(shared.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(_place()).alias("kept")).where("n > 1")
                        .drop("n"), "repeated-places")

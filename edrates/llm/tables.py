@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edrates.session import new_output_dir
+from edrates.session import new_output_dir, shuffles_removed
 from edrates.sources.extracts import table_path
 
 
@@ -21,7 +21,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     and lets the planner see its true size when it picks a join strategy.
     """
     path = new_output_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -33,7 +34,8 @@ def materialize_in_buckets(df: DataFrame, name: str, key: str) -> DataFrame:
     spark, path = df.sparkSession, new_output_dir(df.sparkSession, name)
     table = path.rsplit("/", 1)[1].replace("-", "_")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.write.format("parquet").bucketBy(buckets, key).option("compression", "zstd").option("path", path).saveAsTable(table))
+    with shuffles_removed(spark):
+        df.write.format("parquet").bucketBy(buckets, key).option("compression", "zstd").option("path", path).saveAsTable(table)
     kept = spark.table(table)
     spark.sql(f"DROP TABLE {quoted(table)}")
     return kept
