@@ -17,6 +17,7 @@ import math
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -134,7 +135,7 @@ class Radix:
 
 
 def answered(blocks: DataFrame, split: Callable[[bytes], tuple[np.ndarray, list[np.ndarray]]], radix: Radix,
-             extra: Callable[[list[np.ndarray]], list[np.ndarray]] | None = None) -> DataFrame:
+             extra: Callable[[list[np.ndarray]], list[np.ndarray]] | None = None, turns: int = 1) -> DataFrame:
     """Corpus-wide sums for each block's run: block, answers (part, values), as a written table.
 
     ``blocks`` has the columns ``block`` (long) and one with what ``split`` turns into
@@ -142,13 +143,17 @@ def answered(blocks: DataFrame, split: Callable[[bytes], tuple[np.ndarray, list[
     column with 1 where this run is the first to have the key; ``in_key_order`` puts
     them together.  ``extra`` may derive from a part's totals two integer columns, which
     come as rows of a null block.
+
+    The parts take ``turns``: only one turn's runs lie on disk at a time, and ``split`` is
+    called once more for each further turn.
     """
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, data in zip(batch.column(0), batch.column(1)):
                 keys, values = split(data.as_py())
                 order, bounds = radix.deal(keys)
                 full = np.flatnonzero(np.diff(bounds))
+                full = full[full % turns == turn]
                 runs = [pack_run(keys[o], [v[o] for v in values]) for o in
                         (order[bounds[p]:bounds[p + 1]] for p in full)]
                 yield pa.RecordBatch.from_arrays(
@@ -172,8 +177,11 @@ def answered(blocks: DataFrame, split: Callable[[bytes], tuple[np.ndarray, list[
         return pa.table({"part": pa.array(part, pa.int32()), "block": pa.array(block, pa.int64()),
                          "answer": pa.array(answers, pa.binary())})
 
-    runs = blocks.mapInArrow(deal, "part int, block long, run binary")
-    return materialize(runs.groupBy("part").applyInArrow(count, "part int, block long, answer binary"), "block-answers")
+    answers = []
+    for turn in range(turns):
+        runs = blocks.mapInArrow(partial(deal, turn=turn), "part int, block long, run binary")
+        answers.append(materialize(runs.groupBy("part").applyInArrow(count, "part int, block long, answer binary"), "block-answers"))
+    return reduce(DataFrame.unionAll, answers)
 
 
 def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:

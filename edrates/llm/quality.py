@@ -35,6 +35,8 @@ BAND_WIDTH = 4.0
 BAND_LEAST = 0.25
 #: Bytes of text whose word pairs are counted together before they leave a task.
 BLOCK_BYTES = 1 << 23
+#: Pairs of words in texts that are scored together.
+PAIRS_SCORED = 1 << 18
 #: Bits of a hash: at 10**11 different pairs, one in 3,000 shares its counts with another.
 _HASH_BITS = 48
 _SHORT = np.uint64(64 - _HASH_BITS)
@@ -138,21 +140,27 @@ class _Pairs:
     """Word pairs of a block: which words they are, where they stand, and each distinct one's hash in ascending order."""
 
     def __init__(self, texts: bytes, words: bytes, places: bytes):
+        # places and numbers of words are kept in 32 bits and given up early: a block has millions of them
         self.keys, self.lengths = unpack(texts, 2)
         by_rank = unpack(words, 1)[0].view(np.uint64)
         self.words, place = np.unique(by_rank, return_inverse=True)
-        at = place[unpack(places, 1)[0]]
+        at = place.astype(np.int32)[unpack(places, 1)[0]]
         ends = np.cumsum(self.lengths)
         inner = np.ones(len(at), bool)
         inner[ends[self.lengths > 0] - 1] = False
-        first = np.flatnonzero(inner)
-        self.text = np.repeat(np.arange(len(self.lengths)), self.lengths)[first]
-        pairs, pair = np.unique(at[first] * (len(self.words) + 1) + at[first + 1], return_inverse=True)
-        left, right = pairs // (len(self.words) + 1), pairs % (len(self.words) + 1)
+        self.text = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)[inner]
+        both = at[inner].astype(np.int64) * (len(self.words) + 1)
+        both += at[1:][inner[:-1]]
+        del at, inner
+        pairs, pair = np.unique(both, return_inverse=True)
+        del both
+        pair = pair.astype(np.int32)
+        left, right = (side.astype(np.int32) for side in np.divmod(pairs, len(self.words) + 1))
+        del pairs
         hashes = mix(self.words[left] * np.uint64(0x9E3779B97F4A7C15) + self.words[right]) >> _SHORT
         self.hashes, of_hash = np.unique(hashes, return_inverse=True)  # pairs that share a hash are one pair
-        self.pair = of_hash[pair]
-        self.left, self.right = np.zeros((2, len(self.hashes)), np.int64)
+        self.pair = of_hash.astype(np.int32)[pair]
+        self.left, self.right = np.zeros((2, len(self.hashes)), np.int32)
         self.left[of_hash], self.right[of_hash] = left, right
         self.times = np.bincount(self.pair, minlength=len(self.hashes))
 
@@ -167,7 +175,20 @@ def _word_sums(block: _Pairs, counts: np.ndarray, new: np.ndarray) -> list[np.nd
 
 def _surprises(block: _Pairs, counts: np.ndarray, words: list[np.ndarray], model: Discounts) -> np.ndarray:
     """Mean negative log probabilities of each text's words after the word before and by themselves; NaN without pairs."""
-    held, of_held, own = np.unique(block.text * max(len(counts), 1) + block.pair, return_inverse=True, return_counts=True)
+    found, first = [np.zeros((2, 0))], 0
+    starts = np.searchsorted(block.text, np.arange(len(block.lengths) + 1))
+    while first < len(block.lengths):  # some texts at a time
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + PAIRS_SCORED, "right")) - 1)
+        some = slice(starts[first], starts[last])
+        found.append(_surprises_of(block.text[some] - first, block.pair[some], last - first, block, counts, words, model))
+        first = last
+    return np.hstack(found)
+
+
+def _surprises_of(texts: np.ndarray, pairs: np.ndarray, size: int, block: _Pairs, counts: np.ndarray, words: list[np.ndarray],
+                  model: Discounts) -> np.ndarray:
+    """``_surprises`` of ``size`` texts of a block, whose occurrences of pairs are ``pairs`` in ``texts``."""
+    held, own = np.unique(texts * np.int64(max(len(counts), 1)) + pairs, return_counts=True)
     text, pair = held // max(len(counts), 1), held % max(len(counts), 1)
     left, right = block.left[pair], block.right[pair]
     before, after = counts[pair], counts[pair] - own  # in all texts, in all but this one
@@ -184,13 +205,13 @@ def _surprises(block: _Pairs, counts: np.ndarray, words: list[np.ndarray], model
     total = total - in_text(left, own)
     gone = after == 0
     preceded = preceded - in_text(right, gone)
-    kinds = np.maximum(model.n_pairs - np.bincount(text, gone, len(block.lengths))[text], 1)
+    kinds = np.maximum(model.n_pairs - np.bincount(text, gone, size)[text], 1)
     alone = (np.maximum(preceded - model.words, 0) + model.words * model.n_words / (model.n_words + 1)) / kinds
     seen = (np.maximum(after - off[np.minimum(after, 3)], 0) + spare * alone) / np.maximum(total, 1)
     logs = -np.log(np.stack([np.where(total > 0, seen, alone), alone]))
-    n = np.bincount(text, own, len(block.lengths))
+    n = np.bincount(text, own, size)
     with np.errstate(invalid="ignore"):
-        return np.stack([np.bincount(text, own * p, len(block.lengths)) / n for p in logs])
+        return np.stack([np.bincount(text, own * p, size) / n for p in logs])
 
 
 def _counted(answers: DataFrame) -> dict[int, int]:
@@ -225,15 +246,18 @@ def word_perplexity(docs: DataFrame) -> DataFrame:
         block = _Pairs(**row)
         return block.hashes, [block.times]
 
-    pair_answers = answered(blocks.select("block", content), pairs_of, pair_radix, lambda t: _small_counts(t[1]))
-    known = with_answers(blocks, pair_answers).withColumnRenamed("answers", "pair_answers")
+    pair_answers = answered(blocks.select("block", content), pairs_of, pair_radix, lambda t: _small_counts(t[1]), turns=2)
+
+    def known(some: str = "true") -> DataFrame:
+        return with_answers(blocks.where(some), pair_answers.where(some)).withColumnRenamed("answers", "pair_answers")
+
     def words_of(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         found = row.pop("pair_answers")
         block = _Pairs(**row)
         return block.words, _word_sums(block, *in_key_order(block.hashes, found, pair_radix, 2))
 
-    word_answers = answered(known.select("block", F.struct("texts", "words", "places", "pair_answers")), words_of, word_radix,
-                            lambda t: _small_counts(t[5]))
+    word_answers = answered(known().select("block", F.struct("texts", "words", "places", "pair_answers")), words_of, word_radix,
+                            lambda t: _small_counts(t[5]), turns=2)
     pairs, words = _counted(pair_answers), _counted(word_answers)
     model = Discounts.of(pairs, words)
 
@@ -249,8 +273,12 @@ def word_perplexity(docs: DataFrame) -> DataFrame:
                     [pa.array(block.keys), *[pa.array(c, from_pandas=True) for c in _surprises(block, counts, sums, model)]],
                     names=["key", "log_perplexity", "word_choice"])
 
-    return (with_answers(known, word_answers).select(F.struct("texts", "words", "places", "pair_answers", "answers"))
-            .mapInArrow(scored, "key long, log_perplexity double, word_choice double"))
+    def scores(some: str) -> DataFrame:
+        told = with_answers(known(some), word_answers.where(some)).select(F.struct("texts", "words", "places", "pair_answers", "answers"))
+        return materialize(told.mapInArrow(scored, "key long, log_perplexity double, word_choice double"), "word-perplexity")
+
+    # half of the blocks at a time, so that no more of the answers are copied to them on disk
+    return scores("block % 2 = 0").unionAll(scores("block % 2 = 1"))
 
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

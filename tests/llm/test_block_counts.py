@@ -1,13 +1,14 @@
-"""Sums over sorted runs against plain counting."""
+"""Sums over sorted runs against plain counting, and what a block takes to be scored by them."""
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from edrates.llm import block_counts
+from edrates.llm import block_counts, quality
 
 
 def made_run(rng: np.random.Generator, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,3 +58,35 @@ def test_answers(spark, hash_bits):
         for k in keys[first > 0].tolist():
             firsts[k] += 1
     assert rows[9].answers == [] and set(firsts) == set(sums) and set(firsts.values()) == {1}
+
+
+def test_turns_change_no_answer(spark):
+    rng = np.random.default_rng(3)
+    data = [(i, block_counts.pack([k.view(np.int64), v])) for i, (k, v) in enumerate(made_run(rng, 300) for _ in range(4))]
+    blocks = spark.createDataFrame(data, "block long, data binary")
+
+    def split(packed: bytes):
+        keys, values = block_counts.unpack(packed, 2)
+        return keys.view(np.uint64), [values]
+
+    at_once, in_turns = (block_counts.answered(blocks, split, block_counts.Radix(7), lambda t: [t[1][:1], t[1][:1]], turns=n).collect()
+                         for n in (1, 3))
+    assert len(at_once) == 7 * 5 and sorted(at_once, key=repr) == sorted(in_turns, key=repr)
+
+
+def test_texts_of_a_block_are_scored_some_at_a_time():
+    rng, texts, each = np.random.default_rng(1), 5_000, 200
+    words = np.unique(rng.integers(0, 1 << 48, 50_000))
+    places = np.minimum(rng.zipf(1.3, texts * each), len(words)) - 1
+    block = quality._Pairs(*(block_counts.pack(c) for c in ([np.arange(texts), np.full(texts, each)], [words], [places])))
+    sums = quality._word_sums(block, block.times, np.ones(len(block.times), np.int64))
+    model = quality.Discounts((0.5, 0.8, 1.0), 0.5, len(block.hashes), len(words))
+    tracemalloc.start()
+    try:
+        held = tracemalloc.get_traced_memory()[0]
+        scores = quality._surprises(block, block.times, sums, model)
+        peak = tracemalloc.get_traced_memory()[1] - held
+    finally:
+        tracemalloc.stop()
+    assert scores.shape == (2, texts) and np.isfinite(scores).all()
+    assert peak < 60 * texts * each
