@@ -52,6 +52,12 @@ def test_equals_the_dense_fit(spark, options):
     assert b["waic"] == pytest.approx(a["waic"], rel=1e-4) and b["p_waic"] == pytest.approx(a["p_waic"], rel=0.01)
 
 
+def test_slow_updates_of_the_precision_take_no_further_passes(spark):
+    df, _ = admissions(spark, 300, 6, spread=0.1, row_spread=0.5)
+    fit = fit_grouped(df, "y", [Factor("g")], [], "site", trials="n", quasi=True)
+    assert fit.converged and fit.passes <= 12
+
+
 def test_five_thousand_sites_recover_their_spread(spark):
     df, effects = admissions(spark, 5000, 2)
     fit = fit_grouped(df, "y", [Factor("g")], [], "site", trials="n")
